@@ -21,11 +21,6 @@ PL_BASE_KEYS = [
 ]
 
 
-def _null_safe_left(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Left join on one key; a null key never matches (plain equality)."""
-    return left.join(right, key, "left")
-
-
 def pl_base(facts: DataFrame, sku_master: DataFrame, customer_master: DataFrame) -> DataFrame:
     """Key measures summed per fact key combination, then product and customer attributes."""
     sums = facts.groupBy(*PL_BASE_KEYS).agg(
@@ -108,17 +103,31 @@ def compare_scenarios(facts: DataFrame, sku_master: DataFrame, country: str, pla
     )
 
 
+def _restrict(rows: DataFrame, col: str, allowed) -> DataFrame:
+    """Keep rows whose ``col`` is in ``allowed``: a list (empty means all) or a one-column frame."""
+    if allowed is None:
+        return rows
+    if isinstance(allowed, DataFrame):
+        keys = allowed.select(F.col(allowed.columns[0]).alias(col)).distinct()
+        return rows.join(keys, col, "left_semi")
+    if len(allowed) == 0:
+        return rows
+    return rows.filter(F.col(col).isin(list(allowed)))
+
+
 def filter_report(facts: DataFrame, sku_master: DataFrame, customer_master: DataFrame, version: str, country: str,
-                  profit_centers: list[str] | None = None, condition_customers: list[str] | None = None) -> DataFrame:
-    """Fact rows of one version and country, optionally restricted to profit centres and condition customers."""
+                  profit_centers=None, condition_customers=None) -> DataFrame:
+    """Fact rows of one version and country, optionally restricted to profit centres and condition customers.
+
+    The restrictions are lists (an empty list means all) or one-column frames of
+    allowed values; a null attribute never matches a restriction.
+    """
     rows = facts.filter((F.col("plan_version") == version) & (F.col("country") == country))
     rows = rows.join(sku_master.select("sku", "profit_center"), "sku", "left").join(
         customer_master.select("customer", "condition_customer"), "customer", "left"
     )
-    if profit_centers:
-        rows = rows.filter(F.col("profit_center").isin(list(profit_centers)))
-    if condition_customers:
-        rows = rows.filter(F.col("condition_customer").isin(list(condition_customers)))
+    rows = _restrict(rows, "profit_center", profit_centers)
+    rows = _restrict(rows, "condition_customer", condition_customers)
     return rows.select("period", "sku", "customer", "profit_center", "condition_customer",
                        M.z("volume").alias("volume"))
 
