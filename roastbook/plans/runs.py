@@ -87,3 +87,12 @@ def report_parameters(t: Tables) -> dict:
     )
     actuals = pick(candidates.filter(F.col("kind") == "ACTUALS"), F.col("plan_version").desc())
     return {"country": country, "plan": plan, "as_of_period": cut, "refs": (budget, previous, actuals)}
+
+
+def display_slices(t: Tables) -> DataFrame:
+    """Closed months (version, country, period) in which displays were sold."""
+    return (
+        t.plan_facts.filter((F.col("forecast") == F.lit(False)) & (F.coalesce(F.col("displays"), F.lit(0.0)) != 0))
+        .select("plan_version", "country", "period")
+        .distinct()
+    )

@@ -70,8 +70,16 @@ FACTS = T.StructType(
 )
 
 
+_SIMPLE_TYPES = {"string": S, "int": I, "double": D, "boolean": B}
+
+
 def _struct(spec: str) -> T.StructType:
-    return T.StructType.fromDDL(spec)
+    """A StructType from ``"name type, ..."`` with simple types (no session needed)."""
+    fields = []
+    for part in spec.split(","):
+        name, kind = part.split()
+        fields.append(T.StructField(name, _SIMPLE_TYPES[kind]))
+    return T.StructType(fields)
 
 
 TABLES: dict[str, T.StructType] = {
