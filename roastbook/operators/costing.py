@@ -21,6 +21,8 @@ PER_KG_LINES = {
     "cost ADJ € kg": "mb_adjustments",
 }
 ABSOLUTE_LINE = "cost ADJ abs"
+# Source type of the fact rows that post absolute adjustments.
+ABSOLUTE_SOURCE = "Cost ADJ abs"
 COSTED_COLUMNS = list(PER_KG_LINES.values())
 
 
@@ -47,7 +49,7 @@ def costed_rows(facts: DataFrame, cost_rates: DataFrame) -> DataFrame:
 def absolute_adjustments(cost_rates: DataFrame, runs: DataFrame) -> DataFrame:
     """New ``Cost ADJ abs`` forecast rows; ``runs`` carries (plan_version, country)."""
     return cost_rates.filter(F.col("line_type") == ABSOLUTE_LINE).join(runs, "plan_version").select(
-        "country", "plan_version", "period", F.lit(ABSOLUTE_LINE).alias("source_type"),
+        "country", "plan_version", "period", F.lit(ABSOLUTE_SOURCE).alias("source_type"),
         F.lit(True).alias("forecast"), "sku", "customer", (-F.col("amount")).alias("mb_adjustments"),
     )
 
@@ -58,7 +60,7 @@ def forecast_costing(facts: DataFrame, cost_rates: DataFrame, runs: DataFrame) -
     ``runs`` has one row per costing run: (plan_version, country).
     """
     versions = runs.select("plan_version").distinct()
-    scoped = facts.filter(F.col("forecast") & (F.col("source_type") != ABSOLUTE_LINE)).join(
+    scoped = facts.filter(F.col("forecast") & (F.col("source_type") != ABSOLUTE_SOURCE)).join(
         versions, "plan_version", "left_semi"
     )
     part1 = costed_rows(scoped, cost_rates).select(
@@ -80,7 +82,7 @@ def apply_costing(facts: DataFrame, cost_rates: DataFrame, runs: DataFrame) -> D
     rows = facts.join(flag, "plan_version", "left")
     in_version = F.coalesce(F.col("_in"), F.lit(False))
     forecast = F.coalesce(F.col("forecast"), F.lit(False))
-    is_abs = F.coalesce(F.col("source_type") == ABSOLUTE_LINE, F.lit(False))
+    is_abs = F.coalesce(F.col("source_type") == ABSOLUTE_SOURCE, F.lit(False))
     kept = rows.filter(~(in_version & forecast & is_abs))
     costed = costed_rows(kept, cost_rates)
     scope = in_version & forecast
