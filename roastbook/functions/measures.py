@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roastbook.schema import MEMO, MONEY
@@ -121,3 +121,34 @@ SUBTOTALS = {
 
 def subtotal(name: str) -> Column:
     return SUBTOTALS[name]().alias(name)
+
+
+# Column that holds each subtotal after :func:`with_subtotals`.
+STAGED = {
+    "gos": "_gos", "nis": "_nis", "trade_spend": "_ts", "nos": "_nos", "cogs": "_cogs", "gp": "_gp",
+    "ap": "_ap", "wd": "_wd", "osa": "_osa", "ebit": "_ebit",
+}
+
+
+def with_subtotals(df: DataFrame) -> DataFrame:
+    """``df`` with every subtotal as a column, each computed once from the one below it.
+
+    Same sums in the same order as the single expressions above, but the plan
+    holds each partial sum once instead of re-expanding it in every higher
+    subtotal; unused subtotals are pruned by the optimizer.
+    """
+    c = F.col
+    out = df.withColumns({
+        "_gos": gos(), "_oninv": on_invoice(), "_off": total(OFF_INVOICE_COLUMNS), "_cogs": cogs(),
+        "_ap": ap(), "_wd": wd(), "_osa": osa(),
+    })
+    out = out.withColumn("_nis", c("_gos") + z("lpa") + z("ppr_on_inv") + c("_oninv"))
+    out = out.withColumn("_ts", (c("_nis") - c("_gos")) + z("term_of_payment") + z("royalty_income") + c("_off"))
+    out = out.withColumn("_nos", c("_gos") + c("_ts"))
+    out = out.withColumn("_gp", c("_nos") + z("excise_tax") + z("coffee_tax") + c("_cogs"))
+    return out.withColumn("_ebit", c("_gp") + c("_ap") + c("_wd") + c("_osa"))
+
+
+def staged(name: str) -> Column:
+    """A subtotal column of a frame made by :func:`with_subtotals`."""
+    return F.col(STAGED[name])

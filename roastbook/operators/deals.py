@@ -47,13 +47,23 @@ def deal_levels(deal_marks: DataFrame) -> DataFrame:
 
 
 def deal_sales_base(deal_months: DataFrame, deal_marks: DataFrame, facts: DataFrame, sku_master: DataFrame) -> DataFrame:
-    """NIS per deal month, product and promo flag within the deal's customer and levels, with the month total."""
-    scope = deal_months.select("deal_key", "plan_version", "customer", "period").join(deal_levels(deal_marks), "deal_key")
-    levels = sku_master.select("sku", "condition_level")
-    rows = facts.select("plan_version", "customer", "period", "sku", "promo", M.nis().alias("_nis")).join(
-        levels, "sku"
+    """NIS per deal month, product and promo flag within the deal's customer and levels, with the month total.
+
+    Facts are first reduced to the (version, customer, month) cells any deal
+    touches and summed per product and promo flag, so the join with the deal
+    scope sees one row per product instead of every posting, and a customer that
+    holds a large share of the ledger is combined map-side before any shuffle.
+    """
+    months = deal_months.select("deal_key", "plan_version", "customer", "period")
+    touched = months.select("plan_version", "customer", "period").distinct()
+    sales = (
+        M.with_subtotals(facts.join(touched, ["plan_version", "customer", "period"], "left_semi"))
+        .groupBy("plan_version", "customer", "period", "sku", "promo")
+        .agg(F.sum(M.staged("nis")).alias("_nis"))
+        .join(sku_master.select("sku", "condition_level"), "sku")
     )
-    base = rows.join(scope, ["plan_version", "customer", "period", "condition_level"]).groupBy(
+    scope = months.join(deal_levels(deal_marks), "deal_key")
+    base = sales.join(scope, ["plan_version", "customer", "period", "condition_level"]).groupBy(
         "deal_key", "period", "sku", "promo"
     ).agg(F.sum("_nis").alias("nis"))
     totals = base.groupBy("deal_key", "period").agg(F.sum("nis").alias("month_total"))

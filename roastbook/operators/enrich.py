@@ -22,10 +22,10 @@ CUSTOMER_ATTRIBUTES = ["customer_name", "planning_customer", "condition_customer
 
 def pl_measures(facts: DataFrame) -> DataFrame:
     """Every fact row with its subtotals from gross sales down to EBIT."""
-    return facts.select(
+    names = ["gos", "nis", "trade_spend", "nos", "cogs", "gp", "ap", "wd", "osa", "ebit"]
+    return M.with_subtotals(facts).select(
         "plan_version", "period", "source_type", "sku", "customer",
-        *[M.subtotal(n) for n in ["gos", "nis", "trade_spend", "nos", "cogs", "gp", "ap", "wd", "osa", "ebit",
-                                  "volume_tons"]],
+        *[M.staged(n).alias(n) for n in names], M.volume_tons().alias("volume_tons"),
     )
 
 

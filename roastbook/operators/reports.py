@@ -23,10 +23,10 @@ PL_BASE_KEYS = [
 
 def pl_base(facts: DataFrame, sku_master: DataFrame, customer_master: DataFrame) -> DataFrame:
     """Key measures summed per fact key combination, then product and customer attributes."""
-    sums = facts.groupBy(*PL_BASE_KEYS).agg(
+    sums = M.with_subtotals(facts).groupBy(*PL_BASE_KEYS).agg(
         F.sum(M.z("volume")).alias("volume"),
         F.sum(M.z("pieces")).alias("pieces"),
-        *[F.sum(M.SUBTOTALS[n]()).alias(n) for n in ["gos", "nis", "nos", "cogs", "gp", "ebit"]],
+        *[F.sum(M.staged(n)).alias(n) for n in ["gos", "nis", "nos", "cogs", "gp", "ebit"]],
         F.sum(M.z("list_fee")).alias("list_fee"),
     )
     out = sums.join(sku_master.select("sku", "profit_center", "sales_planning", "condition_level"), "sku", "left")
@@ -43,8 +43,8 @@ CATEGORY_MEASURES = ["gos", "nis", "nos", "gp", "ebit"]
 
 def customer_category_pl(facts: DataFrame, sku_master: DataFrame, customer_master: DataFrame) -> DataFrame:
     """P&L by condition customer and product grouping per version, country and month."""
-    pre = facts.groupBy("plan_version", "country", "period", "sku", "customer").agg(
-        F.sum(M.z("volume")).alias("volume"), *[F.sum(M.SUBTOTALS[n]()).alias(n) for n in CATEGORY_MEASURES]
+    pre = M.with_subtotals(facts).groupBy("plan_version", "country", "period", "sku", "customer").agg(
+        F.sum(M.z("volume")).alias("volume"), *[F.sum(M.staged(n)).alias(n) for n in CATEGORY_MEASURES]
     )
     pre = pre.join(
         sku_master.select("sku", "profit_center", "brand", "prdha2", "alternative_hierarchy", "sales_planning"),
@@ -64,9 +64,9 @@ def ytd_ytg(facts: DataFrame, sku_master: DataFrame, as_of_period: int, country:
     """
     cut = as_of_period % 100
     month = F.col("period") % 100
-    pre = facts.filter(F.col("country") == country).groupBy("plan_version", "sku", month.alias("month")).agg(
-        *[F.sum(M.SUBTOTALS[m]()).alias(m) for m in measures]
-    )
+    pre = M.with_subtotals(facts.filter(F.col("country") == country)).groupBy(
+        "plan_version", "sku", month.alias("month")
+    ).agg(*[F.sum(M.staged(m)).alias(m) for m in measures])
     pre = pre.join(sku_master.select("sku", "profit_center"), "sku", "left")
     aggs = []
     for m in measures:
@@ -90,9 +90,10 @@ def compare_scenarios(facts: DataFrame, sku_master: DataFrame, country: str, pla
     """
     spark = facts.sparkSession
     roles = spark.createDataFrame(list(zip(ROLES, [plan, *refs])), "role string, plan_version string")
-    pre = facts.filter(F.col("country") == country).join(
+    scoped = facts.filter(F.col("country") == country).join(
         F.broadcast(roles.select("plan_version").distinct()), "plan_version", "left_semi"
-    ).groupBy("plan_version", "sku").agg(F.sum(M.SUBTOTALS[measure]()).alias("_m"))
+    )
+    pre = M.with_subtotals(scoped).groupBy("plan_version", "sku").agg(F.sum(M.staged(measure)).alias("_m"))
     rows = pre.join(F.broadcast(roles), "plan_version").join(sku_master.select("sku", "profit_center"), "sku", "left")
     wide = rows.groupBy("profit_center").pivot("role", ROLES).agg(F.sum("_m"))
     cols = {r: F.coalesce(F.col(r), F.lit(0.0)) for r in ROLES}

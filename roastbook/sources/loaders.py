@@ -97,9 +97,17 @@ INVOICE_LABELS = {
 }
 
 
+RUN_COLUMNS = ["workbook", "plan_version", "country", "from_period", "to_period", "mode", "v_from", "v_to"]
+
+
+def _runs(runs: DataFrame) -> DataFrame:
+    """The run frame in one fixed projection, so every use in a plan shares one broadcast."""
+    return F.broadcast(runs.select(*[c for c in RUN_COLUMNS if c in runs.columns]))
+
+
 def _cells_of(cells: DataFrame, runs: DataFrame, sheet_filter: Column) -> DataFrame:
-    """Cells of the given runs' workbooks on the matching sheets, tagged with the run's columns."""
-    return cells.filter(sheet_filter).join(runs.select("workbook"), "workbook", "left_semi")
+    """Cells of the given runs' workbooks on the matching sheets (runs: one row per workbook)."""
+    return cells.filter(sheet_filter).join(_runs(runs), "workbook", "left_semi")
 
 
 def _months_in(m: Column, first: Column, last: Column) -> Column:
@@ -116,7 +124,7 @@ def load_sales_volume(cells: DataFrame, submissions: DataFrame, plan_versions: D
     cols = {"planning_customer": 5, "planning_category": 7}
     cols.update({f"m{m}": m + 7 for m in range(1, 13)})
     rows = sheet_rows(body, first_row=4, needs=5, columns=cols)
-    long = unpivot_months(rows, "m").join(runs.select("workbook", "plan_version", "v_from"), "workbook")
+    long = unpivot_months(rows, "m").join(_runs(runs), "workbook")
     n = nonzero_number(F.col("cell"))
     return long.filter(
         _months_in(F.col("month"), periods.month(F.col("v_from")), F.lit(12)) & n.isNotNull()
@@ -144,7 +152,7 @@ def _split_rows(cells: DataFrame, runs: DataFrame) -> DataFrame:
     )
     rows = rows.join(customers, ["workbook", "sheet"], "left")
     long = unpivot_months(rows, "s", value="split_cell", extra={"volume_cell": "v"})
-    return long.join(runs.select("workbook", "plan_version", "country", "v_from"), "workbook").filter(
+    return long.join(_runs(runs), "workbook").filter(
         _months_in(F.col("month"), periods.month(F.col("v_from")), F.lit(12))
     )
 
@@ -217,7 +225,7 @@ def load_cost_inputs(cells: DataFrame, submissions: DataFrame, plan_versions: Da
         absolute_body, first_row=3, needs=1, columns={"sku": 1, **{f"m{m}": m + 3 for m in range(1, 13)}}
     ).join(header_cells(absolute_body, {"customer": (1, 2)}), ["workbook", "sheet"], "left")
     rows = per_kg.unionByName(absolute)
-    long = unpivot_months(rows, "m").join(runs.select("workbook", "plan_version", "v_from"), "workbook")
+    long = unpivot_months(rows, "m").join(_runs(runs), "workbook")
     n = nonzero_number(F.col("cell"))
     return long.filter(
         _months_in(F.col("month"), periods.month(F.col("v_from")), F.lit(12)) & n.isNotNull()
@@ -239,7 +247,7 @@ def load_rate_conditions(cells: DataFrame, submissions: DataFrame, plan_versions
     runs = accepted_workbooks(submissions, plan_versions, cells, "rate_conditions", latest_per_version=True)
     sheets = [LIST_PRICE_SHEET] + list(CONDITION_SHEETS)
     body = _cells_of(cells, runs, F.col("sheet").isin(sheets))
-    run_cols = runs.select("workbook", "plan_version", "v_from", "v_to")
+    run_cols = _runs(runs)
 
     prices = sheet_rows(
         body.filter(F.col("sheet") == LIST_PRICE_SHEET),
@@ -378,7 +386,7 @@ def load_actuals_lines(cells: DataFrame, submissions: DataFrame) -> DataFrame:
     """One posted line per ledger extract row of every actuals workbook."""
     runs = submissions.filter(F.col("job") == "actuals")
     rows = _extract_rows(cells, runs).join(
-        runs.select("workbook", "plan_version", "from_period"), "workbook"
+        _runs(runs), "workbook"
     )
     return actuals_lines_from_rows(rows)
 
@@ -422,7 +430,7 @@ def actuals_to_facts(lines: DataFrame, runs: DataFrame) -> DataFrame:
         for label, suffix in INVOICE_LABELS.items():
             target = f"{stem}_{suffix}"
             cols.append(F.when(F.col("routed_label") == label, F.col(fam)).otherwise(F.lit(0.0)).alias(target))
-    return lines.join(runs.select("workbook", "country"), "workbook").select(*cols)
+    return lines.join(F.broadcast(runs.select("workbook", "country")), "workbook").select(*cols)
 
 
 # ---------------------------------------------------------------- budgets
@@ -479,7 +487,7 @@ def _ap_long(cells: DataFrame, runs: DataFrame) -> DataFrame:
     customer = header_cells(body, {"customer": (1, 4)})
     rows = rows.join(customer, ["workbook", "sheet"], "left")
     return unpivot_months(rows, "m").join(
-        runs.select("workbook", "plan_version", "country", "from_period", "to_period", "mode", "v_from"), "workbook"
+        _runs(runs), "workbook"
     )
 
 
@@ -515,7 +523,7 @@ def load_logistics_budget(cells: DataFrame, submissions: DataFrame, plan_version
     ).drop("_stop")
     rows = rows.join(header_cells(body, {"customer": (1, 2)}), ["workbook", "sheet"], "left")
     long = unpivot_months(rows, "m").join(
-        runs.select("workbook", "plan_version", "country", "from_period", "to_period"), "workbook"
+        _runs(runs), "workbook"
     )
     return _post_budget(long, _map_of(LOGISTICS_SHEETS)[F.col("sheet")], "WD AOP17")
 
@@ -532,7 +540,7 @@ def load_sga_budget(cells: DataFrame, submissions: DataFrame, plan_versions: Dat
     ).drop("sheet")
     rows = rows.join(params, "workbook", "left")
     long = unpivot_months(rows, "m").join(
-        runs.select("workbook", "plan_version", "country", "from_period", "to_period"), "workbook"
+        _runs(runs), "workbook"
     )
     return _post_budget(long, _map_of(SGA_LABELS)[F.col("label")], "AOPSGA")
 
@@ -590,7 +598,7 @@ def stage_annual_plan(cells: DataFrame, submissions: DataFrame, plan_versions: D
     return (
         values.join(keys, ["workbook", "sheet", "row"])
         .join(headers, ["workbook", "sheet", "col"], "left")
-        .join(runs.select("workbook", "plan_version", "country"), "workbook")
+        .join(_runs(runs), "workbook")
         .select("workbook", "sheet", "row", "col", "plan_version", "country", "period", "measure", "sku",
                 "customer", "amount")
     )
@@ -652,7 +660,7 @@ def load_deals(cells: DataFrame, submissions: DataFrame, plan_versions: DataFram
     to_p = integer(F.col("r10"))
     kind = _map_of(DEAL_SHEETS)[F.col("sheet")]
     deals = heads.join(marks, ["workbook", "sheet", "col"], "left").join(
-        runs.select("workbook", "plan_version", "v_from"), "workbook"
+        _runs(runs), "workbook"
     )
     return deals.filter(
         ~is_error(F.col("r2")) & amount_n.isNotNull() & to_p.isNotNull() & (to_p >= F.col("v_from"))

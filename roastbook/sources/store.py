@@ -35,14 +35,20 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise a reused intermediate result in the shared checkpoint folder.
+    """Materialise an intermediate result as Parquet in the shared checkpoint folder.
 
-    With no checkpoint folder configured the plan is returned unchanged and Spark
-    recomputes it from its inputs when an executor is lost.
+    Later stages then read the written files, so a lost executor never forces the
+    stages before this point to run again. Parquet keeps the result columnar and
+    is written once (an RDD checkpoint would compute the plan twice and serialise
+    rows). With no checkpoint folder configured the plan is returned unchanged and
+    Spark recomputes lost work from its inputs.
     """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df
+    base = checkpoint_dir(df.sparkSession)
+    if not base:
+        return df
+    path = f"{base.rstrip('/')}/roastbook-stage-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _fs_path(spark: SparkSession, path: str):

@@ -27,20 +27,23 @@ def version_status(plan_versions: DataFrame) -> DataFrame:
     )
 
 
-def validate_submissions(submissions: DataFrame, plan_versions: DataFrame, cells: DataFrame) -> DataFrame:
-    """One row per submission with the first reason it is rejected, or null when accepted."""
-    versions = version_status(plan_versions)
-    s = submissions.join(versions, "plan_version", "left")
+def _checked(submissions: DataFrame, plan_versions: DataFrame, cells: DataFrame) -> DataFrame:
+    """Submissions with their version's horizon, lock and kind, and the first rejection reason."""
+    # Both sides come from control tables (one row per version, one per workbook): broadcast them.
+    s = submissions.join(F.broadcast(version_status(plan_versions)), "plan_version", "left")
+    s = s.withColumn("_hcol", periods.month(F.col("v_from")) + 7)
     # The sales sheet's first forecast header sits in row 2 at column (month of the first forecast month) + 7.
-    headers = cells.filter((F.col("sheet") == "Sales") & (F.col("row") == 2)).select(
-        "workbook", F.col("col").alias("_hcol"), F.col("value").alias("_header")
+    # At most one header cell per submission matches, so the matched cells are broadcast back.
+    headers = (
+        cells.filter((F.col("sheet") == "Sales") & (F.col("row") == 2))
+        .select("workbook", F.col("col").alias("_hcol"), F.col("value").alias("_header"))
+        .join(F.broadcast(s.select("workbook", "_hcol")), ["workbook", "_hcol"], "left_semi")
     )
-    s = s.withColumn("_hcol", periods.month(F.col("v_from")) + 7)
-    s = s.join(headers, ["workbook", "_hcol"], "left")
+    s = s.join(F.broadcast(headers), ["workbook", "_hcol"], "left")
     blank = F.col("plan_version").isNull() | (F.trim("plan_version") == "")
     reason = (
         F.when(blank, "blank version")
-        .when(F.col("v_from").isNull() & F.col("v_kind").isNull(), "unknown version")
+        .when(F.col("v_from").isNull(), "unknown version")
         .when(F.col("is_locked"), "locked")
         .when(
             (F.col("job") == "sales_volume")
@@ -54,8 +57,13 @@ def validate_submissions(submissions: DataFrame, plan_versions: DataFrame, cells
             "forecast to actuals",
         )
     )
-    return s.select(
-        "workbook", "job", "plan_version", reason.isNull().alias("accepted"), reason.alias("reason")
+    return s.withColumn("reason", reason).drop("_hcol", "_header")
+
+
+def validate_submissions(submissions: DataFrame, plan_versions: DataFrame, cells: DataFrame) -> DataFrame:
+    """One row per submission with the first reason it is rejected, or null when accepted."""
+    return _checked(submissions, plan_versions, cells).select(
+        "workbook", "job", "plan_version", F.col("reason").isNull().alias("accepted"), "reason"
     )
 
 
@@ -72,14 +80,10 @@ def accepted_workbooks(
     With ``latest_per_version`` only the greatest workbook name per version is
     kept, which is how a resubmitted workbook replaces an earlier one.
     """
-    checked = validate_submissions(submissions.filter(F.col("job") == job), plan_versions, cells)
-    ok = checked.filter("accepted").select("workbook")
-    runs = (
-        submissions.filter(F.col("job") == job)
-        .join(ok, "workbook", "left_semi")
-        .join(version_status(plan_versions), "plan_version")
-    )
+    runs = _checked(submissions.filter(F.col("job") == job), plan_versions, cells)
+    runs = runs.filter(F.col("reason").isNull()).drop("reason")
     if latest_per_version:
+        # One row per submitted workbook: the window covers a control table, not data.
         w = Window.partitionBy("plan_version")
         runs = runs.withColumn("_latest", F.max("workbook").over(w)).filter(
             F.col("workbook") == F.col("_latest")
