@@ -65,6 +65,6 @@ resid AS (
   LEFT JOIN (SELECT deal_key, period, SUM(amount) AS s FROM alloc GROUP BY deal_key, period) a
     ON a.deal_key = d.deal_key AND a.period = d.period
   LEFT JOIN fallback f ON f.deal_key = d.deal_key
-  WHERE round_even(-d.instalment, 2) <> round_even(COALESCE(a.s, 0), 2)
+  WHERE round_even(round_even(-d.instalment, 9), 2) <> round_even(round_even(COALESCE(a.s, 0), 9), 2)
 )
 SELECT plan_version, period, source_type, forecast, sku, customer, promo, measure, amount FROM alloc
