@@ -73,7 +73,7 @@ FACTS = T.StructType(
 _SIMPLE_TYPES = {"string": S, "int": I, "double": D, "boolean": B}
 
 
-def _struct(spec: str) -> T.StructType:
+def struct_of(spec: str) -> T.StructType:
     """A StructType from ``"name type, ..."`` with simple types (no session needed)."""
     fields = []
     for part in spec.split(","):
@@ -84,15 +84,15 @@ def _struct(spec: str) -> T.StructType:
 
 TABLES: dict[str, T.StructType] = {
     "plan_facts": FACTS,
-    "sheet_cells": _struct("workbook string, sheet string, row int, col int, value string"),
-    "submissions": _struct(
+    "sheet_cells": struct_of("workbook string, sheet string, row int, col int, value string"),
+    "submissions": struct_of(
         "workbook string, job string, plan_version string, country string, "
         "from_period int, to_period int, mode string"
     ),
-    "plan_versions": _struct(
+    "plan_versions": struct_of(
         "plan_version string, from_period int, to_period int, locked string, kind string"
     ),
-    "sku_master": _struct(
+    "sku_master": struct_of(
         "sku string, active boolean, alternative_sku string, description string, "
         "sales_planning string, sort_order int, condition_level string, "
         "profit_center string, brand string, prdha1 string, prdha2 string, "
@@ -101,27 +101,27 @@ TABLES: dict[str, T.StructType] = {
         "reporting_category string, volume_type string, weight_kg double, "
         "cups_per_kg double, discs_per_kg double"
     ),
-    "customer_master": _struct(
+    "customer_master": struct_of(
         "customer string, customer_name string, planning_customer string, "
         "condition_customer string, distribution_channel string"
     ),
-    "display_bom": _struct(
+    "display_bom": struct_of(
         "sku string, display_sku string, type string, pieces double, net_weight double"
     ),
-    "price_lists": _struct(
+    "price_lists": struct_of(
         "plan_version string, period int, condition_level string, price_per_piece double"
     ),
-    "trade_terms": _struct(
+    "trade_terms": struct_of(
         "plan_version string, period int, customer string, condition_level string, "
         "kind string, rate double"
     ),
-    "cost_rates": _struct(
+    "cost_rates": struct_of(
         "plan_version string, period int, sku string, line_type string, "
         "customer string, amount double"
     ),
-    "lump_deals": _struct(
+    "lump_deals": struct_of(
         "deal_key string, plan_version string, deal_id string, kind string, "
         "customer string, amount double, from_period int, to_period int, divisor int"
     ),
-    "deal_marks": _struct("deal_key string, plan_version string, condition_level string"),
+    "deal_marks": struct_of("deal_key string, plan_version string, condition_level string"),
 }

@@ -17,8 +17,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from roastbook.operators.ledger import conform
 from roastbook.schema import FACTS
 
 
@@ -57,23 +57,35 @@ def _fs_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-class FactStore:
-    """Plan facts at ``path``, partitioned by ``plan_version``."""
+class VersionedStore:
+    """A table at ``path`` partitioned by ``plan_version`` with a fixed schema."""
 
-    def __init__(self, spark: SparkSession, path: str, table: str = "roastbook_plan_facts"):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, table: str):
         self.spark = spark
         self.path = path
+        self.schema = schema
         self.table = table
 
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        cols = [
+            (F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in self.schema.fields
+        ]
+        return rows.select(*cols)
+
     def read(self) -> DataFrame:
-        return self.spark.read.schema(FACTS).parquet(self.path).select(*FACTS.fieldNames())
+        if not path_exists(self.spark, self.path):
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.fieldNames())
 
-    def create(self, facts: DataFrame) -> None:
-        """Write an initial ledger (for example, a copy of extracted facts)."""
-        conform(facts).write.mode("errorifexists").partitionBy("plan_version").parquet(self.path)
+    def create(self, rows: DataFrame) -> None:
+        """Write an initial table."""
+        self._conform(rows).write.mode("errorifexists").partitionBy("plan_version").parquet(self.path)
 
     def _register(self) -> None:
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in FACTS.fields if f.name != "plan_version")
+        cols = ", ".join(
+            f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema.fields if f.name != "plan_version"
+        )
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.table} ({cols}, plan_version string) USING parquet "
             f"PARTITIONED BY (plan_version) LOCATION '{self.path}'"
@@ -83,18 +95,20 @@ class FactStore:
     def replace_versions(self, rows: DataFrame, versions: list[str]) -> int:
         """Replace the partitions of ``versions`` with ``rows`` (their complete new content).
 
-        Returns the number of rows written.
+        A version with no rows is emptied. Returns the number of rows written.
         """
         base = checkpoint_dir(self.spark)
         if base is None:
-            raise RuntimeError("spark.checkpoint.dir must name a shared folder for staging ledger writes")
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder for staging table writes")
         staging = f"{base.rstrip('/')}/roastbook-staging-{uuid.uuid4().hex}"
-        conform(rows).filter(F.col("plan_version").isin(list(versions))).write.parquet(staging)
-        staged = self.spark.read.schema(FACTS).parquet(staging)
+        self._conform(rows).filter(F.col("plan_version").isin(list(versions))).write.parquet(staging)
+        staged = self.spark.read.schema(self.schema).parquet(staging)
         view = f"staged_{uuid.uuid4().hex}"
         staged.createOrReplaceTempView(view)
+        if not path_exists(self.spark, self.path):
+            self.spark.createDataFrame([], self.schema).write.partitionBy("plan_version").parquet(self.path)
         self._register()
-        cols = ", ".join(f"`{f}`" for f in FACTS.fieldNames() if f != "plan_version")
+        cols = ", ".join(f"`{f}`" for f in self.schema.fieldNames() if f != "plan_version")
         try:
             for v in versions:
                 literal = v.replace("'", "\\'")
@@ -109,3 +123,15 @@ class FactStore:
             fs.delete(p, True)
         self.spark.catalog.refreshTable(self.table)
         return written
+
+
+class FactStore(VersionedStore):
+    """Plan facts at ``path``, partitioned by ``plan_version``."""
+
+    def __init__(self, spark: SparkSession, path: str, table: str = "roastbook_plan_facts"):
+        super().__init__(spark, path, FACTS, table)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs_path(spark, path)
+    return fs.exists(p)

@@ -30,9 +30,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 class Tables:
     """Lazy access to every table of one data directory: ``Tables(spark, d).plan_facts``."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, **frames: DataFrame):
         self.spark = spark
         self.data_dir = data_dir
+        # Tables given as frames (for example the ledger read from a fact store) replace
+        # the ones in data_dir; the others are read from it.
+        for name, frame in frames.items():
+            if name not in TABLES:
+                raise ValueError(f"unknown table {name}")
+            setattr(self, name, frame)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in TABLES:

@@ -8,7 +8,9 @@ order and split; a line's cells may come in several files. Each micro-batch:
 2. recomputes the posted lines of the workbooks it touched, plus workbooks
    still waiting for their submission, from all landed cells of those workbooks;
 3. replaces those workbooks' partitions of the output with dynamic partition
-   overwrite.
+   overwrite;
+4. optionally closes the touched months into the fact ledger (actuals replaced,
+   display corrections and units recomputed), replacing the closed versions.
 
 Progress lives in the query's checkpoint folder, so a restarted stream resumes
 after the last committed batch without losing or repeating lines. The final
@@ -21,23 +23,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roastbook.schema import TABLES
+from roastbook.plans.month_end import close_month
+from roastbook.plans.runs import month_close_runs
+from roastbook.schema import TABLES, struct_of
 from roastbook.sources import loaders
+from roastbook.sources.store import FactStore, path_exists
+from roastbook.sources.tables import Tables
 
 STREAM_COLUMNS = [
     "workbook", "row", "plan_version", "period", "sku", "customer", "invoice_channel", "volume_type", "volume",
     "gos_fap1", "cost_of_sales",
 ]
+STREAM_SCHEMA = struct_of(
+    "workbook string, row int, plan_version string, period int, sku string, customer string, "
+    "invoice_channel string, volume_type string, volume double, gos_fap1 double, cost_of_sales double"
+)
 
 
 def _read_output(spark: SparkSession, output_path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(output_path)
-    except Exception:
+    if not path_exists(spark, output_path):
         return None
+    return spark.read.schema(STREAM_SCHEMA).parquet(output_path)
 
 
-def _process_batch(spark: SparkSession, submissions_path: str, landing_path: str, output_path: str):
+def _close_months(spark: SparkSession, lines_cells: DataFrame, submissions: DataFrame, tables_dir: str,
+                  store: FactStore) -> None:
+    """Close the months of the touched, accepted workbooks into the ledger at ``store``."""
+    t = Tables(spark, tables_dir, sheet_cells=lines_cells, submissions=submissions, plan_facts=store.read())
+    runs = month_close_runs(t)
+    versions = [r["plan_version"] for r in runs.select("plan_version").distinct().collect()]
+    if versions:
+        store.replace_versions(close_month(t, runs), versions)
+
+
+def _process_batch(spark: SparkSession, submissions_path: str, landing_path: str, output_path: str,
+                   tables_dir: str | None = None, store: FactStore | None = None):
     def run(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{landing_path}/batch={batch_id}")
         landed = spark.read.schema(TABLES["sheet_cells"]).parquet(landing_path)
@@ -47,8 +67,11 @@ def _process_batch(spark: SparkSession, submissions_path: str, landing_path: str
         waiting = landed.select("workbook").distinct()
         if done is not None:
             waiting = waiting.join(done.select("workbook").distinct(), "workbook", "left_anti")
-        scope = touched.unionByName(waiting).distinct()
-        cells = landed.join(scope, "workbook", "left_semi")
+        # The workbooks to recompute are named before the output is rewritten (the
+        # output is read to find them); a batch touches a handful of workbooks.
+        names = [r["workbook"] for r in touched.unionByName(waiting).distinct().collect()]
+        scope = spark.createDataFrame([(n,) for n in names], "workbook string")
+        cells = landed.join(F.broadcast(scope), "workbook", "left_semi")
         lines = loaders.load_actuals_lines(cells, submissions).select(*STREAM_COLUMNS)
         (
             lines.write.mode("overwrite")
@@ -56,6 +79,9 @@ def _process_batch(spark: SparkSession, submissions_path: str, landing_path: str
             .partitionBy("workbook")
             .parquet(output_path)
         )
+        if store is not None:
+            touched_subs = submissions.join(scope, "workbook", "left_semi")
+            _close_months(spark, cells, touched_subs, tables_dir, store)
 
     return run
 
@@ -69,12 +95,21 @@ def start_actuals_stream(
     checkpoint_path: str,
     *,
     available_now: bool = True,
+    tables_dir: str | None = None,
+    store: FactStore | None = None,
 ) -> StreamingQuery:
-    """Start the stream over extract cell files in ``cells_path``; returns the running query."""
+    """Start the stream over extract cell files in ``cells_path``; returns the running query.
+
+    With a fact ``store`` (and ``tables_dir`` holding plan versions, products and the
+    display bill of materials), every batch also closes the months of the touched,
+    accepted workbooks into the ledger, replacing those versions' partitions.
+    """
     cells = (
         spark.readStream.schema(TABLES["sheet_cells"]).parquet(cells_path).filter(F.col("sheet") == "Extract")
     )
-    writer = cells.writeStream.foreachBatch(_process_batch(spark, submissions_path, landing_path, output_path))
+    writer = cells.writeStream.foreachBatch(
+        _process_batch(spark, submissions_path, landing_path, output_path, tables_dir, store)
+    )
     writer = writer.option("checkpointLocation", checkpoint_path)
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -83,4 +118,4 @@ def start_actuals_stream(
 
 def read_actuals_state(spark: SparkSession, output_path: str) -> DataFrame:
     """The current posted lines, one per extract line."""
-    return spark.read.parquet(output_path).select(*STREAM_COLUMNS)
+    return spark.read.schema(STREAM_SCHEMA).parquet(output_path).select(*STREAM_COLUMNS)

@@ -34,3 +34,34 @@ def test_month_close_rewrites_only_closed_versions_and_reruns_cleanly(spark, dat
         month_end.R.month_close_runs(t).select("plan_version", "country", "period"),
         ["plan_version", "country", "period"], "left_semi").count()
     assert in_store == slice_rows
+
+
+def test_budget_and_sales_volume_writes_are_idempotent(spark, data_root):
+    from roastbook.plans import writes
+    from roastbook.sources.store import VersionedStore
+
+    sf = os.path.join(data_root, "sf0.01")
+    t = Tables(spark, sf)
+    base = tempfile.mkdtemp(prefix="run-")
+    store = FactStore(spark, os.path.join(base, "ledger"), table="ledger_budget_test")
+    store.create(t.plan_facts)
+    before = store.read().count()
+    runs = writes._runs(t, "ap_budget")
+    versions = writes._versions(runs)
+    assert versions
+    n1 = writes.write_budget(spark, sf, store, "ap_budget")
+    snap1 = sorted(map(tuple, store.read().collect()), key=repr)
+    n2 = writes.write_budget(spark, sf, store, "ap_budget")
+    snap2 = sorted(map(tuple, store.read().collect()), key=repr)
+    assert n1 == n2 and snap1 == snap2
+    loaded = writes.loaders.load_ap_budget(t.sheet_cells, t.submissions, t.plan_versions).count()
+    assert store.read().filter(F.col("source_type") == "A&P AOP17").filter(
+        F.col("plan_version").isin(versions)).count() >= loaded
+    assert store.read().filter(~F.col("plan_version").isin(versions)).count() == (
+        t.plan_facts.filter(~F.col("plan_version").isin(versions)).count())
+    assert before == t.plan_facts.count()
+
+    sales = VersionedStore(spark, os.path.join(base, "sales_volume"), writes.SALES_VOLUME, "sales_volume_test")
+    a = writes.write_sales_volume(spark, sf, sales)
+    b = writes.write_sales_volume(spark, sf, sales)
+    assert a == b == sales.read().count() > 0
