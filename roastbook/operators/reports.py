@@ -37,6 +37,25 @@ def pl_base(facts: DataFrame, sku_master: DataFrame, customer_master: DataFrame)
     )
 
 
+WATERFALL = ["gos", "nis", "trade_spend", "nos", "cogs", "gp", "ap", "wd", "osa", "ebit"]
+
+
+def pl_waterfall(facts: DataFrame) -> DataFrame:
+    """The whole P&L waterfall per version, country and month, actual and forecast apart.
+
+    One aggregation over the ledger (partial sums map-side), with volume in tons and
+    the two memo lines alongside, so a month's report is one row per version.
+    """
+    return M.with_subtotals(facts).groupBy("plan_version", "country", "period", "forecast").agg(
+        F.sum(M.z("volume")).alias("volume"),
+        F.sum(M.volume_tons()).alias("volume_tons"),
+        *[F.sum(M.staged(n)).alias(n) for n in WATERFALL],
+        F.sum(M.z("list_fee")).alias("list_fee"),
+        F.sum(M.z("special_occasion")).alias("special_occasion"),
+        F.count(F.lit(1)).alias("rows"),
+    )
+
+
 CATEGORY_KEYS = ["condition_customer", "profit_center", "brand", "prdha2", "alternative_hierarchy", "sales_planning"]
 CATEGORY_MEASURES = ["gos", "nis", "nos", "gp", "ebit"]
 

@@ -63,3 +63,9 @@ def extract_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def submission_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return validate_submissions(t.submissions, t.plan_versions, t.sheet_cells)
+
+
+def split_sheet_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of accepted split sheets whose product label has no ``SKU |`` separator (not loaded)."""
+    t = Tables(spark, data_dir)
+    return loaders.split_sheet_rejects(t.sheet_cells, t.submissions, t.plan_versions)

@@ -52,6 +52,11 @@ def filter_report(spark: SparkSession, data_dir: str) -> DataFrame:
                                  profit_centers=active_centres)
 
 
+def pl_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The P&L waterfall from gross sales to EBIT per version, country, month and actual/forecast."""
+    return reports.pl_waterfall(Tables(spark, data_dir).plan_facts)
+
+
 def customer_category_pl(spark: SparkSession, data_dir: str) -> DataFrame:
     """P&L by condition customer and product grouping per version, country and month."""
     t = Tables(spark, data_dir)
