@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roastbook.functions import measures as M
-from roastbook.operators.pricing import unique_rate
 
 # Per-kg cost sheets and the fact column each one costs (amount = -volume x rate).
 PER_KG_LINES = {
@@ -29,13 +28,12 @@ COSTED_COLUMNS = list(PER_KG_LINES.values())
 def per_kg_lookup(cost_rates: DataFrame) -> DataFrame:
     """One row per (version, period, sku) with a rate column per line type; duplicate keys give 0."""
     keys = ["plan_version", "period", "sku"]
-    per_line = unique_rate(
-        cost_rates.filter(F.col("line_type") != ABSOLUTE_LINE), keys + ["line_type"], "amount", "rate"
-    )
-    return per_line.groupBy(*keys).agg(
-        *[F.max(F.when(F.col("line_type") == line, F.col("rate"))).alias(f"_r_{col}")
-          for line, col in PER_KG_LINES.items()]
-    )
+    aggs = []
+    for line, col in PER_KG_LINES.items():
+        is_line = F.col("line_type") == line
+        n = F.count(F.when(is_line, F.lit(1)))
+        aggs.append(F.when(n == 1, F.max(F.when(is_line, F.col("amount")))).when(n > 1, F.lit(0.0)).alias(f"_r_{col}"))
+    return cost_rates.filter(F.col("line_type") != ABSOLUTE_LINE).groupBy(*keys).agg(*aggs)
 
 
 def costed_rows(facts: DataFrame, cost_rates: DataFrame) -> DataFrame:

@@ -30,12 +30,18 @@ def list_price_lookup(price_lists: DataFrame) -> DataFrame:
 
 
 def condition_lookup(trade_terms: DataFrame) -> DataFrame:
-    """Customer conditions pivoted to one column per kind, keyed by (version, period, customer, level)."""
+    """Customer conditions pivoted to one column per kind, keyed by (version, period, customer, level).
+
+    One aggregation: per kind, the rate when the key occurs once for that kind, 0
+    when it occurs more than once, null when it does not occur.
+    """
     keys = ["plan_version", "period", "customer", "condition_level"]
-    per_kind = unique_rate(trade_terms, keys + ["kind"], "rate", "rate")
-    return per_kind.groupBy(*keys).agg(
-        *[F.max(F.when(F.col("kind") == k, F.col("rate"))).alias(k) for k in CONDITION_KINDS]
-    )
+    aggs = []
+    for k in CONDITION_KINDS:
+        is_k = F.col("kind") == k
+        n = F.count(F.when(is_k, F.lit(1)))
+        aggs.append(F.when(n == 1, F.max(F.when(is_k, F.col("rate")))).when(n > 1, F.lit(0.0)).alias(k))
+    return trade_terms.groupBy(*keys).agg(*aggs)
 
 
 def priced_rows(
