@@ -71,21 +71,20 @@ def report_parameters(t: Tables) -> dict:
     run = month_close_runs(t).orderBy(F.col("workbook").desc()).first()
     country, plan, cut, p_from = run["country"], run["plan_version"], run["period"], run["v_from"]
     booked = t.plan_facts.filter(F.col("country") == country).select("plan_version").distinct()
-    candidates = t.plan_versions.join(booked, "plan_version", "left_semi")
-
-    def pick(df, *order):
-        row = df.orderBy(*order).select("plan_version").first()
-        return row["plan_version"] if row else plan
-
-    budget = pick(
-        candidates.filter((F.col("kind") == "BUDGET") & ((F.col("from_period") / 100).cast("int") == p_from // 100)),
-        F.col("plan_version").desc(),
-    )
-    previous = pick(
-        candidates.filter((F.col("kind") == "FORECAST") & (F.col("from_period") < p_from)),
-        F.col("from_period").desc(), F.col("plan_version").desc(),
-    )
-    actuals = pick(candidates.filter(F.col("kind") == "ACTUALS"), F.col("plan_version").desc())
+    # One row per plan version booked in the country: a control-table-sized list.
+    candidates = t.plan_versions.join(booked, "plan_version", "left_semi").select(
+        "plan_version", "kind", "from_period"
+    ).collect()
+
+    def pick(rows, key):
+        rows = sorted(rows, key=key, reverse=True)
+        return rows[0]["plan_version"] if rows else plan
+
+    budget = pick([r for r in candidates if r["kind"] == "BUDGET" and r["from_period"] // 100 == p_from // 100],
+                  lambda r: r["plan_version"])
+    previous = pick([r for r in candidates if r["kind"] == "FORECAST" and r["from_period"] < p_from],
+                    lambda r: (r["from_period"], r["plan_version"]))
+    actuals = pick([r for r in candidates if r["kind"] == "ACTUALS"], lambda r: r["plan_version"])
     return {"country": country, "plan": plan, "as_of_period": cut, "refs": (budget, previous, actuals)}
 
 
