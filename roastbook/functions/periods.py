@@ -19,7 +19,9 @@ def year(period: Column) -> Column:
 
 
 def to_date(period: Column) -> Column:
-    return F.make_date(year(period), month(period), F.lit(1))
+    """The first day of the month; null for a period whose month is not 1-12."""
+    m = month(period)
+    return F.when(m.between(1, 12), F.make_date(year(period), m, F.lit(1)))
 
 
 def from_date(d: Column) -> Column:
@@ -30,7 +32,8 @@ def months_between(start: Column, end: Column) -> Column:
     """Inclusive list of periods from start to end; empty when start > end."""
     s, e = to_date(start), to_date(end)
     seq = F.sequence(s, e, F.expr("INTERVAL 1 MONTH"))
-    return F.when(start <= end, F.transform(seq, from_date)).otherwise(F.array().cast("array<int>"))
+    ok = (start <= end) & s.isNotNull() & e.isNotNull()
+    return F.when(ok, F.transform(seq, from_date)).otherwise(F.array().cast("array<int>"))
 
 
 def period_of(year_col: Column, month_col: Column) -> Column:

@@ -173,3 +173,12 @@ def test_account_map_of_an_on_invoice_line(spark):
     assert r["customer"] == "999999" and r["invoice_channel"] == "On" and r["volume_type"] == "Ton"
     facts = loaders.actuals_to_facts(loaders.load_actuals_lines(c, subs), subs).first()
     assert facts["ta_bdf_on_inv"] == 858 and facts["ta_bdf_off_inv_tas"] == 0
+
+
+def test_month_ranges_cross_year_ends_and_skip_bad_months(spark):
+    from roastbook.functions import periods
+
+    df = spark.createDataFrame([(201711, 201802), (201803, 201801), (201713, 201802), (201712, 201712)],
+                               "a int, b int")
+    got = [r["m"] for r in df.select(periods.months_between(F.col("a"), F.col("b")).alias("m")).collect()]
+    assert got == [[201711, 201712, 201801, 201802], [], [], [201712]]
