@@ -24,8 +24,9 @@ ERROR_MISSING_PRICE = "Missing FAP"
 def check_duplicate_active_sku(sku_master: DataFrame, plan_versions: DataFrame) -> DataFrame:
     """Alternative codes with more than one active product, listed once per plan version.
 
-    The product master is not versioned, so the finding repeats for every row of
-    the plan-version control table (a fixed-size table, broadcast to the findings).
+    The product master is not versioned, so each finding repeats for every row of
+    the plan-version control table: the version names are one scalar subquery (an
+    array over that fixed-size table) exploded beside each finding, not a join.
     """
     dup = (
         sku_master.filter(F.col("alternative_sku").isNotNull() & F.coalesce(F.col("active"), F.lit(False)))
@@ -33,9 +34,8 @@ def check_duplicate_active_sku(sku_master: DataFrame, plan_versions: DataFrame)
         .agg(F.count(F.lit(1)).alias("active_count"))
         .filter(F.col("active_count") > 1)
     )
-    return F.broadcast(plan_versions.select("plan_version")).crossJoin(dup).select(
-        "plan_version", "alternative_sku", "active_count"
-    )
+    versions = plan_versions.select(F.collect_list("plan_version")).scalar()
+    return dup.select(F.explode(versions).alias("plan_version"), "alternative_sku", "active_count")
 
 
 def _known_skus(sku_master: DataFrame, *cols: str) -> DataFrame:
