@@ -88,6 +88,7 @@ def test_pl_measures_keeps_every_row(spark, sf):
 PLAN_JOBS = [
     reporting.customer_category_pl, reporting.pl_base, checks.consistency_check, forecast.forecast_pricing,
     forecast.forecast_costing, deal_jobs.lump_sum_allocation, month_end.close_period, forecast.distribute_volume,
+    checks.check_duplicate_active_sku, reporting.dimension_members, reporting.planning_assortment,
 ]
 
 
@@ -95,7 +96,7 @@ PLAN_JOBS = [
 def test_plans_stay_in_the_jvm(spark, sf, job):
     plan = job(spark, sf)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert "CartesianProduct" not in plan
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
 def test_reports_prune_unused_columns(spark, sf):
