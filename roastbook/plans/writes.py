@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roastbook.operators import ledger
+from roastbook.operators import costing, ledger, pricing
 from roastbook.plans import forecast, imports
 from roastbook.plans import runs as R
 from roastbook.schema import TABLES, struct_of
@@ -138,3 +138,22 @@ def write_forecast_rebuild(spark: SparkSession, data_dir: str, store: FactStore)
     versions = _versions(planning)
     rebuilt = forecast.rebuild_forecast(Tables(spark, data_dir, plan_facts=store.read()), planning)
     return store.replace_versions(rebuilt, versions)
+
+
+def write_pricing(spark: SparkSession, data_dir: str, store: FactStore) -> int:
+    """Price every forecast row of each unlocked version in the ledger and replace those versions."""
+    t = Tables(spark, data_dir)
+    runs = R.unlocked_versions(t)
+    versions = _versions(runs)
+    current = store.read().filter(F.col("plan_version").isin(versions))
+    priced = pricing.apply_pricing(current, t.sku_master, t.price_lists, t.trade_terms, runs)
+    return store.replace_versions(priced, versions)
+
+
+def write_costing(spark: SparkSession, data_dir: str, store: FactStore) -> int:
+    """Cost every forecast row of each unlocked version, replace its absolute adjustments, and store it."""
+    t = Tables(spark, data_dir, plan_facts=store.read())
+    runs = forecast.costing_runs(t)
+    versions = _versions(runs)
+    current = t.plan_facts.filter(F.col("plan_version").isin(versions))
+    return store.replace_versions(costing.apply_costing(current, t.cost_rates, runs), versions)

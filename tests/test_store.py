@@ -65,3 +65,22 @@ def test_budget_and_sales_volume_writes_are_idempotent(spark, data_root):
     a = writes.write_sales_volume(spark, sf, sales)
     b = writes.write_sales_volume(spark, sf, sales)
     assert a == b == sales.read().count() > 0
+
+
+def test_pricing_and_costing_writes_keep_row_counts_and_rerun_cleanly(spark, data_root):
+    from roastbook.plans import writes
+
+    sf = os.path.join(data_root, "sf0.001")
+    t = Tables(spark, sf)
+    store = FactStore(spark, os.path.join(tempfile.mkdtemp(prefix="run-"), "ledger"), table="ledger_price_test")
+    store.create(t.plan_facts)
+    n = store.read().count()
+    writes.write_pricing(spark, sf, store)
+    assert store.read().count() == n
+    once = sorted(map(tuple, store.read().collect()), key=repr)
+    writes.write_pricing(spark, sf, store)
+    assert sorted(map(tuple, store.read().collect()), key=repr) == once
+    writes.write_costing(spark, sf, store)
+    first = sorted(map(tuple, store.read().collect()), key=repr)
+    writes.write_costing(spark, sf, store)
+    assert sorted(map(tuple, store.read().collect()), key=repr) == first
