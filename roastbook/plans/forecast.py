@@ -109,7 +109,7 @@ def rebuild_forecast(t: Tables, planning: DataFrame) -> DataFrame:
     """
     versions = planning.select("plan_version").distinct()
     facts = t.plan_facts.join(versions, "plan_version", "left_semi")
-    country = R.version_countries(t)
+    country = facts.groupBy("plan_version").agg(F.max("country").alias("country"))
     actual = facts.filter(~F.coalesce(F.col("forecast"), F.lit(True)))
 
     sales, splits = _distributed(t)
@@ -122,16 +122,17 @@ def rebuild_forecast(t: Tables, planning: DataFrame) -> DataFrame:
         ),
         t.sku_master,
     )
+    # Only workbooks submitted for the planned versions are read: loaders of jobs with
+    # no such workbook reduce to empty plans that adaptive execution skips.
+    subs = t.submissions.join(F.broadcast(versions), "plan_version", "left_semi")
     budgets = [
-        loaders.load_ap_budget(t.sheet_cells, t.submissions, t.plan_versions),
-        loaders.load_ap_actuals_forecast(t.sheet_cells, t.submissions, t.plan_versions),
-        loaders.load_logistics_budget(t.sheet_cells, t.submissions, t.plan_versions),
-        loaders.load_sga_budget(t.sheet_cells, t.submissions, t.plan_versions),
+        loaders.load_ap_budget(t.sheet_cells, subs, t.plan_versions),
+        loaders.load_ap_actuals_forecast(t.sheet_cells, subs, t.plan_versions),
+        loaders.load_logistics_budget(t.sheet_cells, subs, t.plan_versions),
+        loaders.load_sga_budget(t.sheet_cells, subs, t.plan_versions),
     ]
-    budget_rows = to_facts(reduce(DataFrame.unionByName, budgets)).join(versions, "plan_version", "left_semi")
-    aop = loaders.consolidate_annual_plan(
-        loaders.stage_annual_plan(t.sheet_cells, t.submissions, t.plan_versions)
-    ).join(versions, "plan_version", "left_semi")
+    budget_rows = to_facts(reduce(DataFrame.unionByName, budgets))
+    aop = loaders.consolidate_annual_plan(loaders.stage_annual_plan(t.sheet_cells, subs, t.plan_versions))
 
     rebuilt = reduce(
         DataFrame.unionByName,

@@ -102,3 +102,18 @@ def test_plans_stay_in_the_jvm(spark, sf, job):
 def test_reports_prune_unused_columns(spark, sf):
     plan = reporting.customer_category_pl(spark, sf)._jdf.queryExecution().executedPlan().toString()
     assert "drinks" not in plan and "discs" not in plan
+
+
+def test_rebuild_keeps_actuals_and_posts_the_distributed_volume(spark, sf):
+    t = Tables(spark, sf)
+    planning = R.volume_planning_runs(t)
+    rebuilt = forecast.rebuild_forecast(t, planning)
+    versions = planning.select("plan_version")
+    actual_before = t.plan_facts.join(versions, "plan_version", "left_semi").filter(~F.col("forecast"))
+    actual_after = rebuilt.filter(~F.col("forecast"))
+    assert actual_before.count() == actual_after.count() > 0
+    fc = rebuilt.filter(F.col("source_type") == "FCVolume").agg(F.sum("volume")).first()[0]
+    dist = forecast.distribute_volume(spark, sf).agg(F.sum("volume")).first()[0]
+    assert fc == pytest.approx(dist, rel=1e-9)
+    deal_rows = rebuilt.filter(F.col("source_type").startswith("FD"))
+    assert deal_rows.filter(F.col("forecast") != F.lit(True)).count() == 0
