@@ -69,3 +69,9 @@ def split_sheet_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of accepted split sheets whose product label has no ``SKU |`` separator (not loaded)."""
     t = Tables(spark, data_dir)
     return loaders.split_sheet_rejects(t.sheet_cells, t.submissions, t.plan_versions)
+
+
+def deal_sheet_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deal columns of accepted deal sheets that cannot be allocated: no marked level, no or a zero divisor."""
+    t = Tables(spark, data_dir)
+    return loaders.deal_sheet_rejects(t.sheet_cells, t.submissions, t.plan_versions)

@@ -676,3 +676,17 @@ def load_deals(cells: DataFrame, submissions: DataFrame, plan_versions: DataFram
         integer(F.col("r11")).alias("divisor"),
         F.coalesce(F.col("levels"), F.array().cast("array<string>")).alias("levels"),
     )
+
+
+def deal_sheet_rejects(cells: DataFrame, submissions: DataFrame, plan_versions: DataFrame) -> DataFrame:
+    """Deals read from deal sheets that cannot be allocated, one row per reason."""
+    deals = load_deals(cells, submissions, plan_versions)
+    reasons = F.array(
+        F.when(F.size("levels") == 0, F.lit("no scope")),
+        F.when(F.col("divisor").isNull(), F.lit("missing divisor")),
+        F.when(F.col("divisor") == 0, F.lit("zero divisor")),
+        F.when(F.col("to_period") < F.col("from_period"), F.lit("ends before start")),
+    )
+    return deals.select("deal_key", "plan_version", F.explode(reasons).alias("reason")).filter(
+        F.col("reason").isNotNull()
+    )

@@ -3,8 +3,8 @@
 Extract cells arrive as files of ``(workbook, sheet, row, col, value)`` in any
 order and split; a line's cells may come in several files. Each micro-batch:
 
-1. lands its cells under ``landing/batch=<id>`` (overwritten if the batch is
-   replayed after a failure, so replays never double-count);
+1. lands its cells under ``landing/batch=<id>/workbook=<name>`` (overwritten if
+   the batch is replayed after a failure, so replays never double-count);
 2. recomputes the posted lines of the workbooks it touched, plus workbooks
    still waiting for their submission, from all landed cells of those workbooks;
 3. replaces those workbooks' partitions of the output with dynamic partition
@@ -59,8 +59,10 @@ def _close_months(spark: SparkSession, lines_cells: DataFrame, submissions: Data
 def _process_batch(spark: SparkSession, submissions_path: str, landing_path: str, output_path: str,
                    tables_dir: str | None = None, store: FactStore | None = None):
     def run(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{landing_path}/batch={batch_id}")
-        landed = spark.read.schema(TABLES["sheet_cells"]).parquet(landing_path)
+        # Landed cells are partitioned by batch and workbook: a replayed batch overwrites
+        # its own folder, and recomputing a workbook reads only that workbook's cells.
+        batch.write.mode("overwrite").partitionBy("workbook").parquet(f"{landing_path}/batch={batch_id}")
+        landed = spark.read.schema(TABLES["sheet_cells"]).parquet(landing_path).select(*TABLES["sheet_cells"].fieldNames())
         submissions = spark.read.schema(TABLES["submissions"]).parquet(submissions_path)
         touched = batch.select("workbook").distinct()
         done = _read_output(spark, output_path)
@@ -71,7 +73,7 @@ def _process_batch(spark: SparkSession, submissions_path: str, landing_path: str
         # output is read to find them); a batch touches a handful of workbooks.
         names = [r["workbook"] for r in touched.unionByName(waiting).distinct().collect()]
         scope = spark.createDataFrame([(n,) for n in names], "workbook string")
-        cells = landed.join(F.broadcast(scope), "workbook", "left_semi")
+        cells = landed.filter(F.col("workbook").isin(names))
         lines = loaders.load_actuals_lines(cells, submissions).select(*STREAM_COLUMNS)
         (
             lines.write.mode("overwrite")
