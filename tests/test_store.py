@@ -84,3 +84,19 @@ def test_pricing_and_costing_writes_keep_row_counts_and_rerun_cleanly(spark, dat
     first = sorted(map(tuple, store.read().collect()), key=repr)
     writes.write_costing(spark, sf, store)
     assert sorted(map(tuple, store.read().collect()), key=repr) == first
+
+
+def test_version_filters_and_run_joins_prune_ledger_partitions(spark, data_root):
+    from roastbook.plans import runs as R
+
+    sf = os.path.join(data_root, "sf0.001")
+    t = Tables(spark, sf)
+    store = FactStore(spark, os.path.join(tempfile.mkdtemp(prefix="run-"), "ledger"), table="ledger_prune_test")
+    store.create(t.plan_facts)
+    facts = store.read()
+    static = facts.filter(F.col("plan_version") == "X").groupBy("period").count()
+    assert "PartitionFilters: [isnotnull(plan_version" in static._jdf.queryExecution().executedPlan().toString()
+    runs = R.month_close_runs(Tables(spark, sf, plan_facts=facts))
+    dynamic = facts.join(runs.select("plan_version").distinct(), "plan_version", "left_semi").groupBy("period").count()
+    dynamic.collect()
+    assert "dynamicpruning" in dynamic._jdf.queryExecution().executedPlan().toString().lower()
