@@ -14,12 +14,14 @@ def _months(t: Tables) -> DataFrame:
 
 
 def expand_deal_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored deal expanded into its instalment months."""
     return _months(Tables(spark, data_dir)).select(
         "deal_key", "plan_version", "kind", "customer", "period", "instalment"
     )
 
 
 def deal_sales_base(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net invoiced sales per deal month, product and promo flag, with the month total."""
     t = Tables(spark, data_dir)
     return deals.deal_sales_base(_months(t), t.deal_marks, t.plan_facts, t.sku_master)
 
@@ -31,10 +33,12 @@ def _allocated(t: Tables) -> DataFrame:
 
 
 def allocate_lump_sums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deal instalments spread over their sales base by NIS share."""
     return _allocated(Tables(spark, data_dir)).drop("deal_key")
 
 
 def resolve_fallback_sku(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The planning SKU that takes each deal's unallocated amounts."""
     t = Tables(spark, data_dir)
     return deals.resolve_fallback_sku(t.lump_deals, t.deal_marks, t.sku_master)
 
@@ -45,6 +49,7 @@ def _unallocated(t: Tables) -> DataFrame:
 
 
 def post_unallocated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Instalment parts the sales base did not absorb, on the fallback SKU."""
     return _unallocated(Tables(spark, data_dir)).drop("deal_key")
 
 

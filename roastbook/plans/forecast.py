@@ -21,11 +21,13 @@ from roastbook.sources.tables import Tables
 
 
 def reference_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positive monthly actual volume of active products over each version's history window."""
     t = Tables(spark, data_dir)
     return volume.reference_volume(t.plan_facts, t.sku_master, R.all_version_history_runs(t))
 
 
 def distribution_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Historical split keys per version, customer, category and alternative product."""
     t = Tables(spark, data_dir)
     ref = volume.reference_volume(t.plan_facts, t.sku_master, R.all_version_history_runs(t))
     return volume.distribution_keys(ref, t.sku_master)

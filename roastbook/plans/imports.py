@@ -26,11 +26,13 @@ def to_facts(long: DataFrame) -> DataFrame:
 
 
 def sales_volume_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer-by-category sales volume of the latest accepted workbook per version."""
     t = Tables(spark, data_dir)
     return loaders.load_sales_volume(t.sheet_cells, t.submissions, t.plan_versions)
 
 
 def load_saved_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Planner-edited splits per product, customer and forecast month."""
     t = Tables(spark, data_dir)
     return loaders.load_saved_splits(t.sheet_cells, t.submissions, t.plan_versions)
 
@@ -53,45 +55,54 @@ def forecast_volume_facts(rows: DataFrame, sku_master: DataFrame) -> DataFrame:
 
 
 def cost_input_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-kg cost rates and absolute cost adjustments per SKU and forecast month."""
     t = Tables(spark, data_dir)
     return loaders.load_cost_inputs(t.sheet_cells, t.submissions, t.plan_versions)
 
 
 def rate_conditions_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List prices per level and the six customer condition rates."""
     t = Tables(spark, data_dir)
     return loaders.load_rate_conditions(t.sheet_cells, t.submissions, t.plan_versions)
 
 
 def ap_budget_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A&P budget sheets as negated forecast amounts, one measure per label."""
     t = Tables(spark, data_dir)
     return loaders.load_ap_budget(t.sheet_cells, t.submissions, t.plan_versions)
 
 
 def ap_actuals_forecast_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A&P actuals-and-forecast sheets; months before the forecast start post as actuals."""
     t = Tables(spark, data_dir)
     return loaders.load_ap_actuals_forecast(t.sheet_cells, t.submissions, t.plan_versions)
 
 
 def logistics_budget_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distribution and warehousing budgets, each sheet read up to its Total row."""
     t = Tables(spark, data_dir)
     return loaders.load_logistics_budget(t.sheet_cells, t.submissions, t.plan_versions)
 
 
 def sga_budget_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overhead budget lines posted to the workbook's planning SKU and customer."""
     t = Tables(spark, data_dir)
     return loaders.load_sga_budget(t.sheet_cells, t.submissions, t.plan_versions)
 
 
 def stage_annual_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Annual-plan cells staged one row per non-zero measure value."""
     t = Tables(spark, data_dir)
     return loaders.stage_annual_plan(t.sheet_cells, t.submissions, t.plan_versions)
 
 
 def annual_plan_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged annual-plan cells consolidated into signed GP AOP17 fact rows."""
     t = Tables(spark, data_dir)
     return loaders.consolidate_annual_plan(loaders.stage_annual_plan(t.sheet_cells, t.submissions, t.plan_versions))
 
 
 def deal_sheet_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deal sheets transposed into deal records with the pricing levels each covers."""
     t = Tables(spark, data_dir)
     return loaders.load_deals(t.sheet_cells, t.submissions, t.plan_versions)
