@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roastbook.functions import periods
-from roastbook.functions.cells import amount, integer, is_error, nonzero_number, present
+from roastbook.functions.cells import integer, is_error, nonzero_number, number, present
 from roastbook.sources.sheets import header_cells, sheet_rows, unpivot_months
 from roastbook.sources.submissions import accepted_workbooks
 
@@ -298,7 +298,8 @@ def load_rate_conditions(cells: DataFrame, submissions: DataFrame, plan_versions
 
 
 def _c(n: int) -> Column:
-    return amount(F.col(f"c{n}"))
+    """Extract amount column n (pre-parsed to double): blank, error and text cells count 0."""
+    return F.coalesce(F.col(f"n{n}"), F.lit(0.0))
 
 
 def _sum(cols) -> Column:
@@ -345,18 +346,41 @@ ROUTED_MEASURES = {
 }
 
 
-def _extract_rows(cells: DataFrame, runs: DataFrame) -> DataFrame:
-    used = sorted(
-        {4, 6, 11, 15, 16, COFFEE_TAX_COLUMN}
-        | {c for cols in EXTRACT_COLUMNS.values() for c in cols}
-        | {c for cols in ROUTED_COLUMNS.values() for c in cols}
+# Text columns of an extract line: line id (3), SKU (4), invoice label (6), customer (11),
+# volume-unit markers (15, 16). All other used columns are amounts.
+EXTRACT_TEXT_COLUMNS = [3, 4, 6, 11, 15, 16]
+EXTRACT_AMOUNT_COLUMNS = sorted(
+    {COFFEE_TAX_COLUMN}
+    | {c for cols in EXTRACT_COLUMNS.values() for c in cols}
+    | {c for cols in ROUTED_COLUMNS.values() for c in cols}
+)
+
+
+def extract_rows(cells: DataFrame) -> DataFrame:
+    """Extract sheet cells to one record per line (rows 5 on with a line id in column 3).
+
+    Amount cells are parsed to doubles and pivoted with a hash aggregation
+    (``n{col}``); only the six text columns go through a string pivot (``c{col}``).
+    Both aggregate on the sheet-row key, so the join of the two needs no further
+    shuffle, and the bulk of the cells never enters a sort-based aggregation.
+    """
+    body = cells.filter((F.col("row") >= 5) & (F.col("sheet") == "Extract"))
+    text = sheet_rows(
+        body.filter(F.col("col").isin(EXTRACT_TEXT_COLUMNS)), first_row=5, needs=3,
+        columns={f"c{c}": c for c in EXTRACT_TEXT_COLUMNS},
     )
-    body = _cells_of(cells, runs, F.col("sheet") == "Extract")
-    return sheet_rows(body, first_row=5, needs=3, columns={f"c{c}": c for c in used})
+    amounts = body.filter(F.col("col").isin(EXTRACT_AMOUNT_COLUMNS)).groupBy("workbook", "sheet", "row").agg(
+        *[F.max(F.when(F.col("col") == c, number(F.col("value")))).alias(f"n{c}") for c in EXTRACT_AMOUNT_COLUMNS]
+    )
+    return text.join(amounts, ["workbook", "sheet", "row"], "left")
+
+
+def _extract_rows(cells: DataFrame, runs: DataFrame) -> DataFrame:
+    return extract_rows(_cells_of(cells, runs, F.col("sheet") == "Extract"))
 
 
 def actuals_lines_from_rows(rows: DataFrame) -> DataFrame:
-    """Ledger extract rows (raw ``c{n}`` text columns plus run columns) to posted line amounts."""
+    """Extract line records (``c{n}`` text, ``n{n}`` amounts, plus run columns) to posted line amounts."""
     label = F.col("c6")
     known = label.isin(*INVOICE_LABELS)
     channel = F.when(label == "On Invoice", "On").when(label == "Off Invoice FIN", "Off_F").otherwise("Off_T")
