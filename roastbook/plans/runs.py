@@ -69,6 +69,8 @@ def report_parameters(t: Tables) -> dict:
     read on the driver.
     """
     run = month_close_runs(t).orderBy(F.col("workbook").desc()).first()
+    if run is None:
+        raise ValueError("no accepted actuals workbook: the month-end report has no month to report on")
     country, plan, cut, p_from = run["country"], run["plan_version"], run["period"], run["v_from"]
     booked = t.plan_facts.filter(F.col("country") == country).select("plan_version").distinct()
     # One row per plan version booked in the country: a control-table-sized list.
