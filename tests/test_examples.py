@@ -182,3 +182,24 @@ def test_month_ranges_cross_year_ends_and_skip_bad_months(spark):
                                "a int, b int")
     got = [r["m"] for r in df.select(periods.months_between(F.col("a"), F.col("b")).alias("m")).collect()]
     assert got == [[201711, 201712, 201801, 201802], [], [], [201712]]
+
+
+def test_rate_sheet_layout(spark):
+    subs = B.table(spark, "submissions", [{"workbook": "wb", "job": "rate_conditions", "plan_version": V}])
+    versions = B.table(spark, "plan_versions", [{"plan_version": V, "from_period": 201710, "to_period": 201711,
+                                                 "locked": "n", "kind": "FORECAST"}])
+    gos = {(6, 2): "L1", (6, 2 + 9): "1.5", (6, 2 + 10): "2", (6, 2 + 11): "3", (6, 2 + 12): "#N/A",
+           (7, 2): "", (7, 12): "9"}
+    ppp = {(2, 3): "C1", (4, 3): "201710", (2, 4): "C2", (4, 4): "Oct", (2, 5): "C3", (4, 5): "201711",
+           (6, 2): "L1", (6, 3): "0.25", (6, 4): "0.5", (6, 5): "#DIV/0!", (7, 2): "L2", (7, 3): "0", (7, 5): "0.1"}
+    cells = B.cells(spark, "wb", "GOS national", gos).unionByName(B.cells(spark, "wb", "Std PPP per customer", ppp))
+    out = sorted(
+        (r["kind"], r["period"], r["customer"], r["condition_level"], r["rate"])
+        for r in loaders.load_rate_conditions(cells, subs, versions).collect()
+    )
+    assert out == [
+        ("list_price", 201710, None, "L1", 2.0),
+        ("list_price", 201711, None, "L1", 3.0),
+        ("ppp", 201710, "C1", "L1", 0.25),
+        ("ppp", 201711, "C3", "L2", 0.1),
+    ]
