@@ -203,3 +203,26 @@ def test_rate_sheet_layout(spark):
         ("ppp", 201710, "C1", "L1", 0.25),
         ("ppp", 201711, "C3", "L2", 0.1),
     ]
+
+
+def test_logistics_stops_at_total_and_unknown_labels_are_rejected(spark):
+    subs = B.table(spark, "submissions", [
+        {"workbook": "wd", "job": "logistics_budget", "plan_version": V, "country": "NL", "from_period": 201801,
+         "to_period": 201802},
+        {"workbook": "ap", "job": "ap_budget", "plan_version": V, "country": "NL", "from_period": 201801,
+         "to_period": 201812},
+    ])
+    versions = B.table(spark, "plan_versions", [{"plan_version": V, "from_period": 201801, "to_period": 201812,
+                                                 "locked": None, "kind": "BUDGET"}])
+    wd = {(1, 2): "C9", (3, 1): "A", (3, 4): "10", (3, 5): "20", (3, 6): "30",
+          (4, 1): "Total distribution", (4, 4): "1000", (5, 1): "B", (5, 4): "7"}
+    ap = {(1, 4): "C9", (3, 4): "Brewer Support", (3, 5): "A", (3, 6): "5",
+          (4, 4): "Radio", (4, 5): "B", (4, 6): "6", (4, 7): "0", (4, 8): "x"}
+    cells = B.cells(spark, "wd", "Distribution costs per kg", wd).unionByName(B.cells(spark, "ap", "A&P", ap))
+    got = sorted((r["sku"], r["period"], r["measure"], r["amount"], r["customer"])
+                 for r in loaders.load_logistics_budget(cells, subs, versions).collect())
+    assert got == [("A", 201801, "shipping", -10.0, "C9"), ("A", 201802, "shipping", -20.0, "C9")]
+    posted = [(r["sku"], r["measure"], r["amount"]) for r in loaders.load_ap_budget(cells, subs, versions).collect()]
+    assert posted == [("A", "brewer_support", -5.0)]
+    rejects = [(r["sheet"], r["row"], r["label"], r["cells"]) for r in loaders.budget_rejects(cells, subs, versions).collect()]
+    assert rejects == [("A&P", 4, "Radio", 1)]
