@@ -117,3 +117,16 @@ def test_rebuild_keeps_actuals_and_posts_the_distributed_volume(spark, sf):
     assert fc == pytest.approx(dist, rel=1e-9)
     deal_rows = rebuilt.filter(F.col("source_type").startswith("FD"))
     assert deal_rows.filter(F.col("forecast") != F.lit(True)).count() == 0
+
+
+def test_month_close_recomputes_units_on_the_closed_slice(spark, sf):
+    t = Tables(spark, sf)
+    closed = month_end.month_end_actuals_close(spark, sf).filter(~F.col("forecast"))
+    w = t.sku_master.select("sku", "weight_kg")
+    joined = closed.join(w, "sku", "left")
+    expect = F.when(F.col("weight_kg").isNotNull() & (F.col("weight_kg") != 0),
+                    F.coalesce("volume", F.lit(0.0)) / F.col("weight_kg")).otherwise(F.lit(0.0))
+    assert closed.count() > 0
+    assert joined.filter(F.abs(F.col("pieces") - expect) > 1e-9).count() == 0
+    new_lines = month_end.load_actuals_lines(spark, sf).count()
+    assert closed.filter(F.col("source_type") == "ActualsGP").count() == new_lines
