@@ -44,8 +44,10 @@ def reference_volume_generation(spark: SparkSession, data_dir: str) -> DataFrame
     return volume.round_keys_to_100(planning_keys(t, R.volume_planning_runs(t)))
 
 
-def _distributed(t: Tables) -> tuple[DataFrame, DataFrame]:
-    planning = R.volume_planning_runs(t)
+def _distributed(t: Tables, planning: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Sales volume and non-zero product splits of the versions being planned."""
+    if planning is None:
+        planning = R.volume_planning_runs(t)
     keys = planning_keys(t, planning)
     splits = volume.product_splits(keys, t.sku_master, planning)
     sales = loaders.load_sales_volume(t.sheet_cells, t.submissions, t.plan_versions)
@@ -114,7 +116,7 @@ def rebuild_forecast(t: Tables, planning: DataFrame) -> DataFrame:
     country = facts.groupBy("plan_version").agg(F.max("country").alias("country"))
     actual = facts.filter(~F.coalesce(F.col("forecast"), F.lit(True)))
 
-    sales, splits = _distributed(t)
+    sales, splits = _distributed(t, planning)
     product = volume.distribute_volume(sales, splits).join(country, "plan_version")
     fc_volume = forecast_volume_facts(
         product.select(
