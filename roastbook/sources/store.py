@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -101,7 +101,11 @@ class VersionedStore:
         if base is None:
             raise RuntimeError("spark.checkpoint.dir must name a shared folder for staging table writes")
         staging = f"{base.rstrip('/')}/roastbook-staging-{uuid.uuid4().hex}"
-        self._conform(rows).filter(F.col("plan_version").isin(list(versions))).write.parquet(staging)
+        # The row count is observed while staging, so it costs no second pass over the data.
+        observed = Observation("staged_rows")
+        self._conform(rows).filter(F.col("plan_version").isin(list(versions))).observe(
+            observed, F.count(F.lit(1)).alias("rows")
+        ).write.parquet(staging)
         staged = self.spark.read.schema(self.schema).parquet(staging)
         view = f"staged_{uuid.uuid4().hex}"
         staged.createOrReplaceTempView(view)
@@ -116,7 +120,7 @@ class VersionedStore:
                     f"INSERT OVERWRITE {self.table} PARTITION (plan_version = '{literal}') "
                     f"SELECT {cols} FROM {view} WHERE plan_version = '{literal}'"
                 )
-            written = staged.count()
+            written = observed.get["rows"]
         finally:
             self.spark.catalog.dropTempView(view)
             p, fs = _fs_path(self.spark, staging)
