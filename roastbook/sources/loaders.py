@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from roastbook.functions import periods
 from roastbook.functions.cells import integer, is_error, nonzero_number, number, present
-from roastbook.sources.sheets import header_cells, sheet_rows, unpivot_months
+from roastbook.sources.sheets import header_cells, sheet_records, sheet_rows, unpivot_months
 from roastbook.sources.submissions import accepted_workbooks
 
 # Advertising and promotion labels of the A&P sheet and the measure each feeds.
@@ -114,6 +114,15 @@ def _months_in(m: Column, first: Column, last: Column) -> Column:
     return (m >= first) & (m <= last)
 
 
+def _nonzero(parsed: Column) -> Column:
+    """A parsed number cell when it is non-zero, else null."""
+    return F.when(parsed != 0, parsed)
+
+
+def _months(prefix: str, offset: int) -> dict[str, int]:
+    return {f"{prefix}{m}": m + offset for m in range(1, 13)}
+
+
 # ---------------------------------------------------------------- sales volume
 
 
@@ -121,11 +130,10 @@ def load_sales_volume(cells: DataFrame, submissions: DataFrame, plan_versions: D
     """Customer-by-category sales volume, first forecast month to December, in kg."""
     runs = accepted_workbooks(submissions, plan_versions, cells, "sales_volume", latest_per_version=True)
     body = _cells_of(cells, runs, F.col("sheet") == "Sales")
-    cols = {"planning_customer": 5, "planning_category": 7}
-    cols.update({f"m{m}": m + 7 for m in range(1, 13)})
-    rows = sheet_rows(body, first_row=4, needs=5, columns=cols)
+    rows = sheet_records(body, first_row=4, needs=5, text={"planning_customer": 5, "planning_category": 7},
+                         numbers=_months("m", 7))
     long = unpivot_months(rows, "m").join(_runs(runs), "workbook")
-    n = nonzero_number(F.col("cell"))
+    n = _nonzero(F.col("cell"))
     return long.filter(
         _months_in(F.col("month"), periods.month(F.col("v_from")), F.lit(12)) & n.isNotNull()
     ).select(
@@ -143,10 +151,8 @@ def load_sales_volume(cells: DataFrame, submissions: DataFrame, plan_versions: D
 
 def _split_rows(cells: DataFrame, runs: DataFrame) -> DataFrame:
     body = _cells_of(cells, runs, F.col("sheet").startswith("C_"))
-    cols = {"alternative_sku": 1, "label": 2}
-    cols.update({f"s{m}": m + 4 for m in range(1, 13)})
-    cols.update({f"v{m}": m + 18 for m in range(1, 13)})
-    rows = sheet_rows(body, first_row=3, needs=3, columns=cols)
+    rows = sheet_records(body, first_row=3, needs=3, text={"alternative_sku": 1, "label": 2},
+                         numbers={**_months("s", 4), **_months("v", 18)})
     customers = header_cells(body, {"customer": (1, 1)}).select(
         "workbook", "sheet", F.trim("customer").alias("customer")
     )
@@ -161,7 +167,7 @@ def load_saved_splits(cells: DataFrame, submissions: DataFrame, plan_versions: D
     """Planner-edited non-zero split per version, month, SKU and customer."""
     runs = accepted_workbooks(submissions, plan_versions, cells, "volume_split", latest_per_version=True)
     long = _split_rows(cells, runs).filter(F.col("label").contains(" |"))
-    split = nonzero_number(F.col("split_cell"))
+    split = _nonzero(F.col("split_cell"))
     return long.filter(split.isNotNull()).select(
         "plan_version",
         periods.period_of(periods.year(F.col("v_from")), F.col("month")).alias("period"),
@@ -180,8 +186,8 @@ def load_forecast_volume(cells: DataFrame, submissions: DataFrame, plan_versions
     """
     runs = accepted_workbooks(submissions, plan_versions, cells, "volume_split", latest_per_version=True)
     long = _split_rows(cells, runs).filter(F.col("label").contains(" |"))
-    split = nonzero_number(F.col("split_cell"))
-    volume = nonzero_number(F.col("volume_cell"))
+    split = _nonzero(F.col("split_cell"))
+    volume = _nonzero(F.col("volume_cell"))
     return long.filter(split.isNotNull() & volume.isNotNull()).select(
         "plan_version",
         "country",
@@ -214,19 +220,17 @@ def load_cost_inputs(cells: DataFrame, submissions: DataFrame, plan_versions: Da
     runs = accepted_workbooks(submissions, plan_versions, cells, "cost_input", latest_per_version=True)
     sheets = PER_KG_COST_SHEETS + [ABSOLUTE_COST_SHEET]
     body = _cells_of(cells, runs, F.col("sheet").isin(sheets))
-    per_kg = sheet_rows(
-        body.filter(F.col("sheet") != ABSOLUTE_COST_SHEET),
-        first_row=3,
-        needs=1,
-        columns={"sku": 1, **{f"m{m}": m + 5 for m in range(1, 13)}},
+    per_kg = sheet_records(
+        body.filter(F.col("sheet") != ABSOLUTE_COST_SHEET), first_row=3, needs=1, text={"sku": 1},
+        numbers=_months("m", 5),
     ).withColumn("customer", F.lit(None).cast("string"))
     absolute_body = body.filter(F.col("sheet") == ABSOLUTE_COST_SHEET)
-    absolute = sheet_rows(
-        absolute_body, first_row=3, needs=1, columns={"sku": 1, **{f"m{m}": m + 3 for m in range(1, 13)}}
+    absolute = sheet_records(
+        absolute_body, first_row=3, needs=1, text={"sku": 1}, numbers=_months("m", 3)
     ).join(header_cells(absolute_body, {"customer": (1, 2)}), ["workbook", "sheet"], "left")
     rows = per_kg.unionByName(absolute)
     long = unpivot_months(rows, "m").join(_runs(runs), "workbook")
-    n = nonzero_number(F.col("cell"))
+    n = _nonzero(F.col("cell"))
     return long.filter(
         _months_in(F.col("month"), periods.month(F.col("v_from")), F.lit(12)) & n.isNotNull()
     ).select(
@@ -249,14 +253,12 @@ def load_rate_conditions(cells: DataFrame, submissions: DataFrame, plan_versions
     body = _cells_of(cells, runs, F.col("sheet").isin(sheets))
     run_cols = _runs(runs)
 
-    prices = sheet_rows(
-        body.filter(F.col("sheet") == LIST_PRICE_SHEET),
-        first_row=6,
-        needs=2,
-        columns={"condition_level": 2, **{f"m{m}": m + 2 for m in range(1, 13)}},
+    prices = sheet_records(
+        body.filter(F.col("sheet") == LIST_PRICE_SHEET), first_row=6, needs=2, text={"condition_level": 2},
+        numbers=_months("m", 2),
     )
     prices = unpivot_months(prices, "m").join(run_cols, "workbook")
-    p = nonzero_number(F.col("cell"))
+    p = _nonzero(F.col("cell"))
     prices = prices.filter(
         _months_in(F.col("month"), periods.month(F.col("v_from")), periods.month(F.col("v_to"))) & p.isNotNull()
     ).select(
@@ -471,14 +473,12 @@ def _labelled_budget(
     month_offset: int,
 ) -> DataFrame:
     body = _cells_of(cells, runs, sheet_filter)
-    cols = dict(columns)
-    cols.update({f"m{m}": m + month_offset for m in range(1, 13)})
-    rows = sheet_rows(body, first_row=first_row, needs=needs, columns=cols)
+    rows = sheet_records(body, first_row=first_row, needs=needs, text=columns, numbers=_months("m", month_offset))
     return rows, body
 
 
 def _post_budget(long: DataFrame, label_map: Column, source_type: str, forecast: Column | None = None) -> DataFrame:
-    n = nonzero_number(F.col("cell"))
+    n = _nonzero(F.col("cell"))
     period = periods.period_of(periods.year(F.col("from_period")), F.col("month"))
     out = long.filter(
         _months_in(F.col("month"), periods.month(F.col("from_period")), periods.month(F.col("to_period")))

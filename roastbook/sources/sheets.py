@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roastbook.functions.cells import present
+from roastbook.functions.cells import number, present
 
 SHEET_KEYS = ["workbook", "sheet", "row"]
 
@@ -42,6 +42,31 @@ def sheet_rows(
     return rows.drop("_needs")
 
 
+def sheet_records(
+    cells: DataFrame,
+    *,
+    first_row: int,
+    needs: int,
+    text: dict[str, int],
+    numbers: dict[str, int],
+) -> DataFrame:
+    """Like :func:`sheet_rows`, with the ``numbers`` columns parsed to doubles.
+
+    Number cells are pivoted in a hash aggregation over doubles (a blank, error or
+    text cell reads as null); only the few text columns take the string pivot.
+    Both aggregate on the sheet-row key, so joining them needs no further shuffle.
+    """
+    rows = sheet_rows(
+        cells.filter(F.col("col").isin(sorted(set(text.values()) | {needs}))),
+        first_row=first_row, needs=needs, columns=text,
+    )
+    parsed = cells.filter((F.col("row") >= first_row) & F.col("col").isin(sorted(set(numbers.values()))))
+    nums = parsed.groupBy(*SHEET_KEYS).agg(
+        *[F.max(F.when(F.col("col") == c, number(F.col("value")))).alias(name) for name, c in numbers.items()]
+    )
+    return rows.join(nums, SHEET_KEYS, "left")
+
+
 def header_cells(cells: DataFrame, positions: dict[str, tuple[int, int]]) -> DataFrame:
     """One record per (workbook, sheet) with the text of fixed header cells (row, col)."""
     conds = [(F.col("row") == r) & (F.col("col") == c) for r, c in positions.values()]
