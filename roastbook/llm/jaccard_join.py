@@ -19,6 +19,7 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,8 @@ FREQUENT_SHARE = 0.001
 MOST_FREQUENT = 1 << 18
 #: Classes of one tile that one task compares with each other.
 BLOCK_ROWS = 4000
+#: Up to so many ids are sent to every task; more are joined by a shuffle.
+BROADCAST_ROWS = 1_000_000
 #: Pairs whose bitmaps are compared in one go.
 PAIRS_AT_ONCE = 1 << 18
 
@@ -62,9 +65,9 @@ def _frequent_shingles(texts: DataFrame, words: int) -> np.ndarray:
 
 
 def _bitmap_words(band: int, percent: int) -> int:
-    """64-bit words of the bitmaps compared in a size band: a power of two with two bits or more a shingle."""
+    """64-bit words of the bitmaps compared in a size band: a power of two with a bit or more for each shingle."""
     largest = (100 / percent) ** (band + 1)
-    return 1 << max(0, math.ceil(math.log2(max(1.0, largest / 32))))
+    return 1 << max(0, math.ceil(math.log2(max(1.0, largest / 64))))
 
 
 def _signatures(docs: DataFrame, words: int, percent: int, frequent: np.ndarray) -> DataFrame:
@@ -110,23 +113,46 @@ def _signatures(docs: DataFrame, words: int, percent: int, frequent: np.ndarray)
 
 
 def _tiles(classes: DataFrame) -> DataFrame:
-    """(tile, row, weight, members, anchor): classes that share a first shingle in one or two adjacent size bands.
+    """(tile, row, band, weight, first): classes that share a first shingle.
 
-    Shingles that the same classes share make one tile, whose weight is their number.
+    Shingles that the same classes share make one tile, whose weight is their number. ``first`` is the member of the
+    lowest size band, and among those the one with the smallest row.
     """
-    keys = classes.select("row", "band", F.explode("firsts").alias("tile"))
-    shared = keys.groupBy("tile").agg(F.count("*").alias("members"), F.sum(F.xxhash64("row").cast("decimal(38,0)")).alias("who"), F.min("row").alias("anchor")).filter("members > 1")
-    shared = shared.groupBy("members", "who", "anchor").agg(F.min("tile").alias("tile"), F.count("*").alias("weight"))
-    return staged(keys.join(shared.drop("who"), "tile"), "tiles")
+    # Dealt out once; both the totals and the join read the same exchange.
+    keys = classes.select(F.explode("firsts").alias("tile"), F.struct("band", "row").alias("member")).repartition("tile")
+    shared = keys.groupBy("tile").agg(
+        F.count("*").alias("members"), F.bit_xor(F.xxhash64("member")).alias("who"), F.min("member").alias("first")
+    ).filter("members > 1")
+    tiles = shared.groupBy("members", "who", "first").agg(F.min("tile").alias("tile"), F.count("*").alias("weight"))
+    return staged(keys.join(tiles.drop("members", "who"), "tile").select("tile", "member.*", "weight", "first"), "tiles")
 
 
 def _anchors(tiles: DataFrame) -> DataFrame:
-    """(a, b): each class with the class that comes first in most of its tiles."""
-    votes = tiles.filter("anchor <> row").groupBy("row", "anchor").agg(F.sum("weight").alias("votes"))
+    """(a, b): each class with the class of about its size that comes first in most of its tiles."""
+    near = (F.col("first.row") != F.col("row")) & (F.abs(F.col("first.band") - F.col("band")) <= 1)
+    votes = tiles.filter(near).groupBy("row", F.col("first.row").alias("anchor")).agg(F.sum("weight").alias("votes"))
     best = votes.groupBy("row").agg(F.max_by("anchor", F.struct("votes", -F.col("anchor"))).alias("anchor"))
     return best.select(F.col("anchor").alias("a"), F.col("row").alias("b"))
 
 
+def _with_room(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose bitmaps leave room for the threshold."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            for n, x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), batch.column(4).to_pylist()):
+                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+                width = min(len(x), len(y))
+                x, y = (np.bitwise_xor.reduce(z.reshape(-1, width), axis=0) for z in (x, y))
+                keep.append((100 + percent) * ((n - int(np.bitwise_count(x ^ y).sum())) // 2) >= percent * n)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    side = lambda k: classes.select(F.col("row").alias(k), F.col("n_shingles").alias(f"n_{k}"), F.col("bitmap").alias(f"bits_{k}"))
+    both = pairs.join(side("a"), "a").join(side("b"), "b")
+    return both.select("a", "b", (F.col("n_a") + F.col("n_b")).alias("n"), "bits_a", "bits_b").mapInArrow(compare, "a long, b long")
+
+
 def _may_link(percent: int):
     """Comparison of tile members: pairs of unconnected classes whose bitmaps leave room for the threshold."""
 
@@ -174,7 +200,7 @@ def _may_link(percent: int):
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         left: pa.Table | None = None
-        for batch in (*(), *_with_end(batches)):
+        for batch in chain(batches, [None]):
             table = left if batch is None else pa.Table.from_batches([batch])
             if batch is not None and left is not None:
                 table = pa.concat_tables([left, table])
@@ -196,11 +222,6 @@ def _may_link(percent: int):
     return compare
 
 
-def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
-    yield from batches
-    yield None
-
-
 def _candidates(tiles: DataFrame, classes: DataFrame, components: DataFrame, percent: int) -> DataFrame:
     """(a, b): pairs of classes in different components that share a tile and may reach the threshold."""
     members = tiles.join(components.withColumnRenamed("node", "row"), "row", "left").withColumn(
@@ -212,7 +233,7 @@ def _candidates(tiles: DataFrame, classes: DataFrame, components: DataFrame, per
         F.count("*").alias("rows"), F.min("component").alias("least"), F.max("component").alias("most"), F.max("home").alias("any_home")
     ).filter("least < most and any_home")
     levels = (
-        levels.drop("members", "weight", "anchor").join(mixed.select("tile", "level", "rows"), ["tile", "level"])
+        levels.drop("weight", "first").join(mixed.select("tile", "level", "rows"), ["tile", "level"])
         .withColumn("blocks", F.ceil(F.col("rows") / BLOCK_ROWS).cast("int"))
         .withColumn("block", F.pmod(F.xxhash64("row"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -230,7 +251,7 @@ def _linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int, p
     """The pairs that reach the threshold, by intersecting their sorted shingle arrays."""
     pairs = staged(pairs, "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct()
-    wanted = wanted.join(classes.select("row", "id", "digest"), "row")
+    wanted = staged(wanted.join(classes.select("row", "id", "digest"), "row"), "wanted")
 
     def rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -240,7 +261,10 @@ def _linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int, p
                 [batch.column(0), pa.array(digests, pa.binary()), pa.array(sets, pa.binary())], ["id", "digest", "shingles"]
             )
 
-    texts = docs.join(wanted.select("id").distinct(), "id", "left_semi").select("id", "text")
+    ids = wanted.select("id").distinct()
+    if wanted.count() <= BROADCAST_ROWS:  # spares a shuffle of all texts
+        ids = F.broadcast(ids)
+    texts = docs.join(ids, "id", "left_semi").select("id", "text")
     sets = texts.mapInArrow(rebuild, "id long, digest binary, shingles binary").join(wanted, ["id", "digest"])
     # Repeated rows give the same set again; one of them is enough.
     sets = staged(sets.select("row", "shingles"), "sets")
@@ -283,7 +307,7 @@ def ngram_jaccard_join(
     )
     classes = signed.join(representatives.select(F.col("class").alias("row")), "row", "left_semi").filter("id is not null")
     tiles = _tiles(classes)
-    near = staged(_linked(_anchors(tiles), classes, docs, words, percent), "near")
+    near = staged(_linked(_with_room(_anchors(tiles), classes, percent), classes, docs, words, percent), "near")
     rest = _linked(_candidates(tiles, classes, connected_components(near), percent), classes, docs, words, percent)
     components = connected_components(near.union(rest))
     labelled = (

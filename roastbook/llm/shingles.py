@@ -58,7 +58,7 @@ def _sets(data: np.ndarray, bounds: np.ndarray, size: int) -> Iterator[np.ndarra
             found = np.sort(windows[at : at + n - size + 1])
             yield found[np.append(True, found[1:] != found[:-1])]
         elif n:
-            yield _mixed(np.array([(words[at : at + n] * _PLACES[:n]).sum() + _PLACES[32 + n]], np.uint64))
+            yield _mixed((words[at : at + n] * _PLACES[:n]).sum(keepdims=True) + _PLACES[32 + n])
         else:
             yield np.zeros(0, np.uint64)
         at += n
