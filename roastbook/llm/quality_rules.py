@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roastbook.llm.words import SPACES, WORD_GAP, n_words, words
+from roastbook.llm.words import SPACES, n_words, words
 
 SYMBOLS = "#*$%&|<>"
 #: Notices that pages and repositories add to a text, in lower case.
@@ -22,6 +22,10 @@ NOTICES = (
 )
 #: The end of a sentence, anywhere in a line, with closing quotes or brackets.
 SENTENCE_END = r"[.!?…。！？:;][\"'”’»)\]]*([\x20\x09-\x0D]|$)"
+#: Short entries between separators from the start of a line on, as in a menu or a table row.
+NAVIGATION = r"^(?:[^|›»•·]{0,40}[|›»•·]){3}"
+#: Words in a row that end in several symbols.
+NOISE = r"(?:[#*$%&|<>]{2,}[\x20\x09-\x0D]+[^\x20\x09-\x0D#*$%&|<>]+){4}"
 LEAST_WORDS = 50
 #: A document is rejected when more than this share of its words stands in removed lines.
 MOST_LOST = 0.5
@@ -31,17 +35,10 @@ PLACE_BITS = 26
 
 def _line_fails(line: Column) -> Column:
     """True for a line that is not prose."""
-    count = n_words(line)
-    letters = F.length(F.regexp_replace(line, r"[^\p{L}]+", ""))
-    capitals = F.length(F.regexp_replace(line, r"[^\p{Lu}]+", ""))
-    symbols = F.length(line) - F.length(F.translate(line, SYMBOLS, ""))
-    no_sentence = (count >= 10) & ~line.rlike(SENTENCE_END)
-    navigation = (F.length(line) - F.length(F.translate(line, "|›»•·", ""))) * 4 > count
-    noise = symbols * 3 > count * 2
-    shouting = (letters >= 20) & (capitals * 2 > letters)
-    stuck = (count >= 12) & (F.size(F.array_distinct(F.split(line, WORD_GAP))) * 4 < count)
-    notice = (count <= 30) & F.lower(line).rlike(NOTICES)
-    return F.coalesce(no_sentence | navigation | noise | shouting | stuck | notice, F.lit(False))
+    no_sentence = (F.length(line) >= 60) & ~line.rlike(SENTENCE_END)
+    shouting = (F.length(line) >= 20) & (F.upper(line) == line) & (F.lower(line) != line)
+    notice = (F.length(line) <= 200) & F.lower(line).rlike(NOTICES)
+    return no_sentence | line.rlike(NAVIGATION) | line.rlike(NOISE) | shouting | notice
 
 
 def _repeated_words(found: Column, places: Column) -> Column:
@@ -53,11 +50,13 @@ def _repeated_words(found: Column, places: Column) -> Column:
     same = lambda p, q: (F.shiftright(p, PLACE_BITS) == F.shiftright(q, PLACE_BITS)) & (
         F.slice(found, place(p) + 1, 3) == F.slice(found, place(q) + 1, 3)
     )
-    repeated = F.filter(
-        places, lambda p, k: F.coalesce(same(p, F.get(places, k - 1)), F.lit(False)) | F.coalesce(same(p, F.get(places, k + 1)), F.lit(False))
+    pairs = F.transform(
+        places,
+        lambda p, k: F.when(same(F.get(places, k - 1), p), F.array(place(F.get(places, k - 1)), place(p))),
     )
+    repeated = F.sort_array(F.flatten(F.array_compact(pairs)))
     return F.aggregate(
-        F.sort_array(F.transform(repeated, place)),
+        repeated,
         F.struct(F.lit(0).alias("covered"), F.lit(-3).alias("last")),
         lambda seen, at: F.struct((seen["covered"] + F.least(F.lit(3), at - seen["last"])).alias("covered"), at.alias("last")),
         lambda seen: seen["covered"].cast("long"),
@@ -91,7 +90,8 @@ def quality_rules(docs: DataFrame, text_col: str = "text") -> DataFrame:
         "n_dup_lines": (F.size("_with_word") - F.size(F.array_distinct("_with_word"))).cast("long"),
         "n_repeat_words": _repeated_words(F.col("_words"), F.col("_places")),
     })
-    found = found.withColumn("lost_words", F.col("n_words") - n_words(F.col("clean_text")))
+    all_pass = F.size("_prose") == F.size("_lines")
+    found = found.withColumn("lost_words", F.when(all_pass, F.lit(0)).otherwise(F.col("n_words") - n_words(F.col("clean_text"))))
     found = found.withColumn("base_failed", (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
     kept = ~F.col("base_failed") & (F.col("lost_words") <= MOST_LOST * F.col("n_words"))
     return found.withColumn("kept", kept).drop("_words", "_lines", "_places", "_prose", "_with_word")
