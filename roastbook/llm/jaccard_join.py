@@ -295,8 +295,8 @@ def ngram_jaccard_join(
     link is missed.
 
     Null and empty texts have no shingles and link with nothing. Rows that share
-    an id are compared as separate documents. A null id stays null, and is no
-    component's smallest id unless all its ids are null. Other columns are ignored.
+    an id are compared as separate documents. A null id stays null; such a row only
+    links with rows that have the same shingles. Other columns are ignored.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     signed = _signatures(docs, words, percent, _frequent_shingles(docs.select("text"), words))

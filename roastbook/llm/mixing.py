@@ -28,7 +28,7 @@ BUCKET_ROWS = 5000
 
 def quality_weight(text: Column) -> Column:
     """Sampling weight of a text, from 0.1 to 1: the share of its characters that are no markup symbols, to the 4th power."""
-    plain = F.length(F.translate(text, SYMBOLS, "")) / F.length(text)
+    plain = F.try_divide(F.length(F.translate(text, SYMBOLS, "")), F.length(text))
     return F.greatest(F.coalesce(F.pow(plain, F.lit(4)), F.lit(0.1)), F.lit(0.1))
 
 

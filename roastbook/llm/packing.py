@@ -11,9 +11,9 @@ keeps only the open sequence of each class. At its end the open ones are merged.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +28,8 @@ END_ID = 1
 #: Characters of text tokenised in one go.
 CHUNK_CHARS = 4_000_000
 
-_GAP = re.compile(r"[\x20\x09-\x0D]+")
+#: Words whose ids a task remembers.
+MOST_WORDS = 1_000_000
 
 
 def cut(length: int, capacity: int = CAPACITY) -> list[tuple[int, int]]:
@@ -77,20 +78,34 @@ class _Bins:
         return pieces
 
 
-def _token_ids(tokenizer, texts: list[str]) -> Iterator[np.ndarray]:
-    """Ids of each text. The tokenizer never joins characters across white space, so each distinct word is encoded once."""
-    words = [[w for w in _GAP.split(text) if w] for text in texts]
-    known = list(dict.fromkeys(w for ws in words for w in ws))
-    number = {w: i for i, w in enumerate(known)}
-    encoded = [e.ids for e in tokenizer.encode_batch(known, add_special_tokens=False)]
-    lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-    starts = np.cumsum(lengths) - lengths
-    flat = np.fromiter((i for ids in encoded for i in ids), np.uint32, int(lengths.sum()))
-    for ws in words:
-        at = np.fromiter(map(number.__getitem__, ws), np.int64, len(ws))
-        n = lengths[at]
-        within = np.arange(int(n.sum())) - np.repeat(np.cumsum(n) - n, n)
-        yield flat[np.repeat(starts[at], n) + within]
+class _Words:
+    """Ids of texts by a tokenizer that never joins characters across white space: each word is encoded once.
+
+    Holds the ids of at most about ``MOST_WORDS`` words, then starts anew.
+    """
+
+    def __init__(self, tokenizer):
+        self.tokenizer = tokenizer
+        self._forget()
+
+    def _forget(self) -> None:
+        self.number: dict[bytes, int] = {}
+        self.starts, self.flat = np.zeros(1, np.int64), np.zeros(0, np.uint32)
+
+    def ids(self, texts: list[str]) -> Iterator[np.ndarray]:
+        words = [text.encode().split() for text in texts]  # bytes are split at ASCII white space only
+        if len(self.number) > MOST_WORDS:
+            self._forget()
+        new = list({w for ws in words for w in ws} - self.number.keys())
+        encoded = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)]
+        self.number.update(zip(new, range(len(self.number), len(self.number) + len(new))))
+        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
+        self.flat = np.concatenate([self.flat, np.fromiter(chain.from_iterable(encoded), np.uint32, int(lengths.sum()))])
+        for ws in words:
+            at = np.fromiter(map(self.number.__getitem__, ws), np.int64, len(ws))
+            n = self.starts[at + 1] - self.starts[at]
+            yield self.flat[np.arange(int(n.sum())) + np.repeat(self.starts[at] - np.cumsum(n) + n, n)]
 
 
 _PIECE = {
@@ -116,7 +131,7 @@ def pack_documents(
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_file(tokenizer_file)
+        words = _Words(Tokenizer.from_file(tokenizer_file))
         bins, ready, part = _Bins(capacity), [], TaskContext.get().partitionId() << 40
 
         def emit() -> pa.RecordBatch:
@@ -139,7 +154,7 @@ def pack_documents(
                 while last < len(texts) and (last == first or chars + len(texts[last]) <= CHUNK_CHARS):
                     chars += len(texts[last])
                     last += 1
-                for key, ids in zip(keys[first:last], _token_ids(tokenizer, texts[first:last])):
+                for key, ids in zip(keys[first:last], words.ids(texts[first:last])):
                     ids, start = np.append(ids, np.uint32(END_ID)), 0
                     for k, length in cut(len(ids), capacity):
                         piece = ids[start : start + length]
