@@ -94,6 +94,8 @@ def quality_rules(docs: DataFrame, text_col: str = "text") -> DataFrame:
     found = found.withColumn("lost_words", F.when(all_pass, F.lit(0)).otherwise(F.col("n_words") - n_words(F.col("clean_text"))))
     found = found.withColumn("base_failed", (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
     kept = ~F.col("base_failed") & (F.col("lost_words") <= MOST_LOST * F.col("n_words"))
+    # The row number keeps a filter on the verdict above these columns; moved below, it would split the text anew for each word.
+    kept = kept & (F.monotonically_increasing_id() >= 0)
     return found.withColumn("kept", kept).drop("_words", "_lines", "_places", "_prose", "_with_word")
 
 
