@@ -49,7 +49,7 @@ def _distributed(t: Tables, planning: DataFrame | None = None) -> tuple[DataFram
     if planning is None:
         planning = R.volume_planning_runs(t)
     keys = planning_keys(t, planning)
-    splits = volume.product_splits(keys, t.sku_master, planning)
+    splits = volume.product_splits(keys, t.sku_master, t.customer_master, planning)
     sales = loaders.load_sales_volume(t.sheet_cells, t.submissions, t.plan_versions)
     return sales, splits
 

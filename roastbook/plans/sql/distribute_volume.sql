@@ -77,6 +77,7 @@ splits AS (
         WHERE COALESCE(active, false)) a ON a.category = k.category AND a.alternative_sku = k.alternative_sku
   JOIN months mo ON mo.plan_version = k.plan_version
   WHERE k.share <> 0
+    AND k.customer IN (SELECT customer FROM customer_master WHERE planning_customer IS NOT NULL)
 )
 SELECT s.plan_version, s.planning_customer AS customer, p.sku, s.period, s.volume * p.split AS volume
 FROM sales s JOIN splits p ON p.plan_version = s.plan_version AND p.customer = s.planning_customer
