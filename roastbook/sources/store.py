@@ -13,6 +13,7 @@ Writes assume one writer per version at a time, as version locks already do.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -64,7 +65,8 @@ class VersionedStore:
         self.spark = spark
         self.path = path
         self.schema = schema
-        self.table = table
+        # A catalog table keeps the location it was first made with, so each path has a table of its own.
+        self.table = f"{table}_{hashlib.sha256(path.encode()).hexdigest()[:16]}"
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         cols = [
