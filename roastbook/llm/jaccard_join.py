@@ -8,9 +8,9 @@ tile. There the bit counts of hashed bitmaps bound their overlap from above;
 pairs that may reach the threshold are checked on the sorted shingle arrays.
 
 A family of near copies would fill its tiles with links between all its
-members. So each class is first checked against one anchor, the class with
-which it shares most tiles, and tiles then compare only classes that are not
-yet connected. Large tiles are cut into blocks that are compared pair by pair
+members. So each class is first checked against a few anchors, members of its
+tiles that other classes are checked against too, and tiles then compare only
+classes that are not yet connected. Large tiles are cut into blocks that are compared pair by pair
 in separate tasks.
 """
 
@@ -38,6 +38,8 @@ MOST_FREQUENT = 1 << 18
 BLOCK_ROWS = 4000
 #: Up to so many ids are sent to every task; more are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
+#: Numbers that turn row ids, by exclusive or, into orders in which anchors are chosen.
+ORDERS = tuple(np.random.Generator(np.random.PCG64(13)).integers(0, 1 << 62, 8).tolist())
 #: Pairs whose bitmaps are compared in one go.
 PAIRS_AT_ONCE = 1 << 18
 
@@ -113,26 +115,28 @@ def _signatures(docs: DataFrame, words: int, percent: int, frequent: np.ndarray)
 
 
 def _tiles(classes: DataFrame) -> DataFrame:
-    """(tile, row, band, weight, first): classes that share a first shingle.
+    """(tile, row, band, weight, anchor_0, ...): classes that share a first shingle.
 
-    Shingles that the same classes share make one tile, whose weight is their number. ``first`` is the member of the
-    lowest size band, and among those the one with the smallest row.
+    Shingles that the same classes share make one tile, whose weight is their number. The anchors are members of the
+    tile, each the first one in an order of its own that is common to all tiles.
     """
     # Dealt out once; both the totals and the join read the same exchange.
-    keys = classes.select(F.explode("firsts").alias("tile"), F.struct("band", "row").alias("member")).repartition("tile")
+    keys = classes.select(F.explode("firsts").alias("tile"), "row", "band").repartition("tile")
+    anchors = {f"anchor_{k}": F.min(F.col("row").bitwiseXOR(F.lit(order))) for k, order in enumerate(ORDERS)}
     shared = keys.groupBy("tile").agg(
-        F.count("*").alias("members"), F.bit_xor(F.xxhash64("member")).alias("who"), F.min("member").alias("first")
+        F.count("*").alias("members"), F.bit_xor(F.xxhash64("row")).alias("who"), *(a.alias(c) for c, a in anchors.items())
     ).filter("members > 1")
-    tiles = shared.groupBy("members", "who", "first").agg(F.min("tile").alias("tile"), F.count("*").alias("weight"))
-    return staged(keys.join(tiles.drop("members", "who"), "tile").select("tile", "member.*", "weight", "first"), "tiles")
+    tiles = shared.groupBy("members", "who", *anchors).agg(F.min("tile").alias("tile"), F.count("*").alias("weight"))
+    return staged(keys.join(tiles.drop("members", "who"), "tile"), "tiles")
 
 
 def _anchors(tiles: DataFrame) -> DataFrame:
-    """(a, b): each class with the class of about its size that comes first in most of its tiles."""
-    near = (F.col("first.row") != F.col("row")) & (F.abs(F.col("first.band") - F.col("band")) <= 1)
-    votes = tiles.filter(near).groupBy("row", F.col("first.row").alias("anchor")).agg(F.sum("weight").alias("votes"))
-    best = votes.groupBy("row").agg(F.max_by("anchor", F.struct("votes", -F.col("anchor"))).alias("anchor"))
-    return best.select(F.col("anchor").alias("a"), F.col("row").alias("b"))
+    """(a, b): each class with the anchors, one for each order, that it meets in most of its tiles."""
+    anchors = [F.struct(F.lit(k).alias("k"), F.col(f"anchor_{k}").bitwiseXOR(F.lit(order)).alias("anchor")) for k, order in enumerate(ORDERS)]
+    met = tiles.select("row", "weight", F.inline(F.array(*anchors))).filter("anchor <> row")
+    votes = met.groupBy("row", "k", "anchor").agg(F.sum("weight").alias("votes"))
+    best = votes.groupBy("row", "k").agg(F.max(F.struct("votes", "anchor")).getField("anchor").alias("anchor"))
+    return best.select(F.least("anchor", "row").alias("a"), F.greatest("anchor", "row").alias("b")).distinct()
 
 
 def _with_room(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
@@ -224,7 +228,7 @@ def _may_link(percent: int):
 
 def _candidates(tiles: DataFrame, classes: DataFrame, components: DataFrame, percent: int) -> DataFrame:
     """(a, b): pairs of classes in different components that share a tile and may reach the threshold."""
-    members = tiles.join(components.withColumnRenamed("node", "row"), "row", "left").withColumn(
+    members = tiles.select("tile", "row", "band").join(components.withColumnRenamed("node", "row"), "row", "left").withColumn(
         "component", F.coalesce("component", "row")
     )
     # Both the band of a class and the next one are levels of its tiles: adjacent bands meet at the upper one.
@@ -233,7 +237,7 @@ def _candidates(tiles: DataFrame, classes: DataFrame, components: DataFrame, per
         F.count("*").alias("rows"), F.min("component").alias("least"), F.max("component").alias("most"), F.max("home").alias("any_home")
     ).filter("least < most and any_home")
     levels = (
-        levels.drop("weight", "first").join(mixed.select("tile", "level", "rows"), ["tile", "level"])
+        levels.join(mixed.select("tile", "level", "rows"), ["tile", "level"])
         .withColumn("blocks", F.ceil(F.col("rows") / BLOCK_ROWS).cast("int"))
         .withColumn("block", F.pmod(F.xxhash64("row"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
