@@ -6,7 +6,8 @@ order and split; a line's cells may come in several files. Each micro-batch:
 1. lands its cells under ``landing/batch=<id>/workbook=<name>`` (overwritten if
    the batch is replayed after a failure, so replays never double-count);
 2. recomputes the posted lines of the workbooks it touched, plus workbooks
-   still waiting for their submission, from all landed cells of those workbooks;
+   whose submission has arrived since, from all landed cells of those workbooks
+   (each start of the stream does so too, for submissions after the last cells);
 3. replaces those workbooks' partitions of the output with dynamic partition
    overwrite;
 4. optionally closes the touched months into the fact ledger (actuals replaced,
@@ -40,12 +41,6 @@ STREAM_SCHEMA = struct_of(
 )
 
 
-def _read_output(spark: SparkSession, output_path: str) -> DataFrame | None:
-    if not path_exists(spark, output_path):
-        return None
-    return spark.read.schema(STREAM_SCHEMA).parquet(output_path)
-
-
 def _close_months(spark: SparkSession, lines_cells: DataFrame, submissions: DataFrame, tables_dir: str,
                   store: FactStore) -> None:
     """Close the months of the touched, accepted workbooks into the ledger at ``store``."""
@@ -56,34 +51,50 @@ def _close_months(spark: SparkSession, lines_cells: DataFrame, submissions: Data
         store.replace_versions(close_month(t, runs), versions)
 
 
-def _process_batch(spark: SparkSession, submissions_path: str, landing_path: str, output_path: str,
-                   tables_dir: str | None = None, store: FactStore | None = None):
-    def run(batch: DataFrame, batch_id: int) -> None:
-        # Landed cells are partitioned by batch and workbook: a replayed batch overwrites
-        # its own folder, and recomputing a workbook reads only that workbook's cells.
-        batch.write.mode("overwrite").partitionBy("workbook").parquet(f"{landing_path}/batch={batch_id}")
+def _poster(spark: SparkSession, submissions_path: str, landing_path: str, output_path: str,
+            tables_dir: str | None, store: FactStore | None):
+    """A function that posts the landed lines of workbooks that have a submission.
+
+    It takes the frame of workbooks with new cells, or None. Workbooks whose
+    submission arrived after their last cells are posted as well; a small table
+    beside the landed cells names those that are done.
+    """
+    posted_path = f"{landing_path.rstrip('/')}-posted"
+
+    def post(touched: DataFrame | None = None) -> None:
         landed = spark.read.schema(TABLES["sheet_cells"]).parquet(landing_path).select(*TABLES["sheet_cells"].fieldNames())
         submissions = spark.read.schema(TABLES["submissions"]).parquet(submissions_path)
-        touched = batch.select("workbook").distinct()
-        done = _read_output(spark, output_path)
         waiting = landed.select("workbook").distinct()
-        if done is not None:
-            waiting = waiting.join(done.select("workbook").distinct(), "workbook", "left_anti")
-        # The workbooks to recompute are named before the output is rewritten (the
-        # output is read to find them); a batch touches a handful of workbooks.
-        names = [r["workbook"] for r in touched.unionByName(waiting).distinct().collect()]
-        scope = spark.createDataFrame([(n,) for n in names], "workbook string")
+        if path_exists(spark, posted_path):
+            waiting = waiting.join(spark.read.schema("workbook string").parquet(posted_path), "workbook", "left_anti")
+        if touched is not None:
+            waiting = waiting.unionByName(touched)
+        due = waiting.distinct().join(submissions, "workbook", "left_semi")
+        # The workbooks to post are named before the output is rewritten: those of this batch and of late submissions.
+        names = [r["workbook"] for r in due.collect()]
+        if not names:
+            return
         cells = landed.filter(F.col("workbook").isin(names))
-        lines = loaders.load_actuals_lines(cells, submissions).select(*STREAM_COLUMNS)
         (
-            lines.write.mode("overwrite")
+            loaders.load_actuals_lines(cells, submissions).select(*STREAM_COLUMNS)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("workbook")
             .parquet(output_path)
         )
         if store is not None:
-            touched_subs = submissions.join(scope, "workbook", "left_semi")
-            _close_months(spark, cells, touched_subs, tables_dir, store)
+            _close_months(spark, cells, submissions.filter(F.col("workbook").isin(names)), tables_dir, store)
+        spark.createDataFrame([(n,) for n in names], "workbook string").coalesce(1).write.mode("append").parquet(posted_path)
+
+    return post
+
+
+def _process_batch(spark: SparkSession, landing_path: str, post):
+    def run(batch: DataFrame, batch_id: int) -> None:
+        # Landed cells are partitioned by batch and workbook: a replayed batch overwrites
+        # its own folder, and recomputing a workbook reads only that workbook's cells.
+        batch.write.mode("overwrite").partitionBy("workbook").parquet(f"{landing_path}/batch={batch_id}")
+        post(batch.select("workbook").distinct())
 
     return run
 
@@ -106,11 +117,14 @@ def start_actuals_stream(
     display bill of materials), every batch also closes the months of the touched,
     accepted workbooks into the ledger, replacing those versions' partitions.
     """
+    post = _poster(spark, submissions_path, landing_path, output_path, tables_dir, store)
+    if path_exists(spark, landing_path):
+        post()
     cells = (
         spark.readStream.schema(TABLES["sheet_cells"]).parquet(cells_path).filter(F.col("sheet") == "Extract")
     )
     writer = cells.writeStream.foreachBatch(
-        _process_batch(spark, submissions_path, landing_path, output_path, tables_dir, store)
+        _process_batch(spark, landing_path, post)
     )
     writer = writer.option("checkpointLocation", checkpoint_path)
     if available_now:
@@ -119,5 +133,7 @@ def start_actuals_stream(
 
 
 def read_actuals_state(spark: SparkSession, output_path: str) -> DataFrame:
-    """The current posted lines, one per extract line."""
+    """The current posted lines, one per extract line; none before the first workbook is posted."""
+    if not path_exists(spark, output_path):
+        return spark.createDataFrame([], STREAM_SCHEMA)
     return spark.read.schema(STREAM_SCHEMA).parquet(output_path).select(*STREAM_COLUMNS)
