@@ -17,6 +17,7 @@ from roastbook.plans import runs as R
 from roastbook.plans.imports import forecast_volume_facts, to_facts
 from roastbook.sources import loaders
 from roastbook.sources.store import cut_lineage
+from roastbook.sources.submissions import accepted_workbooks
 from roastbook.sources.tables import Tables
 
 
@@ -107,14 +108,17 @@ def forecast_costing(spark: SparkSession, data_dir: str) -> DataFrame:
 def rebuild_forecast(t: Tables, planning: DataFrame) -> DataFrame:
     """The complete new fact rows of each version being planned.
 
-    The version's actual rows are kept; its forecast is rebuilt from the split
-    volume (with volume type and units), the version's budget loads, then priced,
-    costed, and its lump-sum deals allocated on the priced forecast.
+    The version's actual rows are kept, but for A&P actuals that a workbook loads
+    anew. Its forecast is rebuilt from the split volume (with volume type and units),
+    priced and costed, and its lump-sum deals are allocated on the priced forecast.
+    Budgets and the annual plan come last, as they carry amounts of their own.
+    ``planning`` names each version's country, so a version without facts works too.
     """
     versions = planning.select("plan_version").distinct()
     facts = t.plan_facts.join(versions, "plan_version", "left_semi")
-    country = facts.groupBy("plan_version").agg(F.max("country").alias("country"))
-    actual = facts.filter(~F.coalesce(F.col("forecast"), F.lit(True)))
+    country = planning.select("plan_version", "country")
+    ap_runs = accepted_workbooks(t.submissions, t.plan_versions, t.sheet_cells, "ap_actuals_forecast")
+    actual = ledger.without_slices(facts.filter(~F.coalesce(F.col("forecast"), F.lit(True))), ap_runs, "AP ACT & FC")
 
     sales, splits = _distributed(t, planning)
     product = volume.distribute_volume(sales, splits).join(country, "plan_version")
@@ -128,7 +132,7 @@ def rebuild_forecast(t: Tables, planning: DataFrame) -> DataFrame:
     )
     # Only workbooks submitted for the planned versions are read: loaders of jobs with
     # no such workbook reduce to empty plans that adaptive execution skips.
-    subs = t.submissions.join(F.broadcast(versions), "plan_version", "left_semi")
+    subs = t.submissions.join(versions, "plan_version", "left_semi")
     budgets = [
         loaders.load_ap_budget(t.sheet_cells, subs, t.plan_versions),
         loaders.load_ap_actuals_forecast(t.sheet_cells, subs, t.plan_versions),
@@ -138,12 +142,9 @@ def rebuild_forecast(t: Tables, planning: DataFrame) -> DataFrame:
     budget_rows = to_facts(reduce(DataFrame.unionByName, budgets))
     aop = loaders.consolidate_annual_plan(loaders.stage_annual_plan(t.sheet_cells, subs, t.plan_versions))
 
-    rebuilt = reduce(
-        DataFrame.unionByName,
-        [ledger.conform(x) for x in (actual, fc_volume, budget_rows, aop)],
-    )
-    priced = pricing.apply_pricing(rebuilt, t.sku_master, t.price_lists, t.trade_terms, versions)
-    costed = cut_lineage(costing.apply_costing(priced, t.cost_rates, versions.join(country, "plan_version")))
+    volume_rows = ledger.conform(actual).unionByName(ledger.conform(fc_volume))
+    priced = pricing.apply_pricing(volume_rows, t.sku_master, t.price_lists, t.trade_terms, versions)
+    costed = cut_lineage(costing.apply_costing(priced, t.cost_rates, country))
 
     deal_set = t.lump_deals.join(versions, "plan_version", "left_semi")
     months = deals.expand_deal_periods(deal_set, t.plan_versions)
@@ -153,7 +154,7 @@ def rebuild_forecast(t: Tables, planning: DataFrame) -> DataFrame:
     residual = deals.post_unallocated(months, allocated, fallback)
     postings = ledger.conform(deals.postings_to_facts(allocated.unionByName(residual), country))
     no_deals = costed.filter(~F.coalesce(F.col("source_type").startswith("FD"), F.lit(False)))
-    return no_deals.unionByName(postings)
+    return reduce(DataFrame.unionByName, [no_deals, postings, ledger.conform(budget_rows), ledger.conform(aop)])
 
 
 def forecast_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:

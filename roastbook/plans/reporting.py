@@ -88,7 +88,8 @@ def pl_ytd_ytg_report(spark: SparkSession, data_dir: str) -> DataFrame:
     roles = spark.createDataFrame(
         list(zip(reports.ROLES, [p["plan"], *p["refs"]])), "role string, plan_version string"
     )
-    split = reports.ytd_ytg(t.plan_facts, t.sku_master, p["as_of_period"], p["country"])
+    facts = t.plan_facts.filter(F.col("plan_version").isin(p["plan"], *p["refs"]))
+    split = reports.ytd_ytg(facts, t.sku_master, p["as_of_period"], p["country"])
     per_role = F.broadcast(roles).join(split, "plan_version")
     measures = [f"{k}_{m}" for m in ("nos", "ebit") for k in ("ytd", "ytg", "fy")]
     plan_rows = per_role.filter(F.col("role") == "plan").select(

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roastbook.functions import periods
+from roastbook.sources.store import cut_lineage
 from roastbook.sources.submissions import accepted_workbooks, version_status
 from roastbook.sources.tables import Tables
 
@@ -20,7 +21,10 @@ from roastbook.sources.tables import Tables
 def month_close_runs(t: Tables) -> DataFrame:
     """Accepted actuals workbooks: (workbook, plan_version, country, period, v_from), one per month to close."""
     runs = accepted_workbooks(t.submissions, t.plan_versions, t.sheet_cells, "actuals")
-    return runs.select("workbook", "plan_version", "country", F.col("from_period").alias("period"), "v_from")
+    runs = runs.select("workbook", "plan_version", "country", F.col("from_period").alias("period"), "v_from")
+    # Read back from storage the frame has its true size, so Spark broadcasts it while it is small and the ledger isn't
+    # shuffled. Accepted versions are never blank; the filter lets Spark prune the ledger's partitions by them.
+    return cut_lineage(runs).filter(F.col("plan_version") > "")
 
 
 def unlocked_versions(t: Tables) -> DataFrame:
@@ -54,9 +58,9 @@ def all_version_history_runs(t: Tables) -> DataFrame:
 
 
 def volume_planning_runs(t: Tables) -> DataFrame:
-    """Versions being planned: those of accepted sales-volume workbooks, with v_from."""
+    """Versions being planned: (plan_version, v_from, country) of accepted sales-volume workbooks."""
     runs = accepted_workbooks(t.submissions, t.plan_versions, t.sheet_cells, "sales_volume", latest_per_version=True)
-    return runs.select("plan_version", "v_from").distinct()
+    return runs.groupBy("plan_version", "v_from").agg(F.max("country").alias("country"))
 
 
 def report_parameters(t: Tables) -> dict:
@@ -68,7 +72,7 @@ def report_parameters(t: Tables) -> dict:
     reference falls back to the plan version itself. Only these few scalars are
     read on the driver.
     """
-    run = month_close_runs(t).orderBy(F.col("workbook").desc()).first()
+    run = month_close_runs(t).orderBy(F.col("period").desc(), F.col("workbook").desc()).first()
     if run is None:
         raise ValueError("no accepted actuals workbook: the month-end report has no month to report on")
     country, plan, cut, p_from = run["country"], run["plan_version"], run["period"], run["v_from"]

@@ -16,7 +16,7 @@ from roastbook.plans import forecast, imports
 from roastbook.plans import runs as R
 from roastbook.schema import TABLES, struct_of
 from roastbook.sources import loaders
-from roastbook.sources.store import FactStore, VersionedStore
+from roastbook.sources.store import FactStore, VersionedStore, cut_lineage
 from roastbook.sources.submissions import accepted_workbooks
 from roastbook.sources.tables import Tables
 
@@ -43,7 +43,7 @@ def _versions(runs: DataFrame) -> list[str]:
 
 
 def _runs(t: Tables, job: str, latest: bool = False) -> DataFrame:
-    return accepted_workbooks(t.submissions, t.plan_versions, t.sheet_cells, job, latest_per_version=latest)
+    return cut_lineage(accepted_workbooks(t.submissions, t.plan_versions, t.sheet_cells, job, latest_per_version=latest))
 
 
 def write_sales_volume(spark: SparkSession, data_dir: str, store: VersionedStore) -> int:
@@ -75,10 +75,14 @@ def write_rate_conditions(
 
 
 def write_deals(spark: SparkSession, data_dir: str, deals: VersionedStore, scope: VersionedStore) -> tuple[int, int]:
-    """Replace each accepted version's stored deals and the pricing levels each deal covers."""
+    """Replace each accepted version's stored deals and the pricing levels each deal covers.
+
+    Deals without a marked level or a divisor can't be allocated and are not stored; the deal-sheet rejects list them.
+    """
     t = Tables(spark, data_dir)
     versions = _versions(_runs(t, "lump_sum"))
     rows = loaders.load_deals(t.sheet_cells, t.submissions, t.plan_versions)
+    rows = rows.filter((F.size("levels") > 0) & (F.col("divisor") != 0))
     marks = rows.select("deal_key", "plan_version", F.explode("levels").alias("condition_level"))
     return deals.replace_versions(rows.drop("levels"), versions), scope.replace_versions(marks, versions)
 
@@ -92,31 +96,24 @@ def write_budget(spark: SparkSession, data_dir: str, store: FactStore, job: str)
     versions = _versions(runs)
     new_rows = ledger.conform(imports.to_facts(loader(t.sheet_cells, t.submissions, t.plan_versions)))
     current = store.read().filter(F.col("plan_version").isin(versions))
-    scope = F.broadcast(runs.select(
-        F.col("plan_version").alias("_v"), F.col("country").alias("_c"),
-        F.col("from_period").alias("_p1"), F.col("to_period").alias("_p2"),
-    ))
-    cond = (
-        (current["plan_version"] == scope["_v"]) & (current["country"] == scope["_c"])
-        & (current["source_type"] == F.lit(source_type)) & current["period"].between(scope["_p1"], scope["_p2"])
-    )
-    kept = current.join(scope, cond, "left_anti")
+    kept = ledger.without_slices(current, runs, source_type)
     return store.replace_versions(kept.unionByName(new_rows), versions)
 
 
 def write_annual_plan(spark: SparkSession, data_dir: str, store: FactStore, staging: VersionedStore) -> int:
-    """Stage the annual-plan cells and replace the version's ``GP AOP17`` rows of that country."""
+    """Replace the version's staged annual-plan cells and its ``GP AOP17`` rows, both of the workbook's country only."""
     t = Tables(spark, data_dir)
     runs = _runs(t, "annual_plan")
     versions = _versions(runs)
     stage = loaders.stage_annual_plan(t.sheet_cells, t.submissions, t.plan_versions)
-    staging.replace_versions(stage, versions)
-    new_rows = ledger.conform(loaders.consolidate_annual_plan(staging.read().filter(F.col("plan_version").isin(versions))))
+    loaded = runs.select("plan_version", "country").distinct()
+    staged = staging.read().filter(F.col("plan_version").isin(versions))
+    others = staged.join(loaded, ["plan_version", "country"], "left_anti")
+    staging.replace_versions(others.unionByName(stage, allowMissingColumns=True), versions)
+    staged = staging.read().filter(F.col("plan_version").isin(versions)).join(loaded, ["plan_version", "country"], "left_semi")
+    new_rows = ledger.conform(loaders.consolidate_annual_plan(staged))
     current = store.read().filter(F.col("plan_version").isin(versions))
-    scope = F.broadcast(runs.select(F.col("plan_version").alias("_v"), F.col("country").alias("_c")))
-    cond = (current["plan_version"] == scope["_v"]) & (current["country"] == scope["_c"]) & (
-        current["source_type"] == F.lit("GP AOP17"))
-    kept = current.join(scope, cond, "left_anti")
+    kept = ledger.without_slices(current, runs, "GP AOP17", all_months=True)
     return store.replace_versions(kept.unionByName(new_rows), versions)
 
 

@@ -41,7 +41,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     Later stages then read the written files, so a lost executor never forces the
     stages before this point to run again. Parquet keeps the result columnar and
     is written once (an RDD checkpoint would compute the plan twice and serialise
-    rows). With no checkpoint folder configured the plan is returned unchanged and
+    rows). The copy is removed when the application ends. With no checkpoint folder configured the plan is returned unchanged and
     Spark recomputes lost work from its inputs.
     """
     base = checkpoint_dir(df.sparkSession)
@@ -49,6 +49,8 @@ def cut_lineage(df: DataFrame) -> DataFrame:
         return df
     path = f"{base.rstrip('/')}/roastbook-stage-{uuid.uuid4().hex}"
     df.write.parquet(path)
+    p, fs = _fs_path(df.sparkSession, path)
+    fs.deleteOnExit(p)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
