@@ -42,6 +42,8 @@ BROADCAST_ROWS = 1_000_000
 ORDERS = tuple(np.random.Generator(np.random.PCG64(13)).integers(0, 1 << 62, 8).tolist())
 #: Pairs whose bitmaps are compared in one go.
 PAIRS_AT_ONCE = 1 << 18
+#: Tiles, the lowest ones, that a class names wherever it goes, so that tiles do not report the same pair again.
+NAMED_TILES = 8
 
 
 def _frequent_shingles(texts: DataFrame, words: int) -> np.ndarray:
@@ -160,7 +162,15 @@ def _with_room(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
 def _may_link(percent: int):
     """Comparison of tile members: pairs of unconnected classes whose bitmaps leave room for the threshold."""
 
-    def within(tile: dict[str, np.ndarray], bitmaps: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def met_before(named: np.ndarray, tiles: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Whether both classes of a pair name a lower tile. Never so in the lowest tile that they share."""
+        found = np.zeros(len(a), bool)
+        theirs = named[b]
+        for mine in named[a].T:
+            found |= (mine < tiles[a]) & (theirs == mine[:, None]).any(1)
+        return found
+
+    def within(tile: dict[str, np.ndarray], bitmaps: list[bytes], named: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         n = len(tile["row"])
         change = np.zeros(n, bool)
         change[0] = True
@@ -200,7 +210,9 @@ def _may_link(percent: int):
                     apart += np.bitwise_count(bits[p, w] ^ bits[q, w])
                 total = tile["n"][a] + tile["n"][b]
                 room = (100 + percent) * ((total - apart) // 2) >= percent * total
-                yield tile["row"][a[room]], tile["row"][b[room]]
+                a, b = a[room], b[room]
+                new = ~met_before(named, tile["tile"], a, b)
+                yield tile["row"][a[new]], tile["row"][b[new]]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         left: pa.Table | None = None
@@ -218,8 +230,9 @@ def _may_link(percent: int):
                 table, left = table.slice(0, cut), table.slice(cut)
                 if not len(table):
                     continue
-            columns = {c: table[c].to_numpy() for c in table.column_names if c != "bitmap"}
-            for a, b in within(columns, table["bitmap"].to_pylist()):
+            columns = {c: table[c].to_numpy() for c in table.column_names if c not in ("bitmap", "named")}
+            named = table["named"].combine_chunks().flatten().to_numpy().reshape(-1, NAMED_TILES)
+            for a, b in within(columns, table["bitmap"].to_pylist(), named):
                 pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], 1), axis=0)
                 yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
@@ -244,8 +257,11 @@ def _candidates(tiles: DataFrame, classes: DataFrame, components: DataFrame, per
         .withColumn("part", F.least("block", "other") * F.col("blocks") + F.greatest("block", "other"))
         .withColumn("diagonal", F.col("part") % (F.col("blocks") + 1) == 0)
     )
-    rows = levels.join(classes.select("row", F.col("n_shingles").alias("n"), "bitmap"), "row").select(
-        "tile", "level", "part", "block", "diagonal", "home", "row", "component", "n", "bitmap"
+    filler = F.array_repeat(F.lit((1 << 63) - 1), NAMED_TILES)
+    named = tiles.groupBy("row").agg(F.slice(F.concat(F.sort_array(F.collect_list("tile")), filler), 1, NAMED_TILES).alias("named"))
+    sides = classes.select("row", F.col("n_shingles").alias("n"), "bitmap").join(named, "row")
+    rows = levels.join(sides, "row").select(
+        "tile", "level", "part", "block", "diagonal", "home", "row", "component", "n", "bitmap", "named"
     )
     rows = rows.repartition("tile", "level", "part").sortWithinPartitions("tile", "level", "part")
     return rows.mapInArrow(_may_link(percent), "a long, b long").distinct()
