@@ -1,8 +1,9 @@
 """Forecast build jobs: history keys, split volume, units, pricing, costing, deals, budgets.
 
 Volume planning runs for the versions of accepted sales-volume workbooks;
-pricing and costing run for every unlocked version. Reference history is each
-version's own actual months of the twelve months before its forecast start.
+pricing and costing run for every unlocked version. Reference history is the
+twelve actual months before a version's forecast start, from the version itself
+or from the one that the caller names in ``history_from``.
 """
 
 from __future__ import annotations
@@ -34,37 +35,45 @@ def distribution_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return volume.distribution_keys(ref, t.sku_master)
 
 
-def planning_keys(t: Tables, planning: DataFrame) -> DataFrame:
-    ref = volume.reference_volume(t.plan_facts, t.sku_master, R.history_runs(planning))
+def planning_keys(t: Tables, planning: DataFrame, history_from: str | None = None) -> DataFrame:
+    ref = volume.reference_volume(t.plan_facts, t.sku_master, R.history_runs(planning, history_from))
     return volume.distribution_keys(ref, t.sku_master)
 
 
-def reference_volume_generation(spark: SparkSession, data_dir: str) -> DataFrame:
+def reference_volume_generation(spark: SparkSession, data_dir: str, history_from: str | None = None) -> DataFrame:
     """Whole-percent split keys of the versions being planned, with correction rows."""
     t = Tables(spark, data_dir)
-    return volume.round_keys_to_100(planning_keys(t, R.volume_planning_runs(t)))
+    return volume.round_keys_to_100(planning_keys(t, R.volume_planning_runs(t), history_from))
 
 
-def _distributed(t: Tables, planning: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+def _distributed(
+    t: Tables, planning: DataFrame | None = None, history_from: str | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Sales volume and non-zero product splits of the versions being planned."""
     if planning is None:
         planning = R.volume_planning_runs(t)
-    keys = planning_keys(t, planning)
+    keys = planning_keys(t, planning, history_from)
     splits = volume.product_splits(keys, t.sku_master, t.customer_master, planning)
     sales = loaders.load_sales_volume(t.sheet_cells, t.submissions, t.plan_versions)
     return sales, splits
 
 
-def distribute_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def distribute_volume(spark: SparkSession, data_dir: str, history_from: str | None = None) -> DataFrame:
     """Sales volume of the versions being planned, split to products by historical keys."""
-    sales, splits = _distributed(Tables(spark, data_dir))
+    sales, splits = _distributed(Tables(spark, data_dir), history_from=history_from)
     return volume.distribute_volume(sales, splits)
 
 
-def volume_distribution_workbook(spark: SparkSession, data_dir: str) -> DataFrame:
+def undistributed_volume(spark: SparkSession, data_dir: str, history_from: str | None = None) -> DataFrame:
+    """Sales volume of the versions being planned that no historical key splits to products."""
+    sales, splits = _distributed(Tables(spark, data_dir), history_from=history_from)
+    return volume.undistributed_volume(sales, splits)
+
+
+def volume_distribution_workbook(spark: SparkSession, data_dir: str, history_from: str | None = None) -> DataFrame:
     """Rows of the planners' volume workbook: per customer, product and month, the proposed
     split, the customer-category volume and the resulting product volume."""
-    sales, splits = _distributed(Tables(spark, data_dir))
+    sales, splits = _distributed(Tables(spark, data_dir), history_from=history_from)
     s = splits.select(
         "plan_version", F.col("customer").alias("planning_customer"), F.col("category").alias("planning_category"),
         "period", "sku", "alternative_sku", "split",
@@ -105,7 +114,7 @@ def forecast_costing(spark: SparkSession, data_dir: str) -> DataFrame:
     return costing.forecast_costing(t.plan_facts, t.cost_rates, costing_runs(t))
 
 
-def rebuild_forecast(t: Tables, planning: DataFrame) -> DataFrame:
+def rebuild_forecast(t: Tables, planning: DataFrame, history_from: str | None = None) -> DataFrame:
     """The complete new fact rows of each version being planned.
 
     The version's actual rows are kept, but for A&P actuals that a workbook loads
@@ -120,7 +129,7 @@ def rebuild_forecast(t: Tables, planning: DataFrame) -> DataFrame:
     ap_runs = accepted_workbooks(t.submissions, t.plan_versions, t.sheet_cells, "ap_actuals_forecast")
     actual = ledger.without_slices(facts.filter(~F.coalesce(F.col("forecast"), F.lit(True))), ap_runs, "AP ACT & FC")
 
-    sales, splits = _distributed(t, planning)
+    sales, splits = _distributed(t, planning, history_from)
     product = volume.distribute_volume(sales, splits).join(country, "plan_version")
     fc_volume = forecast_volume_facts(
         product.select(

@@ -81,24 +81,27 @@ def pl_ytd_ytg_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The month-end P&L report: plan and three references, year to date, to go and full year.
 
     One row per (role, profit centre) with the role's version, net sales and
-    EBIT split at the cut-off month, and the plan's variance to that role.
+    EBIT split at the cut-off month, and the plan's variance to that role. A
+    profit centre that only one of the two versions has counts as 0 in the other.
     """
     t = Tables(spark, data_dir)
     p = R.report_parameters(t)
-    roles = spark.createDataFrame(
-        list(zip(reports.ROLES, [p["plan"], *p["refs"]])), "role string, plan_version string"
-    )
     facts = t.plan_facts.filter(F.col("plan_version").isin(p["plan"], *p["refs"]))
     split = reports.ytd_ytg(facts, t.sku_master, p["as_of_period"], p["country"])
-    per_role = F.broadcast(roles).join(split, "plan_version")
+    roles = [
+        F.struct(F.lit(role).alias("role"), F.lit(version).alias("role_version"))
+        for role, version in zip(reports.ROLES, [p["plan"], *p["refs"]])
+    ]
     measures = [f"{k}_{m}" for m in ("nos", "ebit") for k in ("ytd", "ytg", "fy")]
-    plan_rows = per_role.filter(F.col("role") == "plan").select(
-        F.col("profit_center").alias("_pc"), *[F.col(c).alias(f"_plan_{c}") for c in measures]
-    )
-    out = per_role.join(plan_rows, per_role.profit_center.eqNullSafe(plan_rows._pc), "left")
-    return out.select(
-        "role", "plan_version", "profit_center", *measures,
-        *[(F.coalesce(F.col(f"_plan_{c}"), F.lit(0.0)) - F.col(c)).alias(f"var_{c}") for c in measures],
+    own, planned = F.col("plan_version") == F.col("role_version"), F.col("plan_version") == p["plan"]
+
+    def total(of, measure):
+        return F.sum(F.when(of, F.col(measure)).otherwise(0.0))
+
+    per_role = split.select("*", F.inline(F.array(*roles))).filter(own | planned)
+    return per_role.groupBy("role", F.col("role_version").alias("plan_version"), "profit_center").agg(
+        *[total(own, c).alias(c) for c in measures],
+        *[(total(planned, c) - total(own, c)).alias(f"var_{c}") for c in measures],
     )
 
 

@@ -44,11 +44,15 @@ def history_window(v_from) -> tuple:
     return start, end
 
 
-def history_runs(versions: DataFrame) -> DataFrame:
-    """Reference-volume runs: each version's own actuals of the twelve months before its forecast start."""
+def history_runs(versions: DataFrame, history_from: str | None = None) -> DataFrame:
+    """Reference-volume runs: actuals of the twelve months before each version's forecast start.
+
+    They come from the version itself, or from ``history_from``, as a new version has no actuals of its own.
+    """
     start, end = history_window(F.col("v_from"))
+    source = F.col("plan_version") if history_from is None else F.lit(history_from)
     return versions.select(
-        F.col("plan_version").alias("source_version"), F.col("plan_version").alias("target_version"),
+        source.alias("source_version"), F.col("plan_version").alias("target_version"),
         start.alias("from_period"), end.alias("to_period"),
     )
 
