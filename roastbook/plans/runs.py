@@ -33,8 +33,10 @@ def unlocked_versions(t: Tables) -> DataFrame:
 
 
 def version_countries(t: Tables) -> DataFrame:
-    """The country each version's facts are booked in (one country per version)."""
-    return t.plan_facts.groupBy("plan_version").agg(F.max("country").alias("country"))
+    """The country each version's facts are booked in (one country per version); without facts, the one it is submitted for."""
+    booked = t.plan_facts.groupBy("plan_version").agg(F.max("country").alias("booked"))
+    submitted = t.submissions.groupBy("plan_version").agg(F.max("country").alias("submitted"))
+    return booked.join(submitted, "plan_version", "full").select("plan_version", F.coalesce("booked", "submitted").alias("country"))
 
 
 def history_window(v_from) -> tuple:

@@ -1,5 +1,10 @@
 WITH unlocked AS (SELECT plan_version FROM plan_versions WHERE NOT COALESCE(lower(trim(locked)) = 'y', false)),
-vc AS (SELECT plan_version, max(country) AS country FROM plan_facts GROUP BY plan_version),
+vc AS (
+  SELECT plan_version, COALESCE(max(country) FILTER (booked), max(country)) AS country FROM (
+    SELECT plan_version, country, true AS booked FROM plan_facts
+    UNION ALL SELECT plan_version, country, false FROM submissions)
+  GROUP BY plan_version
+),
 runs AS (SELECT u.plan_version, vc.country FROM unlocked u JOIN vc ON vc.plan_version = u.plan_version),
 rate1 AS (
   SELECT plan_version, period, sku, line_type, CASE WHEN COUNT(*) = 1 THEN max(amount) ELSE 0 END AS rate
