@@ -30,7 +30,7 @@ _BYTE = r"0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 #: Characters before and after an entity in which terms are looked for.
 NEAR = 80
 TERM = r"\p{L}[\p{L}\p{N}'-]{2,}+"
-#: An entity and a term must meet in so many documents that are no copies of each other.
+#: An entity and a term must meet in so many different texts.
 LEAST_TOGETHER = 5
 #: Share of an entity's information that a term may reveal.
 MOST_REVEALED = 0.9
@@ -76,20 +76,25 @@ def _terms_near(text: Column, span: Column) -> Column:
     )
 
 
-def _revealing(near: DataFrame, docs: DataFrame, documents: int) -> DataFrame:
+def _text_key(text: Column) -> Column:
+    """Equal for texts that differ in letter case and white space only."""
+    return F.xxhash64(words(F.lower(text)))
+
+
+def _revealing(near: DataFrame, docs: DataFrame, texts: int) -> DataFrame:
     """(entity, term) pairs where the term reveals more of the entity than allowed."""
-    # Copies of one text share the smallest hash of their words: they are one observation, however many there are.
-    entities = near.groupBy("entity").agg(F.count_distinct("row").alias("with_entity"))
-    pairs = near.groupBy("entity", "term").agg(F.count_distinct("row").alias("together"), F.count_distinct("origin").alias("origins"))
-    pairs = staged(pairs.filter((F.col("origins") >= LEAST_TOGETHER) & (2 * F.col("origins") >= F.col("together"))), "pairs")
+    # Copies of one text are one observation, however many there are, in each of the counts.
+    entities = near.groupBy("entity").agg(F.count_distinct("text_key").alias("with_entity"))
+    pairs = near.groupBy("entity", "term").agg(F.count_distinct("text_key").alias("together"))
+    pairs = staged(pairs.filter(F.col("together") >= LEAST_TOGETHER), "pairs")
     if pairs.isEmpty():
         return pairs.select("entity", "term")
     terms = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), 0))
-    counts = docs.select(F.explode(terms).alias("term")).join(pairs.select("term").distinct(), "term", "left_semi").groupBy("term").agg(
-        F.count("*").alias("with_term")
-    )
-    content = F.log(F.lit(float(documents)) / F.col("with_entity"))
-    information = F.log(F.lit(float(documents)) * F.col("together") / (F.col("with_entity") * F.col("with_term")))
+    counts = docs.select(_text_key(F.col("text")).alias("text_key"), F.explode(terms).alias("term")).join(
+        pairs.select("term").distinct(), "term", "left_semi"
+    ).groupBy("term").agg(F.count_distinct("text_key").alias("with_term"))
+    content = F.log(F.lit(float(texts)) / F.col("with_entity"))
+    information = F.log(F.lit(float(texts)) * F.col("together") / (F.col("with_entity") * F.col("with_term")))
     return pairs.join(entities, "entity").join(counts, "term").filter((content > 0) & (information >= MOST_REVEALED * content)).select("entity", "term")
 
 
@@ -97,7 +102,7 @@ def find_private_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """(id, spans) of every row: all personal data and revealing terms as (kind, start, end), in code points.
 
     Spans are ordered by kind (email, ip, card, phone, term) and then by start. Null and empty texts have none. Repeated
-    rows are documents of their own with equal spans, and count once as evidence for a term. Null ids stay null. Other
+    rows are documents of their own with equal spans; texts that are alike count once as evidence for a term. Null ids stay null. Other
     columns are ignored.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
@@ -111,14 +116,13 @@ def find_private_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         _terms_near(F.col("text"), s),
         lambda t: F.struct(F.lower(s["value"]).alias("entity"), t["value"].alias("term"), t["start"].alias("start"), t["end"].alias("end")),
     )))
-    origin = F.array_min(F.transform(words(F.col("text")), lambda w: F.xxhash64(w)))
-    some = F.size("base") > 0
     found = staged(
-        found.select("id", "base", F.when(some, near).alias("near"), F.when(some, origin).alias("origin")).withColumn("row", F.monotonically_increasing_id()),
+        found.select("id", "base", F.when(F.size("base") > 0, near).alias("near"), _text_key(F.col("text")).alias("text_key"))
+        .withColumn("row", F.monotonically_increasing_id()),
         "private-data",
     )
-    near = found.filter("near is not null").select("row", "origin", F.inline("near"))
-    terms = near.join(_revealing(near, docs, found.count()), ["entity", "term"], "left_semi")
+    near = found.filter("near is not null").select("row", "text_key", F.inline("near"))
+    terms = near.join(_revealing(near, docs, found.select("text_key").distinct().count()), ["entity", "term"], "left_semi")
     terms = terms.groupBy("row").agg(F.sort_array(F.collect_set(F.struct(F.lit("term").alias("kind"), "start", "end"))).alias("terms"))
     base = F.transform("base", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
     none = F.array().cast("array<struct<kind:string,start:long,end:long>>")

@@ -124,6 +124,18 @@ def test_a_name_that_reveals_an_address_is_protected(spark):
         assert found == ({"Brunhilde", "b.k@mail.example.org"} if r.doc_id < 100 else set())
 
 
+def test_copies_and_common_words_hide_no_revealing_term(spark):
+    common = prose(9, 60)
+    entity = lambda name, mail: f"Write to {name} at {mail} today."
+    rows = [(k, f"{prose(k, 30)} {entity('Brunhilde', 'b.k@mail.example.org')}") for k in range(10)]
+    rows += [(100 + k, rows[0][1]) for k in range(60)]
+    rows += [(200 + k, f"{common} {prose(200 + k, 3)} {entity('Kunigunde', 'k.g@mail.example.org')}") for k in range(60)]
+    rows += [(k, f"{common} {prose(k, 30)} Write to us at any time today.") for k in range(1000, 1200)]
+    for r in find_private_data(spark.createDataFrame(rows, "doc_id int, text string")).collect():
+        found = {dict(rows)[r.doc_id][s.start : s.end] for s in r.spans if s.kind == "term"}
+        assert found == ({"Brunhilde"} if r.doc_id < 200 else {"Kunigunde"} if r.doc_id < 1000 else set())
+
+
 def test_secrets(spark):
     key, digest = "AKIA" + "Q7" * 8, "0af1" * 8  # made up for the test
     rows = [(1, f"é Password: hunter2hunter2 {key}"), (2, digest), (3, "a plain text"), (4, None), (None, f"x {key}"), (1, f"secret=short {digest}")]
