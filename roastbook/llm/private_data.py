@@ -5,13 +5,16 @@ Each distinct value is a protected entity. Words that stand near an entity and
 hardly anywhere else reveal it even where the value itself is masked. How much a
 term reveals is the pointwise mutual information of term and entity, as a share
 of the entity's own information content; both come from counts over the whole
-corpus. Terms above a threshold are protected too.
+corpus. Terms above a threshold are protected too, wherever they stand: also far
+from the entity, and in documents that do not hold it.
 
 All of it is column expressions, joins and aggregations.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,8 +39,8 @@ LEAST_TOGETHER = 5
 MOST_REVEALED = 0.9
 
 
-def _matches(text: Column, pattern: str) -> Column:
-    """(start, end, value) of every match, in code points: the lengths of matches and of what lies between them add up."""
+def _matches(text: Column, pattern: str, wanted: Callable[[Column], Column] = lambda value: F.lit(True)) -> Column:
+    """(start, end, value) of every wanted match, in code points: the lengths of matches and of what lies between them add up."""
     parts = F.arrays_zip(F.split(text, pattern).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), 0).alias("value"))
     span = "struct<start:long,end:long,value:string>"
     found = F.aggregate(
@@ -45,10 +48,10 @@ def _matches(text: Column, pattern: str) -> Column:
         F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(f"array<{span}>").alias("spans")),
         lambda seen, p: F.struct(
             (seen["at"] + F.length(p["gap"]) + F.length(p["value"])).alias("at"),
-            F.concat(seen["spans"], F.array(F.struct(
+            F.when(wanted(p["value"]), F.concat(seen["spans"], F.array(F.struct(
                 (seen["at"] + F.length(p["gap"])).alias("start"), (seen["at"] + F.length(p["gap"]) + F.length(p["value"])).alias("end"),
                 p["value"].alias("value"),
-            ))).alias("spans"),
+            )))).otherwise(seen["spans"]).alias("spans"),
         ),
         lambda seen: seen["spans"],
     )
@@ -66,14 +69,25 @@ def _valid(kind: str, value: Column) -> Column:
 
 
 def _terms_near(text: Column, span: Column) -> Column:
-    """(start, end, value) of the words close to a span; a word cut by the edge of the surroundings is left out."""
+    """The words close to a span, in lower case; a word cut by the edge of the surroundings is left out."""
     first = F.greatest(span["start"] - NEAR, F.lit(0))
     before, after = F.substring(text, (first + 1).cast("int"), (span["start"] - first).cast("int")), F.substring(text, (span["end"] + 1).cast("int"), F.lit(NEAR))
-    moved = lambda spans, by: F.transform(spans, lambda s: F.struct((s["start"] + by).alias("start"), (s["end"] + by).alias("end"), F.lower(s["value"]).alias("value")))
-    return F.concat(
-        moved(F.filter(_matches(before, TERM), lambda s: (s["start"] > 0) | (first == 0)), first),
-        moved(F.filter(_matches(after, TERM), lambda s: s["end"] < NEAR), span["end"]),
+    whole = F.concat(
+        F.filter(_matches(before, TERM), lambda s: (s["start"] > 0) | (first == 0)), F.filter(_matches(after, TERM), lambda s: s["end"] < NEAR)
     )
+    return F.array_distinct(F.transform(whole, lambda s: F.lower(s["value"])))
+
+
+def _terms(text: Column) -> Column:
+    """The distinct words of a text, in lower case."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(TERM), 0), lambda t: F.lower(t)))
+
+
+def _term_spans(text: Column, terms: Column, base: Column) -> Column:
+    """(kind, start, end) of every place of ``terms`` in a text, but for those inside the spans of ``base``."""
+    places = _matches(text, TERM, lambda value: F.array_contains(terms, F.lower(value)))
+    apart = F.filter(places, lambda s: ~F.exists(base, lambda b: (b["start"] <= s["start"]) & (s["end"] <= b["end"])))
+    return F.transform(apart, lambda s: F.struct(F.lit("term").alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
 
 
 def _text_key(text: Column) -> Column:
@@ -82,20 +96,19 @@ def _text_key(text: Column) -> Column:
 
 
 def _revealing(near: DataFrame, docs: DataFrame, texts: int) -> DataFrame:
-    """(entity, term) pairs where the term reveals more of the entity than allowed."""
+    """The terms that reveal more of some entity than allowed."""
     # Copies of one text are one observation, however many there are, in each of the counts.
     entities = near.groupBy("entity").agg(F.count_distinct("text_key").alias("with_entity"))
     pairs = near.groupBy("entity", "term").agg(F.count_distinct("text_key").alias("together"))
     pairs = staged(pairs.filter(F.col("together") >= LEAST_TOGETHER), "pairs")
     if pairs.isEmpty():
-        return pairs.select("entity", "term")
-    terms = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), 0))
-    counts = docs.select(_text_key(F.col("text")).alias("text_key"), F.explode(terms).alias("term")).join(
+        return pairs.select("term")
+    counts = docs.select("text_key", F.explode(_terms(F.col("text"))).alias("term")).join(
         pairs.select("term").distinct(), "term", "left_semi"
     ).groupBy("term").agg(F.count_distinct("text_key").alias("with_term"))
     content = F.log(F.lit(float(texts)) / F.col("with_entity"))
     information = F.log(F.lit(float(texts)) * F.col("together") / (F.col("with_entity") * F.col("with_term")))
-    return pairs.join(entities, "entity").join(counts, "term").filter((content > 0) & (information >= MOST_REVEALED * content)).select("entity", "term")
+    return pairs.join(entities, "entity").join(counts, "term").filter((content > 0) & (information >= MOST_REVEALED * content)).select("term").distinct()
 
 
 def find_private_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -113,22 +126,22 @@ def find_private_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     )
     found = found.withColumn("base", F.concat(*map(labelled, PATTERNS)))
     near = F.flatten(F.transform("base", lambda s: F.transform(
-        _terms_near(F.col("text"), s),
-        lambda t: F.struct(F.lower(s["value"]).alias("entity"), t["value"].alias("term"), t["start"].alias("start"), t["end"].alias("end")),
+        _terms_near(F.col("text"), s), lambda t: F.struct(F.lower(s["value"]).alias("entity"), t.alias("term"))
     )))
     found = staged(
-        found.select("id", "base", F.when(F.size("base") > 0, near).alias("near"), _text_key(F.col("text")).alias("text_key"))
+        found.select("id", "text", "base", F.when(F.size("base") > 0, near).alias("near"), _text_key(F.col("text")).alias("text_key"))
         .withColumn("row", F.monotonically_increasing_id()),
         "private-data",
     )
-    near = found.filter("near is not null").select("row", "text_key", F.inline("near"))
-    terms = near.join(_revealing(near, docs, found.select("text_key").distinct().count()), ["entity", "term"], "left_semi")
-    terms = terms.groupBy("row").agg(F.sort_array(F.collect_set(F.struct(F.lit("term").alias("kind"), "start", "end"))).alias("terms"))
-    base = F.transform("base", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
+    near = found.filter("near is not null").select("text_key", F.inline("near"))
+    # Staged tables have a known size, so small ones are broadcast and the texts are not shuffled.
+    revealing = staged(_revealing(near, found, found.select("text_key").distinct().count()), "revealing")
+    terms = found.select("row", F.explode(_terms(F.col("text"))).alias("term")).join(revealing, "term", "left_semi")
+    terms = staged(terms.groupBy("row").agg(F.collect_list("term").alias("terms")), "terms")
     none = F.array().cast("array<struct<kind:string,start:long,end:long>>")
-    return found.select("row", "id", base.alias("base")).join(terms, "row", "left").select(
-        F.col("id").alias(id_col), F.concat("base", F.coalesce("terms", none)).alias("spans")
-    )
+    base = F.transform("base", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
+    places = F.when(F.col("terms").isNotNull(), _term_spans(F.col("text"), F.col("terms"), F.col("base"))).otherwise(none)
+    return found.select("row", "id", "text", "base").join(terms, "row", "left").select(F.col("id").alias(id_col), F.concat(base, places).alias("spans"))
 
 
 def mask(text: Column, spans: Column) -> Column:

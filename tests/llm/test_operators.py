@@ -124,6 +124,15 @@ def test_a_name_that_reveals_an_address_is_protected(spark):
         assert found == ({"Brunhilde", "b.k@mail.example.org"} if r.doc_id < 100 else set())
 
 
+def test_a_revealing_name_is_protected_wherever_it_stands(spark):
+    rows = [(k, f"Brunhilde {prose(k, 30)} Write to Brunhilde at b.k@mail.example.org today. {prose(50 + k, 30)} BRUNHILDE") for k in range(12)]
+    rows += [(50, f"{prose(50, 30)} We met Brunhilde."), (51, "brunhilde@mail.example.org")]
+    rows += [(k, f"{prose(k, 30)} Write to us at any time today.") for k in range(100, 200)]
+    for r in find_private_data(spark.createDataFrame(rows, "doc_id int, text string")).collect():
+        found = [dict(rows)[r.doc_id][s.start : s.end] for s in r.spans if s.kind == "term"]
+        assert found == (["Brunhilde", "Brunhilde", "BRUNHILDE"] if r.doc_id < 50 else ["Brunhilde"] if r.doc_id == 50 else [])
+
+
 def test_copies_and_common_words_hide_no_revealing_term(spark):
     common = prose(9, 60)
     entity = lambda name, mail: f"Write to {name} at {mail} today."
