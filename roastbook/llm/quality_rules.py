@@ -1,7 +1,8 @@
 """Line-first cleaning of documents.
 
-Every line is judged by itself: does it read as prose, or as a menu, a banner, a
-notice, or noise? Lines that fail are removed. A document that loses too large
+Does a line read as prose, or as a menu, a banner, a notice, or noise? Lines that
+fail are removed. Prose may be wrapped, so a sentence may end on any line of a
+paragraph; all else is judged line by line. A document that loses too large
 a part of its words is rejected, as is one with too few words or too many
 repeated ones. All of it is column expressions on the row, so nothing is
 shuffled and a document's cost follows its length.
@@ -20,8 +21,10 @@ NOTICES = (
     r"all rights reserved|licensed under|released under|copyright ©|\(c\) \d{4}|terms of (use|service)|privacy policy"
     r"|cookie policy|we use cookies|accept cookies|enable javascript|subscribe to our newsletter|sign up|log ?in to continue"
 )
-#: The end of a sentence, anywhere in a line, with closing quotes or brackets.
-SENTENCE_END = r"[.!?…。！？:;][\"'”’»)\]]*([\x20\x09-\x0D]|$)"
+#: The end of a sentence, anywhere in a line, with closing quotes or brackets. Marks of other scripts need no space after them.
+SENTENCE_END = r"[.!?…:;][\"'”’»)\]]*([\x20\x09-\x0D]|$)|[。！？｡．：；।॥۔؟؛։።፧፨។៕။།]"
+#: A line break before a line without words. What it parts are paragraphs, each with the empty line before it.
+PARAGRAPH_GAP = r"\n(?=[\x20\x09\x0B-\x0D]*+(?:\n|\z))"
 #: Short entries between separators from the start of a line on, as in a menu or a table row.
 NAVIGATION = r"^(?:[^|›»•·]{0,40}[|›»•·]){3}"
 #: Words in a row that end in several symbols.
@@ -34,11 +37,19 @@ PLACE_BITS = 26
 
 
 def _line_fails(line: Column) -> Column:
-    """True for a line that is not prose."""
-    no_sentence = (F.length(line) >= 60) & ~line.rlike(SENTENCE_END)
+    """True for a line that is not prose, whatever stands around it."""
     shouting = (F.length(line) >= 20) & (F.upper(line) == line) & (F.lower(line) != line)
     notice = (F.length(line) <= 200) & F.lower(line).rlike(NOTICES)
-    return no_sentence | line.rlike(NAVIGATION) | line.rlike(NOISE) | shouting | notice
+    return line.rlike(NAVIGATION) | line.rlike(NOISE) | shouting | notice
+
+
+def _prose(text: Column) -> Column:
+    """The lines that pass, in order. Long lines also fail if no sentence ends in what passes of their paragraph."""
+    passing = F.transform(F.split(text, PARAGRAPH_GAP), lambda p: F.filter(F.split(p, "\n"), lambda line: ~_line_fails(line)))
+    return F.flatten(F.transform(
+        passing,
+        lambda lines: F.when(F.exists(lines, lambda line: line.rlike(SENTENCE_END)), lines).otherwise(F.filter(lines, lambda line: F.length(line) < 60)),
+    ))
 
 
 def _repeated_words(found: Column, places: Column) -> Column:
@@ -80,7 +91,7 @@ def quality_rules(docs: DataFrame, text_col: str = "text") -> DataFrame:
         lambda w, k: F.shiftleft(F.xxhash64(w, F.get("_words", k + 1), F.get("_words", k + 2)), PLACE_BITS).bitwiseOR(k.cast("long")),
     )
     found = found.withColumn("_places", F.sort_array(F.slice(windows, 1, F.greatest(F.size("_words") - 2, F.lit(0)))))
-    found = found.withColumn("_prose", F.filter("_lines", lambda line: ~_line_fails(line)))
+    found = found.withColumn("_prose", _prose(text))
     with_word = F.filter("_lines", lambda line: F.translate(line, SPACES, "") != "")
     found = found.withColumn("_with_word", with_word).withColumn("clean_text", F.array_join("_prose", "\n"))
     found = found.withColumns({

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -87,6 +88,17 @@ def test_quality_rules(spark, docs):
     assert quality_rules(docs.filter("doc_id < 0")).count() == 0
 
 
+def test_wrapped_prose_and_other_scripts_pass(spark):
+    wrapped = "\n\n".join(textwrap.fill(prose(k, 60).replace(".", "") + ".", 72) for k in range(3))
+    hindi, urdu = (" ".join([f"{word}{k}" for k in range(60)]) + mark for word, mark in (("शब्द", "।"), ("لفظ", "۔")))
+    menu = " ".join(f"Entry{k}" for k in range(20))
+    rows = [(1, wrapped), (2, hindi), (3, urdu), (4, f"{wrapped}\n \n{menu}\n\n"), (5, f"{menu}\nAll rights reserved.\n\n{wrapped}")]
+    got = {r.doc_id: r for r in quality_rules(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert [got[k].clean_text for k in (1, 2, 3)] == [wrapped, hindi, urdu]
+    assert got[4].clean_text == f"{wrapped}\n \n\n" and got[5].clean_text == f"\n{wrapped}"
+    assert all(r.kept for r in got.values())
+
+
 def test_mixing_meets_targets(docs):
     plan = mixing_plan(docs)
     rows = plan.collect()
