@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
 Stages, each written as Parquet and read back by the next: line rules clean and
-reject documents, one document of each group of near copies stays, secrets are
+reject documents, one row of each group of near copies stays, secrets are
 masked, sources are mixed to their target weights, and what is left is packed.
 """
 
@@ -27,10 +27,12 @@ def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies, and every document without an id."""
-    first = ngram_jaccard_join(docs).filter("doc_id = component_id").select("doc_id").distinct()
-    repeated = docs.join(first, "doc_id", "left_semi").union(docs.filter("doc_id is null"))
-    return repeated.select(*docs.columns)
+    """One row of each group of near copies: the one with the smallest id, or any if none has an id."""
+    rows = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    order = rows.select("_row", F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), "_row").alias("order"))
+    groups = ngram_jaccard_join(rows, "_row").join(order, "_row")
+    first = groups.groupBy("component_id").agg(F.min("order").getField("_row").alias("_row"))
+    return rows.join(first, "_row", "left_semi").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

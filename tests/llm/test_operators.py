@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_near_copies
 from roastbook.llm.components import connected_components
 from roastbook.llm.jaccard_join import ngram_jaccard_join
 from roastbook.llm.mixing import mix_documents, mixing_plan
@@ -64,6 +65,15 @@ def test_jaccard_join_equals_all_pairs(docs):
     assert Counter(map(tuple, got)) == Counter((r.doc_id, len(s), least[g]) for r, s, g in zip(rows, sets, group))
 
 
+def test_one_row_of_each_group_of_near_copies_stays(spark):
+    near = prose(2, 200)
+    copy = near.replace(near.split()[90], "changed", 1)
+    rows = [(1, near), (1, near), (1, copy), (None, copy), (2, near), (None, prose(3, 80)), (None, prose(3, 80)), (3, prose(4, 80)), (3, prose(5, 80)), (4, None)]
+    got = drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert len(got) == 5 and {r.text for r in got if r.doc_id == 1} <= {near, copy}
+    assert Counter(r.doc_id for r in got) == {1: 1, None: 1, 3: 2, 4: 1}
+
+
 def test_jaccard_join_of_nothing(docs):
     assert ngram_jaccard_join(docs.filter("doc_id < 0")).count() == 0
 
