@@ -1,6 +1,8 @@
 """Linking tool calls with their results in conversations.
 
-Calls and results are joined by identifier within their conversation. A call
+Calls and results are joined by identifier within their conversation. Clients may
+number their calls anew each turn, so a result belongs to the latest use of its
+identifier. A call
 whose arguments refer to another call's result comes after it. Arguments are
 validated against the tool's schema, and each exchange is written as canonical
 JSON: sorted keys, no spaces, unescaped text.
@@ -12,7 +14,7 @@ import json
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roastbook.llm.staging import staged
@@ -62,14 +64,28 @@ def _references(value) -> Iterator[str]:
             yield from _references(v)
 
 
+def _with_use(rows: DataFrame, calls: DataFrame) -> DataFrame:
+    """``rows`` (``conv_id``, ``call_id``, ``turn`` and others) with two turns in which calls use the identifier.
+
+    ``use`` is the latest one up to the row's own turn, null if there is none, and ``first_use`` the first of all.
+    """
+    uses = calls.select("conv_id", "call_id", F.col("call_turn").alias("turn")).dropna().distinct().withColumn("used", F.col("turn"))
+    by_id = Window.partitionBy("conv_id", "call_id")
+    upto = by_id.orderBy("turn").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    both = rows.withColumn("asks", F.lit(True)).unionByName(uses, allowMissingColumns=True)
+    return both.withColumns({"use": F.max("used").over(upto), "first_use": F.min("used").over(by_id)}).filter("asks").drop("asks", "used")
+
+
 def _steps(calls: DataFrame) -> DataFrame:
     """(call, step): 0 for calls that need no other, else one more than the latest call they need.
 
     Calls that wait for each other in a circle get none. Takes one round for each step of the longest chain.
     """
-    needs = calls.select("call", "conv_id", F.explode("needs").alias("call_id"))
+    needs = _with_use(calls.select("call", "conv_id", F.col("call_turn").alias("turn"), F.explode("needs").alias("call_id")), calls)
+    needs = needs.select("call", "conv_id", "call_id", F.coalesce("use", "first_use").alias("call_turn"))
     # A reference to a call that isn't there doesn't hold a call up.
-    needs = staged(needs.join(calls.select("conv_id", "call_id", F.col("call").alias("needed")), ["conv_id", "call_id"]).select("call", "needed").distinct(), "needs")
+    needed = calls.select("conv_id", "call_id", "call_turn", F.col("call").alias("needed"))
+    needs = staged(needs.join(needed, ["conv_id", "call_id", "call_turn"]).select("call", "needed").distinct(), "needs")
     done = staged(calls.join(needs, "call", "left_anti").select("call", F.lit(0).alias("step")), "steps")
     last, step = done, 0
     while not last.isEmpty():
@@ -82,6 +98,16 @@ def _steps(calls: DataFrame) -> DataFrame:
     return done
 
 
+def _with_steps(calls: DataFrame) -> DataFrame:
+    """``calls`` with their ``step``. Calls of one turn that share an identifier are needed together and share the step."""
+    use = ["conv_id", "call_id", "call_turn"]
+    calls = calls.withColumn("alone", F.when(F.greatest(*(F.col(c).isNull() for c in use)), F.col("call")))
+    uses = staged(calls.groupBy(*use, "alone").agg(F.min("call").alias("call"), F.array_distinct(F.flatten(F.collect_set("needs"))).alias("needs")), "uses")
+    steps = uses.join(_steps(uses), "call").select(*(F.col(c).alias(f"of_{c}") for c in [*use, "alone"]), "step")
+    same = [F.col(c).eqNullSafe(F.col(f"of_{c}")) for c in [*use, "alone"]]
+    return calls.join(steps, same, "left").select(*calls.columns, "step").drop("alone")
+
+
 def link_tool_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
     """One row per tool call in ``messages``, with its result.
 
@@ -91,17 +117,15 @@ def link_tool_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
 
     Returned: ``conv_id``, ``call_id``, ``name``, ``call_turn``, ``result_turn`` (null if there is no result), ``step``
     (the order in which the conversation's calls can run; null for calls that wait for each other), ``errors`` (of the
-    arguments; empty if they are valid) and ``exchange`` (canonical JSON). Of repeated identifiers in a conversation,
-    the earliest call and the earliest result count. Calls without identifier or conversation have no result. Text that
-    is no JSON is no call; arguments that are no JSON are an error.
+    arguments; empty if they are valid) and ``exchange`` (canonical JSON). A call has the first result of its identifier
+    from its own turn on and before a later turn uses the identifier again; calls of one turn that share an identifier
+    share the result. References mean the latest use of an identifier up to their turn. Calls without identifier,
+    conversation or turn have no result. Text that is no JSON is no call; arguments that are no JSON are an error.
     """
     parsed = F.from_json("tool_calls", "array<struct<id:string,name:string,arguments:string>>")
     calls = messages.select("conv_id", F.col("turn").alias("call_turn"), F.explode(parsed).alias("c")).select(
         "conv_id", "call_turn", F.col("c.id").alias("call_id"), F.col("c.name").alias("name"), F.col("c.arguments").alias("arguments")
     ).filter("call_id is not null or name is not null or arguments is not null")
-    first = F.min(F.struct("call_turn", "name", "arguments")).alias("c")
-    named = calls.filter("conv_id is not null and call_id is not null").groupBy("conv_id", "call_id").agg(first).select("conv_id", "call_id", "c.*")
-    calls = named.unionByName(calls.filter("conv_id is null or call_id is null"))
 
     def validate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -127,10 +151,9 @@ def link_tool_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
         f"conv_id {kind['conv_id']}, call_id string, name string, call_turn {kind['turn']}, needs array<string>, errors array<string>, arguments string",
     )
     checked = staged(checked.withColumn("call", F.monotonically_increasing_id()), "calls")
-    results = messages.filter("tool_call_id is not null").groupBy("conv_id", F.col("tool_call_id").alias("call_id")).agg(
-        F.min(F.struct("turn", "content")).alias("r")
-    )
-    linked = checked.join(results, ["conv_id", "call_id"], "left").join(_steps(checked), "call", "left")
+    results = messages.filter("tool_call_id is not null").groupBy("conv_id", F.col("tool_call_id").alias("call_id"), "turn").agg(F.min("content").alias("content"))
+    results = _with_use(results, checked).groupBy("conv_id", "call_id", F.col("use").alias("call_turn")).agg(F.min(F.struct("turn", "content")).alias("r"))
+    linked = _with_steps(checked).join(results, ["conv_id", "call_id", "call_turn"], "left")
     quoted = lambda c: F.coalesce(F.regexp_extract(F.to_json(F.struct(c.alias("v"))), r'(?s)^\{"v":(.*)\}$', 1), F.lit("null"))
     text = lambda c: F.when(c.isNull(), F.lit("null")).otherwise(quoted(c))
     exchange = F.concat(

@@ -257,3 +257,16 @@ def test_tool_calls(spark):
     }
     assert got["a"].exchange == '{"arguments":{"x":"one"},"id":"a","name":"add","result":"sum é"}'
     assert got["b"].exchange == '{"arguments":{"x":1,"y":{"$result":"a"}},"id":"b","name":"add","result":null}'
+
+
+def test_tool_calls_numbered_anew_each_turn(spark):
+    call = lambda x: '{"id":"call_0","name":"add","arguments":{"x":%d}}' % x
+    # The turns are made up for the test.
+    after = '{"id":"call_1","name":"add","arguments":{"x":{"$result":"call_0"}}}'
+    rows = [(1, t, None, f"[{call(t)},{after}]", None) for t in (0, 2, 4)] + [(1, 4, None, f"[{call(5)}]", None)]
+    rows += [(1, 1, "one", None, "call_0"), (1, 5, "five", None, "call_0"), (1, 6, "six", None, "call_0")]
+    messages = spark.createDataFrame(rows, "conv_id long, turn int, content string, tool_calls string, tool_call_id string")
+    got = link_tool_calls(messages, {"add": {"type": "object"}}).collect()
+    assert sorted((r.call_id, r.call_turn, r.result_turn or 0, r.step) for r in got) == [
+        ("call_0", 0, 1, 0), ("call_0", 2, 0, 0), ("call_0", 4, 5, 0), ("call_0", 4, 5, 0), ("call_1", 0, 0, 1), ("call_1", 2, 0, 1), ("call_1", 4, 0, 1),
+    ]
