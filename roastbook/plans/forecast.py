@@ -64,10 +64,40 @@ def distribute_volume(spark: SparkSession, data_dir: str, history_from: str | No
     return volume.distribute_volume(sales, splits)
 
 
-def undistributed_volume(spark: SparkSession, data_dir: str, history_from: str | None = None) -> DataFrame:
-    """Sales volume of the versions being planned that no historical key splits to products."""
-    sales, splits = _distributed(Tables(spark, data_dir), history_from=history_from)
-    return volume.undistributed_volume(sales, splits)
+#: The version whose actual months are the history of versions that have none of their own.
+ACTUALS = "ACTUALS"
+
+
+def seeded_volume(t: Tables, planning: DataFrame, history_from: str | None = ACTUALS) -> DataFrame:
+    """``FCVolume`` rows of the versions being planned: their category volume split by another version's history.
+
+    ``planning`` names each version with its start and the country of its sales workbook.
+    """
+    sales, splits = _distributed(t, planning, history_from)
+    product = volume.distribute_volume(sales, splits).join(planning.select("plan_version", "country"), "plan_version")
+    keys = {"source_type": "FCVolume", "forecast": True, "promo": "NonPromo", "invoice_channel": "On"}
+    return forecast_volume_facts(product.withColumns({k: F.lit(v) for k, v in keys.items()}), t.sku_master)
+
+
+def seed_forecast_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product forecast volume of every version with a sales workbook, whether or not it has facts yet."""
+    t = Tables(spark, data_dir)
+    return seeded_volume(t, R.volume_planning_runs(t))
+
+
+def unsplit_category_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Submitted category volume that the seeded forecast lacks, as its splits don't add up to 1."""
+    t = Tables(spark, data_dir)
+    return volume.unsplit_volume(*_distributed(t, history_from=ACTUALS))
+
+
+def split_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Splits for planners to edit, from those saved for the version or from history, adding up to 1 per category and month."""
+    t = Tables(spark, data_dir)
+    saved = loaders.load_saved_splits(t.sheet_cells, t.submissions, t.plan_versions)
+    runs = accepted_workbooks(t.submissions, t.plan_versions, t.sheet_cells, "sales_volume", "volume_split")
+    _, splits = _distributed(t, runs.select("plan_version", "v_from").distinct(), ACTUALS)
+    return volume.propose_splits(splits, saved, t.sku_master)
 
 
 def volume_distribution_workbook(spark: SparkSession, data_dir: str, history_from: str | None = None) -> DataFrame:

@@ -69,25 +69,25 @@ def rate_conditions_import(spark: SparkSession, data_dir: str) -> DataFrame:
 def ap_budget_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """A&P budget sheets as negated forecast amounts, one measure per label."""
     t = Tables(spark, data_dir)
-    return loaders.load_ap_budget(t.sheet_cells, t.submissions, t.plan_versions)
+    return loaders.load_budget(t.sheet_cells, t.submissions, t.plan_versions, "ap_budget")
 
 
 def ap_actuals_forecast_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """A&P actuals-and-forecast sheets; months before the forecast start post as actuals."""
     t = Tables(spark, data_dir)
-    return loaders.load_ap_actuals_forecast(t.sheet_cells, t.submissions, t.plan_versions)
+    return loaders.load_budget(t.sheet_cells, t.submissions, t.plan_versions, "ap_actuals_forecast")
 
 
 def logistics_budget_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distribution and warehousing budgets, each sheet read up to its Total row."""
     t = Tables(spark, data_dir)
-    return loaders.load_logistics_budget(t.sheet_cells, t.submissions, t.plan_versions)
+    return loaders.load_budget(t.sheet_cells, t.submissions, t.plan_versions, "logistics_budget")
 
 
 def sga_budget_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overhead budget lines posted to the workbook's planning SKU and customer."""
     t = Tables(spark, data_dir)
-    return loaders.load_sga_budget(t.sheet_cells, t.submissions, t.plan_versions)
+    return loaders.load_budget(t.sheet_cells, t.submissions, t.plan_versions, "sga_budget")
 
 
 def stage_annual_plan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roastbook.operators import enrich, reports, volume
+from roastbook.operators import comparisons, enrich, reports, volume
 from roastbook.plans import runs as R
 from roastbook.sources.tables import Tables
 
@@ -77,34 +77,39 @@ def compare_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.compare_scenarios(t.plan_facts, t.sku_master, p["country"], p["plan"], p["refs"])
 
 
-def pl_ytd_ytg_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The month-end P&L report: plan and three references, year to date, to go and full year.
+def customer_pl_report(spark: SparkSession, data_dir: str, profit_centers=None, condition_customers=None) -> DataFrame:
+    """The full P&L of the month-close version against its budget, previous forecast and actuals, by customer and profit centre.
 
-    One row per (role, profit centre) with the role's version, net sales and
-    EBIT split at the cut-off month, and the plan's variance to that role. A
-    profit centre that only one of the two versions has counts as 0 in the other.
+    Without restrictions it covers all profit centres and customers.
     """
     t = Tables(spark, data_dir)
     p = R.report_parameters(t)
-    facts = t.plan_facts.filter(F.col("plan_version").isin(p["plan"], *p["refs"]))
-    split = reports.ytd_ytg(facts, t.sku_master, p["as_of_period"], p["country"])
-    roles = [
-        F.struct(F.lit(role).alias("role"), F.lit(version).alias("role_version"))
-        for role, version in zip(reports.ROLES, [p["plan"], *p["refs"]])
-    ]
-    measures = [f"{k}_{m}" for m in ("nos", "ebit") for k in ("ytd", "ytg", "fy")]
-    own, planned = F.col("plan_version") == F.col("role_version"), F.col("plan_version") == p["plan"]
-
-    def total(of, measure):
-        return F.sum(F.when(of, F.col(measure)).otherwise(0.0))
-
-    per_role = split.select("*", F.inline(F.array(*roles))).filter(own | planned)
-    return per_role.groupBy("role", F.col("role_version").alias("plan_version"), "profit_center").agg(
-        *[total(own, c).alias(c) for c in measures],
-        *[(total(planned, c) - total(own, c)).alias(f"var_{c}") for c in measures],
+    return comparisons.customer_pl_report(
+        t.plan_facts, t.sku_master, t.customer_master, p["country"], p["plan"], p["refs"], p["as_of_period"], profit_centers, condition_customers
     )
 
 
+def pl_ytd_ytg_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The month-end P&L report on the business that is planned: profit centres of active products, customers with a planning customer."""
+    t = Tables(spark, data_dir)
+    centres = t.sku_master.filter(F.coalesce(F.col("active"), F.lit(False)) & F.col("profit_center").isNotNull()).select("profit_center")
+    customers = t.customer_master.filter("planning_customer is not null and condition_customer is not null").select("condition_customer")
+    return customer_pl_report(spark, data_dir, centres, customers)
+
+
+def net_sales_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The month-close version's net sales against its budget: volume, mix, price and assortment effects per profit centre."""
+    t = Tables(spark, data_dir)
+    p = R.report_parameters(t)
+    return comparisons.net_sales_bridge(t.plan_facts, t.sku_master, p["country"], p["plan"], p["refs"][0])
+
+
+def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version's forecast volume against the actual volume, by country, month and category."""
+    t = Tables(spark, data_dir)
+    return comparisons.forecast_accuracy(t.plan_facts, t.sku_master)
+
+
 def planning_assortment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active products per category in sort order with their workbook labels."""
     return volume.planning_assortment(Tables(spark, data_dir).sku_master)

@@ -19,9 +19,9 @@ from roastbook.sources.tables import Tables
 
 
 def month_close_runs(t: Tables) -> DataFrame:
-    """Accepted actuals workbooks: (workbook, plan_version, country, period, v_from), one per month to close."""
+    """Months to close, each with its newest accepted actuals workbook: (workbook, plan_version, country, period, v_from)."""
     runs = accepted_workbooks(t.submissions, t.plan_versions, t.sheet_cells, "actuals")
-    runs = runs.select("workbook", "plan_version", "country", F.col("from_period").alias("period"), "v_from")
+    runs = runs.groupBy("plan_version", "country", F.col("from_period").alias("period"), "v_from").agg(F.max("workbook").alias("workbook"))
     # Read back from storage the frame has its true size, so Spark broadcasts it while it is small and the ledger isn't
     # shuffled. Accepted versions are never blank; the filter lets Spark prune the ledger's partitions by them.
     return cut_lineage(runs).filter(F.col("plan_version") > "")

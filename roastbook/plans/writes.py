@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roastbook.operators import costing, ledger, pricing
-from roastbook.plans import forecast, imports
+from roastbook.operators import costing, ledger, pricing, volume
+from roastbook.plans import budgets, forecast, imports
 from roastbook.plans import runs as R
 from roastbook.schema import TABLES, struct_of
 from roastbook.sources import loaders
@@ -27,14 +27,10 @@ SAVED_SPLITS = struct_of(
     "plan_version string, period int, sku string, customer string, alternative_sku string, split double"
 )
 DEAL_SCOPE = TABLES["deal_marks"]
-
-# Budget jobs: loader and the source type their fact rows carry.
-BUDGET_JOBS = {
-    "ap_budget": (loaders.load_ap_budget, "A&P AOP17"),
-    "ap_actuals_forecast": (loaders.load_ap_actuals_forecast, "AP ACT & FC"),
-    "logistics_budget": (loaders.load_logistics_budget, "WD AOP17"),
-    "sga_budget": (loaders.load_sga_budget, "AOPSGA"),
-}
+REFERENCE_VOLUME = struct_of("plan_version string, sku string, customer string, volume double")
+SPLIT_KEYS = struct_of(
+    "plan_version string, alternative_sku string, customer string, sales_planning string, key_percent int, is_correction boolean"
+)
 
 
 def _versions(runs: DataFrame) -> list[str]:
@@ -87,17 +83,14 @@ def write_deals(spark: SparkSession, data_dir: str, deals: VersionedStore, scope
     return deals.replace_versions(rows.drop("levels"), versions), scope.replace_versions(marks, versions)
 
 
-def write_budget(spark: SparkSession, data_dir: str, store: FactStore, job: str) -> int:
-    """Post a budget job into the ledger: the version's rows of that source type, country
-    and the workbook's months are removed and the newly loaded rows appended."""
-    t = Tables(spark, data_dir)
-    loader, source_type = BUDGET_JOBS[job]
-    runs = _runs(t, job)
-    versions = _versions(runs)
-    new_rows = ledger.conform(imports.to_facts(loader(t.sheet_cells, t.submissions, t.plan_versions)))
-    current = store.read().filter(F.col("plan_version").isin(versions))
-    kept = ledger.without_slices(current, runs, source_type)
-    return store.replace_versions(kept.unionByName(new_rows), versions)
+def write_budget(spark: SparkSession, data_dir: str, store: FactStore, *jobs: str) -> int:
+    """Load the accepted workbooks of the given budget jobs, or of all of them; returns how many months they own."""
+    return budgets.write_budgets(Tables(spark, data_dir), store, jobs or tuple(loaders.BUDGET_SOURCES)).count()
+
+
+def write_budget_round(spark: SparkSession, data_dir: str, store: FactStore) -> int:
+    """Load all budget workbooks, those of the budget round included; returns how many months they own."""
+    return budgets.write_budgets(Tables(spark, data_dir).with_budget_round(), store).count()
 
 
 def write_annual_plan(spark: SparkSession, data_dir: str, store: FactStore, staging: VersionedStore) -> int:
@@ -122,10 +115,38 @@ def write_volume_split(spark: SparkSession, data_dir: str, store: FactStore, spl
     t = Tables(spark, data_dir)
     versions = _versions(_runs(t, "volume_split", latest=True))
     splits.replace_versions(loaders.load_saved_splits(t.sheet_cells, t.submissions, t.plan_versions), versions)
-    volume = ledger.conform(imports.volume_split_import(spark, data_dir))
+    split = ledger.conform(imports.volume_split_import(spark, data_dir))
     current = store.read().filter(F.col("plan_version").isin(versions))
     kept = current.filter(~F.coalesce(F.col("forecast"), F.lit(False)))
-    return store.replace_versions(kept.unionByName(volume), versions)
+    return store.replace_versions(kept.unionByName(split), versions)
+
+
+def write_split_keys(
+    t: Tables, planning: DataFrame, reference: VersionedStore, keys: VersionedStore, history_from: str | None = None
+) -> DataFrame:
+    """Store the reference volume and whole-percent keys of the versions being planned, in place of earlier ones.
+
+    Both stand under the version that is planned, though the history may be another's. Returns the stored reference volume.
+    """
+    versions = _versions(planning)
+    rows = volume.reference_volume(t.plan_facts, t.sku_master, R.history_runs(planning, history_from))
+    reference.replace_versions(rows, versions)
+    stored = reference.read([(v,) for v in versions])
+    keys.replace_versions(volume.round_keys_to_100(volume.distribution_keys(stored, t.sku_master)), versions)
+    return stored
+
+
+def write_seeded_forecast(spark: SparkSession, data_dir: str, store: FactStore, reference: VersionedStore, keys: VersionedStore) -> int:
+    """Give every version with an accepted sales workbook its product volume, from the history of the actuals version.
+
+    The version's forecast rows are replaced and its actual rows stay. Locked versions are refused with their workbooks.
+    """
+    t = Tables(spark, data_dir, plan_facts=store.read())
+    planning = cut_lineage(R.volume_planning_runs(t))
+    write_split_keys(t, planning, reference, keys, forecast.ACTUALS)
+    slices = [(v,) for v in _versions(planning)]
+    kept = store.read(slices).filter(~F.coalesce(F.col("forecast"), F.lit(False)))
+    return store.replace_slices(kept.unionByName(ledger.conform(forecast.seeded_volume(t, planning))), slices)
 
 
 def write_forecast_rebuild(spark: SparkSession, data_dir: str, store: FactStore) -> int:

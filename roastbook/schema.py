@@ -125,3 +125,6 @@ TABLES: dict[str, T.StructType] = {
     ),
     "deal_marks": struct_of("deal_key string, plan_version string, condition_level string"),
 }
+# Workbooks of a budget round, which planners send again and again, are kept apart but laid out alike.
+TABLES["budget_cells"] = TABLES["sheet_cells"]
+TABLES["budget_submissions"] = TABLES["submissions"]

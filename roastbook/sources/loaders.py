@@ -9,6 +9,9 @@ number of versions, load in one pass.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -485,6 +488,7 @@ def _post_budget(long: DataFrame, label_map: Column, source_type: str, forecast:
         & n.isNotNull()
         & label_map.isNotNull()
     ).select(
+        "workbook",
         "plan_version",
         "country",
         period.alias("period"),
@@ -515,23 +519,20 @@ def _ap_long(cells: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def load_ap_budget(cells: DataFrame, submissions: DataFrame, plan_versions: DataFrame) -> DataFrame:
+def _ap_budget(cells: DataFrame, runs: DataFrame) -> DataFrame:
     """A&P budget sheet to negated forecast amounts, one measure per known label."""
-    runs = accepted_workbooks(submissions, plan_versions, cells, "ap_budget")
     return _post_budget(_ap_long(cells, runs), _map_of(AP_LABELS)[F.col("label")], "A&P AOP17")
 
 
-def load_ap_actuals_forecast(cells: DataFrame, submissions: DataFrame, plan_versions: DataFrame) -> DataFrame:
+def _ap_actuals_forecast(cells: DataFrame, runs: DataFrame) -> DataFrame:
     """A&P actuals-and-forecast sheet: months before the forecast start, or Actuals mode, post as actuals."""
-    runs = accepted_workbooks(submissions, plan_versions, cells, "ap_actuals_forecast")
     period = periods.period_of(periods.year(F.col("from_period")), F.col("month"))
     actual = (period < F.col("v_from")) | F.coalesce(F.col("mode") == "Actuals", F.lit(False))
     return _post_budget(_ap_long(cells, runs), _map_of(AP_LABELS)[F.col("label")], "AP ACT & FC", ~actual)
 
 
-def load_logistics_budget(cells: DataFrame, submissions: DataFrame, plan_versions: DataFrame) -> DataFrame:
+def _logistics_budget(cells: DataFrame, runs: DataFrame) -> DataFrame:
     """Distribution and warehousing budget sheets, each read up to its Total row."""
-    runs = accepted_workbooks(submissions, plan_versions, cells, "logistics_budget")
     rows, body = _labelled_budget(
         cells, runs, sheet_filter=F.col("sheet").isin(*LOGISTICS_SHEETS), first_row=3, needs=1,
         columns={"sku": 1}, month_offset=3,
@@ -552,9 +553,8 @@ def load_logistics_budget(cells: DataFrame, submissions: DataFrame, plan_version
     return _post_budget(long, _map_of(LOGISTICS_SHEETS)[F.col("sheet")], "WD AOP17")
 
 
-def load_sga_budget(cells: DataFrame, submissions: DataFrame, plan_versions: DataFrame) -> DataFrame:
+def _sga_budget(cells: DataFrame, runs: DataFrame) -> DataFrame:
     """Overhead budget: thirteen labelled lines per month, posted to the workbook's planning SKU and customer."""
-    runs = accepted_workbooks(submissions, plan_versions, cells, "sga_budget")
     rows, _ = _labelled_budget(
         cells, runs, sheet_filter=F.col("sheet") == "SGA", first_row=3, needs=1,
         columns={"label": 1}, month_offset=1,
@@ -569,6 +569,37 @@ def load_sga_budget(cells: DataFrame, submissions: DataFrame, plan_versions: Dat
     return _post_budget(long, _map_of(SGA_LABELS)[F.col("label")], "AOPSGA")
 
 
+# Budget jobs: the source type of their ledger rows and how their sheets are read.
+BUDGET_SOURCES = {
+    "ap_budget": "A&P AOP17",
+    "ap_actuals_forecast": "AP ACT & FC",
+    "logistics_budget": "WD AOP17",
+    "sga_budget": "AOPSGA",
+}
+_BUDGET_READERS = {
+    "ap_budget": _ap_budget,
+    "ap_actuals_forecast": _ap_actuals_forecast,
+    "logistics_budget": _logistics_budget,
+    "sga_budget": _sga_budget,
+}
+
+
+def load_budget(cells: DataFrame, submissions: DataFrame, plan_versions: DataFrame, job: str) -> DataFrame:
+    """The amounts of every accepted workbook of a budget job, also of those that a later workbook replaces."""
+    runs = accepted_workbooks(submissions, plan_versions, cells, job)
+    return _BUDGET_READERS[job](cells, runs).drop("workbook")
+
+
+def owned_budget_lines(cells: DataFrame, runs: DataFrame, owners: DataFrame, jobs: Iterable[str] = tuple(BUDGET_SOURCES)) -> DataFrame:
+    """The budget amounts to post: of each month, only those of the workbook that owns it.
+
+    ``runs`` are the accepted workbooks of the budget jobs and ``owners`` the workbook of each of their months.
+    """
+    lines = [_BUDGET_READERS[job](cells, runs.filter(F.col("job") == job)) for job in jobs]
+    owned = owners.select("workbook", "period").distinct()
+    return reduce(DataFrame.unionByName, lines).join(owned, ["workbook", "period"], "left_semi")
+
+
 def budget_rejects(cells: DataFrame, submissions: DataFrame, plan_versions: DataFrame) -> DataFrame:
     """Budget sheet rows whose label or measure name has no target column."""
     def counted(rows, first, last):

@@ -1,24 +1,22 @@
-"""The fact ledger on shared storage: Parquet partitioned by plan version.
+"""Ledger tables on shared storage: Parquet in partitions that jobs replace one by one.
 
-Jobs compute the complete new content of the versions they touch and replace
-those version partitions; other versions are never rewritten. New content is
-first written to a staging folder under the cluster's checkpoint directory
-(the table is read and replaced in one job, so it cannot stream from itself),
-then each touched partition is replaced with a static ``INSERT OVERWRITE``,
-which also empties a partition whose new content is empty. The staging folder
-is made by the job and removed by it afterwards.
+The fact ledger is partitioned by plan version and source type, other tables by plan version. A job names the slices it
+restates and gives their complete new content. All of them are written in one Spark job, which swaps the new files in
+when every task is done; a slice whose new content is empty is emptied. Other partitions keep their files, so reloading
+a budget never rewrites the volume plan or the actuals of its version, and a rerun after a failure gives the same table.
 
-Writes assume one writer per version at a time, as version locks already do.
+Writes assume one writer per slice at a time, as version locks already do.
 """
 
 from __future__ import annotations
 
-import hashlib
 import uuid
+from collections.abc import Iterable
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from roastbook.schema import FACTS
 
@@ -54,6 +52,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def shared_folder(spark: SparkSession, name: str) -> str:
+    """A new folder path under the shared checkpoint folder, removed when the application ends."""
+    base = checkpoint_dir(spark)
+    if base is None:
+        raise RuntimeError("spark.checkpoint.dir must name a shared folder")
+    path = f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    p, fs = _fs_path(spark, path)
+    fs.mkdirs(p)
+    fs.deleteOnExit(p)
+    return path
+
+
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -61,83 +71,109 @@ def _fs_path(spark: SparkSession, path: str):
 
 
 class VersionedStore:
-    """A table at ``path`` partitioned by ``plan_version`` with a fixed schema."""
+    """A table at ``path`` with a fixed schema, partitioned by ``plan_version``."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, table: str):
+    #: Partition columns and the expressions they hold. A slice is a tuple of values of the first of them.
+    layout = {"plan_version": "plan_version"}
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
         self.path = path
         self.schema = schema
-        # A catalog table keeps the location it was first made with, so each path has a table of its own.
-        self.table = f"{table}_{hashlib.sha256(path.encode()).hexdigest()[:16]}"
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        """``rows`` in the table's schema, with the columns that partition it."""
         cols = [
             (F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
             for f in self.schema.fields
         ]
-        return rows.select(*cols)
+        return rows.select(*cols).withColumns({c: F.expr(e) for c, e in self.layout.items() if c != e})
 
-    def read(self) -> DataFrame:
+    def _stored(self) -> DataFrame:
         if not path_exists(self.spark, self.path):
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.fieldNames())
+            return self._laid_out(self.spark.createDataFrame([], self.schema))
+        extra = [c for c in self.layout if c not in self.schema.fieldNames()]
+        schema = StructType([*self.schema.fields, *[StructField(c, StringType()) for c in extra]])
+        return self.spark.read.schema(schema).parquet(self.path)
+
+    def _within(self, slices: Iterable[tuple[str, ...]]) -> Column:
+        """Whether a row is in one of the slices, by partition columns alone, so that Spark skips all other partitions."""
+        slices = list(slices)
+        names = [F.col(c) for c in list(self.layout)[: len(slices[0])]] if slices else []
+        return F.concat_ws("\n", *names).isin(["\n".join(s) for s in slices]) if slices else F.lit(False)
+
+    def read(self, slices: Iterable[tuple[str, ...]] | None = None) -> DataFrame:
+        """The table, or only the given slices of it."""
+        rows = self._stored()
+        if slices is not None:
+            rows = rows.filter(self._within(slices))
+        return rows.select(*self.schema.fieldNames())
 
     def create(self, rows: DataFrame) -> None:
         """Write an initial table."""
-        self._conform(rows).write.mode("errorifexists").partitionBy("plan_version").parquet(self.path)
-
-    def _register(self) -> None:
-        cols = ", ".join(
-            f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema.fields if f.name != "plan_version"
-        )
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.table} ({cols}, plan_version string) USING parquet "
-            f"PARTITIONED BY (plan_version) LOCATION '{self.path}'"
+        self._evenly(self._laid_out(rows)).write.mode("errorifexists").partitionBy(*self.layout).parquet(self.path)
+
+    def _evenly(self, rows: DataFrame) -> DataFrame:
+        """Each partition's rows in few tasks, so that it gets few files; adaptive execution splits large partitions."""
+        return rows.hint("rebalance", *self.layout)
+
+    def files(self) -> dict[tuple[str, ...], set[str]]:
+        """The paths of the data files of each partition, from the folder listing alone."""
+        found: dict[tuple[str, ...], set[str]] = {}
+        if path_exists(self.spark, self.path):
+            pattern, fs = _fs_path(self.spark, "/".join([self.path, *(f"{c}=*" for c in self.layout), "part-*"]))
+            for status in fs.globStatus(pattern) or []:
+                path = status.getPath().toString()
+                folders = path.split("/")[-len(self.layout) - 1 : -1]
+                found.setdefault(tuple(unquote(f.partition("=")[2]) for f in folders), set()).add(path)
+        return found
+
+    def replace_slices(self, rows: DataFrame, slices: Iterable[tuple[str, ...]]) -> int:
+        """Replace whole slices with ``rows``, their complete new content; rows outside them are not written.
+
+        ``rows`` may be computed from the table itself. Returns the number of rows written.
+        """
+        slices = list(slices)
+        if not slices:
+            return 0
+        before = {k: f for k, f in self.files().items() if k[: len(slices[0])] in set(slices)}
+        counted = Observation("written rows")
+        new = self._laid_out(rows).filter(self._within(slices)).observe(counted, F.count(F.lit(1)).alias("rows"))
+        (
+            self._evenly(new).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*self.layout).parquet(self.path)
         )
-        self.spark.sql(f"MSCK REPAIR TABLE {self.table}")
+        after = self.files()
+        content = StructType([f for f in self.schema.fields if f.name not in self.layout])
+        for values, files in before.items():
+            if after.get(values) == files:  # nothing was written here: the slice has no rows any more
+                folder = min(files).rpartition("/")[0]
+                self.spark.createDataFrame([], content).write.mode("overwrite").parquet(folder)
+        return counted.get["rows"]
 
-    def replace_versions(self, rows: DataFrame, versions: list[str]) -> int:
-        """Replace the partitions of ``versions`` with ``rows`` (their complete new content).
+    def replace_versions(self, rows: DataFrame, versions: Iterable[str]) -> int:
+        """Replace everything of ``versions`` with ``rows``. A version with no rows is emptied."""
+        return self.replace_slices(rows, [(v,) for v in versions])
 
-        A version with no rows is emptied. Returns the number of rows written.
-        """
-        base = checkpoint_dir(self.spark)
-        if base is None:
-            raise RuntimeError("spark.checkpoint.dir must name a shared folder for staging table writes")
-        staging = f"{base.rstrip('/')}/roastbook-staging-{uuid.uuid4().hex}"
-        # The row count is observed while staging, so it costs no second pass over the data.
-        observed = Observation("staged_rows")
-        self._conform(rows).filter(F.col("plan_version").isin(list(versions))).observe(
-            observed, F.count(F.lit(1)).alias("rows")
-        ).write.parquet(staging)
-        staged = self.spark.read.schema(self.schema).parquet(staging)
-        view = f"staged_{uuid.uuid4().hex}"
-        staged.createOrReplaceTempView(view)
-        if not path_exists(self.spark, self.path):
-            self.spark.createDataFrame([], self.schema).write.partitionBy("plan_version").parquet(self.path)
-        self._register()
-        cols = ", ".join(f"`{f}`" for f in self.schema.fieldNames() if f != "plan_version")
-        try:
-            for v in versions:
-                literal = v.replace("'", "\\'")
-                self.spark.sql(
-                    f"INSERT OVERWRITE {self.table} PARTITION (plan_version = '{literal}') "
-                    f"SELECT {cols} FROM {view} WHERE plan_version = '{literal}'"
-                )
-            written = observed.get["rows"]
-        finally:
-            self.spark.catalog.dropTempView(view)
-            p, fs = _fs_path(self.spark, staging)
-            fs.delete(p, True)
-        self.spark.catalog.refreshTable(self.table)
-        return written
+
+#: Source types as partitions of the ledger: those of deals, which name single deals, are held together by kind.
+SOURCE_GROUP = "coalesce(nullif(regexp_extract(source_type, '^FD(Fol|LF|TPR)', 0), ''), source_type)"
 
 
 class FactStore(VersionedStore):
-    """Plan facts at ``path``, partitioned by ``plan_version``."""
+    """Plan facts at ``path``, partitioned by plan version and source type."""
+
+    layout = {"plan_version": "plan_version", "source_group": SOURCE_GROUP}
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, FACTS)
+
 
-    def __init__(self, spark: SparkSession, path: str, table: str = "roastbook_plan_facts"):
-        super().__init__(spark, path, FACTS, table)
+def trial_ledger(spark: SparkSession, facts: DataFrame) -> FactStore:
+    """A copy of a ledger in the shared checkpoint folder, to try a write on before it is made."""
+    ledger = FactStore(spark, f"{shared_folder(spark, 'trial-ledger')}/plan_facts")
+    ledger.create(facts)
+    return ledger
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -71,16 +71,15 @@ def accepted_workbooks(
     submissions: DataFrame,
     plan_versions: DataFrame,
     cells: DataFrame,
-    job: str,
-    *,
+    *jobs: str,
     latest_per_version: bool = False,
 ) -> DataFrame:
-    """Accepted workbooks of one job with their run parameters and version horizon.
+    """Accepted workbooks of the given jobs with their run parameters and version horizon.
 
     With ``latest_per_version`` only the greatest workbook name per version is
     kept, which is how a resubmitted workbook replaces an earlier one.
     """
-    runs = _checked(submissions.filter(F.col("job") == job), plan_versions, cells)
+    runs = _checked(submissions.filter(F.col("job").isin(*jobs)), plan_versions, cells)
     runs = runs.filter(F.col("reason").isNull()).drop("reason")
     if latest_per_version:
         # One row per submitted workbook: the window covers a control table, not data.
@@ -89,3 +88,16 @@ def accepted_workbooks(
             F.col("workbook") == F.col("_latest")
         ).drop("_latest")
     return runs
+
+
+def month_owners(runs: DataFrame) -> DataFrame:
+    """The workbook that each month comes from: the newest, by name, of all that cover it.
+
+    ``runs`` has one row per accepted workbook. A workbook covers every month from its from_period to its to_period, also
+    those for which it holds no lines. One row per (job, plan_version, country, period).
+    """
+    months = runs.select(
+        "job", "plan_version", "country", "workbook",
+        F.explode(periods.months_between(F.col("from_period"), F.col("to_period"))).alias("period"),
+    )
+    return months.groupBy("job", "plan_version", "country", "period").agg(F.max("workbook").alias("workbook"))

@@ -33,6 +33,7 @@ class Tables:
     def __init__(self, spark: SparkSession, data_dir: str, **frames: DataFrame):
         self.spark = spark
         self.data_dir = data_dir
+        self.frames = frames
         # Tables given as frames (for example the ledger read from a fact store) replace
         # the ones in data_dir; the others are read from it.
         for name, frame in frames.items():
@@ -40,6 +41,15 @@ class Tables:
                 raise ValueError(f"unknown table {name}")
             setattr(self, name, frame)
 
+    def with_budget_round(self) -> Tables:
+        """These tables with the workbooks of the budget round among the submitted ones."""
+        return Tables(
+            self.spark, self.data_dir, **self.frames | {
+                "submissions": self.submissions.unionByName(self.budget_submissions),
+                "sheet_cells": self.sheet_cells.unionByName(self.budget_cells),
+            },
+        )
+
     def __getattr__(self, name: str) -> DataFrame:
         if name not in TABLES:
             raise AttributeError(name)

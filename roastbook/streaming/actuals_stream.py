@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roastbook.plans.month_end import close_month
+from roastbook.plans.month_end import close_into
 from roastbook.plans.runs import month_close_runs
 from roastbook.schema import TABLES, struct_of
 from roastbook.sources import loaders
@@ -41,14 +41,11 @@ STREAM_SCHEMA = struct_of(
 )
 
 
-def _close_months(spark: SparkSession, lines_cells: DataFrame, submissions: DataFrame, tables_dir: str,
+def _close_months(spark: SparkSession, landed: DataFrame, submissions: DataFrame, touched: list[str], tables_dir: str,
                   store: FactStore) -> None:
-    """Close the months of the touched, accepted workbooks into the ledger at ``store``."""
-    t = Tables(spark, tables_dir, sheet_cells=lines_cells, submissions=submissions, plan_facts=store.read())
-    runs = month_close_runs(t)
-    versions = [r["plan_version"] for r in runs.select("plan_version").distinct().collect()]
-    if versions:
-        store.replace_versions(close_month(t, runs), versions)
+    """Close the months of the touched workbooks into the ledger at ``store``, each from its newest accepted workbook."""
+    t = Tables(spark, tables_dir, sheet_cells=landed, submissions=submissions)
+    close_into(t, month_close_runs(t).filter(F.col("workbook").isin(touched)), store)
 
 
 def _poster(spark: SparkSession, submissions_path: str, landing_path: str, output_path: str,
@@ -83,7 +80,8 @@ def _poster(spark: SparkSession, submissions_path: str, landing_path: str, outpu
             .parquet(output_path)
         )
         if store is not None:
-            _close_months(spark, cells, submissions.filter(F.col("workbook").isin(names)), tables_dir, store)
+            arrived = submissions.join(landed.select("workbook").distinct(), "workbook", "left_semi")
+            _close_months(spark, cells, arrived, names, tables_dir, store)
         spark.createDataFrame([(n,) for n in names], "workbook string").coalesce(1).write.mode("append").parquet(posted_path)
 
     return post

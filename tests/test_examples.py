@@ -220,9 +220,9 @@ def test_logistics_stops_at_total_and_unknown_labels_are_rejected(spark):
           (4, 4): "Radio", (4, 5): "B", (4, 6): "6", (4, 7): "0", (4, 8): "x"}
     cells = B.cells(spark, "wd", "Distribution costs per kg", wd).unionByName(B.cells(spark, "ap", "A&P", ap))
     got = sorted((r["sku"], r["period"], r["measure"], r["amount"], r["customer"])
-                 for r in loaders.load_logistics_budget(cells, subs, versions).collect())
+                 for r in loaders.load_budget(cells, subs, versions, "logistics_budget").collect())
     assert got == [("A", 201801, "shipping", -10.0, "C9"), ("A", 201802, "shipping", -20.0, "C9")]
-    posted = [(r["sku"], r["measure"], r["amount"]) for r in loaders.load_ap_budget(cells, subs, versions).collect()]
+    posted = [(r["sku"], r["measure"], r["amount"]) for r in loaders.load_budget(cells, subs, versions, "ap_budget").collect()]
     assert posted == [("A", "brewer_support", -5.0)]
     rejects = [(r["sheet"], r["row"], r["label"], r["cells"]) for r in loaders.budget_rejects(cells, subs, versions).collect()]
     assert rejects == [("A&P", 4, "Radio", 1)]

@@ -14,7 +14,7 @@ def test_month_close_rewrites_only_closed_versions_and_reruns_cleanly(spark, dat
     sf = os.path.join(data_root, "sf0.001")
     t = Tables(spark, sf)
     path = os.path.join(tempfile.mkdtemp(prefix="run-"), "ledger")
-    store = FactStore(spark, path, table="ledger_test")
+    store = FactStore(spark, path)
     store.create(t.plan_facts)
     before = store.read()
     closed = [r["plan_version"] for r in month_end.month_end_actuals_close(spark, sf).select("plan_version").distinct().collect()]
@@ -43,7 +43,7 @@ def test_budget_and_sales_volume_writes_are_idempotent(spark, data_root):
     sf = os.path.join(data_root, "sf0.01")
     t = Tables(spark, sf)
     base = tempfile.mkdtemp(prefix="run-")
-    store = FactStore(spark, os.path.join(base, "ledger"), table="ledger_budget_test")
+    store = FactStore(spark, os.path.join(base, "ledger"))
     store.create(t.plan_facts)
     before = store.read().count()
     runs = writes._runs(t, "ap_budget")
@@ -54,14 +54,14 @@ def test_budget_and_sales_volume_writes_are_idempotent(spark, data_root):
     n2 = writes.write_budget(spark, sf, store, "ap_budget")
     snap2 = sorted(map(tuple, store.read().collect()), key=repr)
     assert n1 == n2 and snap1 == snap2
-    loaded = writes.loaders.load_ap_budget(t.sheet_cells, t.submissions, t.plan_versions).count()
+    loaded = writes.loaders.load_budget(t.sheet_cells, t.submissions, t.plan_versions, "ap_budget").count()
     assert store.read().filter(F.col("source_type") == "A&P AOP17").filter(
         F.col("plan_version").isin(versions)).count() >= loaded
     assert store.read().filter(~F.col("plan_version").isin(versions)).count() == (
         t.plan_facts.filter(~F.col("plan_version").isin(versions)).count())
     assert before == t.plan_facts.count()
 
-    sales = VersionedStore(spark, os.path.join(base, "sales_volume"), writes.SALES_VOLUME, "sales_volume_test")
+    sales = VersionedStore(spark, os.path.join(base, "sales_volume"), writes.SALES_VOLUME)
     a = writes.write_sales_volume(spark, sf, sales)
     b = writes.write_sales_volume(spark, sf, sales)
     assert a == b == sales.read().count() > 0
@@ -72,7 +72,7 @@ def test_pricing_and_costing_writes_keep_row_counts_and_rerun_cleanly(spark, dat
 
     sf = os.path.join(data_root, "sf0.001")
     t = Tables(spark, sf)
-    store = FactStore(spark, os.path.join(tempfile.mkdtemp(prefix="run-"), "ledger"), table="ledger_price_test")
+    store = FactStore(spark, os.path.join(tempfile.mkdtemp(prefix="run-"), "ledger"))
     store.create(t.plan_facts)
     n = store.read().count()
     writes.write_pricing(spark, sf, store)
@@ -91,7 +91,7 @@ def test_version_filters_and_run_joins_prune_ledger_partitions(spark, data_root)
 
     sf = os.path.join(data_root, "sf0.001")
     t = Tables(spark, sf)
-    store = FactStore(spark, os.path.join(tempfile.mkdtemp(prefix="run-"), "ledger"), table="ledger_prune_test")
+    store = FactStore(spark, os.path.join(tempfile.mkdtemp(prefix="run-"), "ledger"))
     store.create(t.plan_facts)
     facts = store.read()
     static = facts.filter(F.col("plan_version") == "X").groupBy("period").count()

@@ -48,8 +48,8 @@ def test_a_second_rebuild_changes_nothing(spark, sf):
 
 def test_stored_deals_can_be_allocated(spark, sf):
     base = tempfile.mkdtemp(prefix="run-")
-    deals = VersionedStore(spark, f"{base}/deals", TABLES["lump_deals"], "deals_test")
-    scope = VersionedStore(spark, f"{base}/scope", writes.DEAL_SCOPE, "scope_test")
+    deals = VersionedStore(spark, f"{base}/deals", TABLES["lump_deals"])
+    scope = VersionedStore(spark, f"{base}/scope", writes.DEAL_SCOPE)
     first = writes.write_deals(spark, sf, deals, scope)
     assert first == writes.write_deals(spark, sf, deals, scope)
     stored = deals.read()
