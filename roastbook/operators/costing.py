@@ -73,6 +73,13 @@ def forecast_costing(facts: DataFrame, cost_rates: DataFrame, runs: DataFrame) -
     return part1.unionByName(part2)
 
 
+def apply_per_kg_costs(facts: DataFrame, cost_rates: DataFrame) -> DataFrame:
+    """``facts`` with the four per-kg costs set on forecast rows; other rows keep theirs."""
+    costed = costed_rows(facts, cost_rates)
+    scope = F.coalesce(F.col("forecast"), F.lit(False))
+    return costed.withColumns({c: F.when(scope, F.col(f"_{c}")).otherwise(F.col(c)) for c in COSTED_COLUMNS}).select(*facts.columns)
+
+
 def apply_costing(facts: DataFrame, cost_rates: DataFrame, runs: DataFrame) -> DataFrame:
     """The whole fact table costed: forecast rows of each run's version get the four per-kg
     costs, earlier ``Cost ADJ abs`` forecast rows of those versions are replaced by new ones."""

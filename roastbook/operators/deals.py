@@ -66,7 +66,9 @@ def deal_sales_base(deal_months: DataFrame, deal_marks: DataFrame, facts: DataFr
     base = sales.join(scope, ["plan_version", "customer", "period", "condition_level"]).groupBy(
         "deal_key", "period", "sku", "promo"
     ).agg(F.sum("_nis").alias("nis"))
-    totals = base.groupBy("deal_key", "period").agg(F.sum("nis").alias("month_total"))
+    # Sales that offset each other leave floating noise in place of 0, by which no share may be divided.
+    total, size = F.sum("nis"), F.sum(F.abs("nis"))
+    totals = base.groupBy("deal_key", "period").agg(F.when(F.abs(total) > size * 1e-12, total).otherwise(0.0).alias("month_total"))
     return base.join(totals, ["deal_key", "period"])
 
 
@@ -110,26 +112,21 @@ def resolve_fallback_sku(lump_deals: DataFrame, deal_marks: DataFrame, sku_maste
     return d.select("deal_key", F.coalesce(F.col("_psku"), F.lit(DEFAULT_FALLBACK_SKU)).alias("fallback_sku"))
 
 
-# Decimal places kept of an allocated sum before comparing it to the instalment at cents: shares of
-# a month total add up to the instalment only up to floating noise far below this precision.
-ALLOCATION_NOISE_DECIMALS = 9
+# Amounts closer than this are equal: shares of a month total add up to the instalment only up to floating noise.
+ALLOCATION_NOISE = 1e-6
 
 
 def post_unallocated(deal_months: DataFrame, allocated: DataFrame, fallback: DataFrame) -> DataFrame:
     """The part of each deal month's instalment the sales base did not absorb, on the fallback SKU.
 
     A month gets a residual row when the instalment and the allocated sum differ at
-    cents (half-even rounding); both are first cleared of floating noise so that a
-    fully allocated month never produces a residual of a few 1e-13.
+    cents (half-even rounding), unless only floating noise sets them apart.
     """
     sums = allocated.groupBy("deal_key", "period").agg(F.sum("amount").alias("_alloc"))
     rows = deal_months.join(sums, ["deal_key", "period"], "left").join(fallback, "deal_key", "left")
     alloc = F.coalesce(F.col("_alloc"), F.lit(0.0))
     target = -F.col("instalment")
-    def cents(x):
-        return F.bround(F.bround(x, ALLOCATION_NOISE_DECIMALS), 2)
-
-    rows = rows.filter(cents(target) != cents(alloc))
+    rows = rows.filter((F.abs(target - alloc) >= ALLOCATION_NOISE) & (F.bround(target, 2) != F.bround(alloc, 2)))
     return rows.select(
         "deal_key", "plan_version", "period",
         deal_source_type(F.col("kind"), F.col("deal_id")).alias("source_type"),

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roastbook.operators import costing, deals, enrich, ledger, pricing, reports, volume
+from roastbook.plans import budgets
 from roastbook.plans import runs as R
-from roastbook.plans.imports import forecast_volume_facts, to_facts
+from roastbook.plans.imports import forecast_volume_facts
 from roastbook.sources import loaders
 from roastbook.sources.store import cut_lineage
 from roastbook.sources.submissions import accepted_workbooks
@@ -144,56 +145,67 @@ def forecast_costing(spark: SparkSession, data_dir: str) -> DataFrame:
     return costing.forecast_costing(t.plan_facts, t.cost_rates, costing_runs(t))
 
 
-def rebuild_forecast(t: Tables, planning: DataFrame, history_from: str | None = None) -> DataFrame:
-    """The complete new fact rows of each version being planned.
+def forecast_rows(t: Tables, volume_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All forecast rows that follow from product volume, and the budget months that workbooks own.
 
-    The version's actual rows are kept, but for A&P actuals that a workbook loads
-    anew. Its forecast is rebuilt from the split volume (with volume type and units),
-    priced and costed, and its lump-sum deals are allocated on the priced forecast.
-    Budgets and the annual plan come last, as they carry amounts of their own.
-    ``planning`` names each version's country, so a version without facts works too.
+    The volume is priced and costed, absolute cost adjustments are added, lump-sum deals are allocated on the version's
+    actual sales and the priced volume, and budgets come as they were submitted. The volume rows name the versions and the
+    country of each, so a version without facts works too.
     """
-    versions = planning.select("plan_version").distinct()
-    facts = t.plan_facts.join(versions, "plan_version", "left_semi")
-    country = planning.select("plan_version", "country")
-    ap_runs = accepted_workbooks(t.submissions, t.plan_versions, t.sheet_cells, "ap_actuals_forecast")
-    actual = ledger.without_slices(facts.filter(~F.coalesce(F.col("forecast"), F.lit(True))), ap_runs, "AP ACT & FC")
-
-    sales, splits = _distributed(t, planning, history_from)
-    product = volume.distribute_volume(sales, splits).join(country, "plan_version")
-    fc_volume = forecast_volume_facts(
-        product.select(
-            "plan_version", "country", "period", F.lit("FCVolume").alias("source_type"),
-            F.lit(True).alias("forecast"), "sku", "customer", F.lit("NonPromo").alias("promo"),
-            F.lit("On").alias("invoice_channel"), "volume",
-        ),
-        t.sku_master,
-    )
-    # Only workbooks submitted for the planned versions are read: loaders of jobs with
-    # no such workbook reduce to empty plans that adaptive execution skips.
-    subs = t.submissions.join(versions, "plan_version", "left_semi")
-    budgets = [
-        loaders.load_ap_budget(t.sheet_cells, subs, t.plan_versions),
-        loaders.load_ap_actuals_forecast(t.sheet_cells, subs, t.plan_versions),
-        loaders.load_logistics_budget(t.sheet_cells, subs, t.plan_versions),
-        loaders.load_sga_budget(t.sheet_cells, subs, t.plan_versions),
-    ]
-    budget_rows = to_facts(reduce(DataFrame.unionByName, budgets))
-    aop = loaders.consolidate_annual_plan(loaders.stage_annual_plan(t.sheet_cells, subs, t.plan_versions))
-
-    volume_rows = ledger.conform(actual).unionByName(ledger.conform(fc_volume))
+    volume_rows = cut_lineage(ledger.conform(volume_rows))
+    country = cut_lineage(volume_rows.groupBy("plan_version").agg(F.max("country").alias("country")))
+    versions = country.select("plan_version")
     priced = pricing.apply_pricing(volume_rows, t.sku_master, t.price_lists, t.trade_terms, versions)
-    costed = cut_lineage(costing.apply_costing(priced, t.cost_rates, country))
+    costed = cut_lineage(costing.apply_per_kg_costs(priced, t.cost_rates))
+    adjustments = ledger.conform(costing.absolute_adjustments(t.cost_rates, country))
 
     deal_set = t.lump_deals.join(versions, "plan_version", "left_semi")
     months = deals.expand_deal_periods(deal_set, t.plan_versions)
-    base = deals.deal_sales_base(months, t.deal_marks, costed, t.sku_master)
-    allocated = deals.allocate_lump_sums(months, base)
+    actual = t.plan_facts.filter(F.col("forecast") == F.lit(False)).join(versions, "plan_version", "left_semi")
+    base = deals.deal_sales_base(months, t.deal_marks, actual.unionByName(costed), t.sku_master)
+    allocated = cut_lineage(deals.allocate_lump_sums(months, base))
     fallback = deals.resolve_fallback_sku(deal_set, t.deal_marks, t.sku_master)
     residual = deals.post_unallocated(months, allocated, fallback)
     postings = ledger.conform(deals.postings_to_facts(allocated.unionByName(residual), country))
-    no_deals = costed.filter(~F.coalesce(F.col("source_type").startswith("FD"), F.lit(False)))
-    return reduce(DataFrame.unionByName, [no_deals, postings, ledger.conform(budget_rows), ledger.conform(aop)])
+    budget_rows, owners = budgets.budget_facts(t, versions=versions)
+    return reduce(DataFrame.unionByName, [costed, adjustments, postings, budget_rows]), owners
+
+
+def planned_rows(t: Tables) -> tuple[DataFrame, DataFrame]:
+    """:func:`forecast_rows` of every planned version, from the volume of its edited split sheets or else seeded from history."""
+    edited = loaders.load_forecast_volume(t.sheet_cells, t.submissions, t.plan_versions)
+    edited = cut_lineage(forecast_volume_facts(edited, t.sku_master))
+    seeded = seeded_volume(t, R.volume_planning_runs(t))
+    others = seeded.join(edited.select("plan_version").distinct(), "plan_version", "left_anti")
+    return forecast_rows(t, edited.unionByName(others))
+
+
+def rebuild_forecast(t: Tables, planning: DataFrame, history_from: str | None = None) -> DataFrame:
+    """The complete new fact rows of each version being planned, with its actual rows and its annual plan.
+
+    Actual rows are kept, but for budget months that a workbook loads anew. ``planning`` names each version's country.
+    """
+    versions = planning.select("plan_version").distinct()
+    rows, owners = forecast_rows(t, seeded_volume(t, planning, history_from))
+    actual = t.plan_facts.join(versions, "plan_version", "left_semi").filter(F.col("forecast") == F.lit(False))
+    actual = ledger.conform(actual).join(owners, budgets.OWNED, "left_anti")
+    subs = t.submissions.join(versions, "plan_version", "left_semi")
+    aop = loaders.consolidate_annual_plan(loaders.stage_annual_plan(t.sheet_cells, subs, t.plan_versions))
+    return reduce(DataFrame.unionByName, [actual, rows, ledger.conform(aop)])
+
+
+def rolled_over(facts: DataFrame, source: str, from_period: int, to_period: int, actuals: str = ACTUALS) -> DataFrame:
+    """The rows of a new forecast version: its year's actuals up to ``from_period``, and the source's forecast from there on.
+
+    Actuals are taken for the countries that the source has rows in.
+    """
+    own = facts.filter(F.col("plan_version") == source)
+    later = own.filter(F.col("forecast") & F.col("period").between(from_period, to_period))
+    earlier = facts.filter(
+        (F.col("plan_version") == actuals) & (F.col("forecast") == F.lit(False))
+        & (F.col("period") >= from_period // 100 * 100 + 1) & (F.col("period") < from_period)
+    )
+    return later.unionByName(earlier.join(own.select("country").distinct(), "country", "left_semi").select(*later.columns))
 
 
 def forecast_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
