@@ -38,19 +38,24 @@ def customer_pl_report(
         customer_master.select("customer", "condition_customer"), "customer", "left"
     )
     rows = _restrict(_restrict(rows, "profit_center", profit_centers), "condition_customer", condition_customers)
-    totals = [
-        F.sum(F.when((F.col("plan_version") == version) & (F.col("to_date") == (span == "ytd")), F.col(line)).otherwise(0.0)).alias(f"{line}_{span}_{role}")
-        for line in REPORT_LINES for span in ("ytd", "ytg") for role, version in zip(ROLES, versions)
-    ]
-    wide = rows.groupBy("condition_customer", "profit_center").agg(*totals)
+    # From here on there are only a few rows for each customer and profit centre.
+    keys = ["condition_customer", "profit_center"]
+    small = rows.groupBy(*keys, "plan_version", "to_date").agg(*[F.sum(n).alias(n) for n in REPORT_LINES])
+    lines = F.array(*[F.struct(F.lit(n).alias("line"), F.col(n).alias("amount")) for n in REPORT_LINES])
 
-    def amounts(line: str, span: str) -> Column:
+    def total(version: str, ytd: bool) -> Column:
+        return F.sum(F.when((F.col("plan_version") == version) & (F.col("to_date") == ytd), F.col("amount")).otherwise(0.0))
+
+    halves = [total(version, ytd).alias(f"{role}_{span}") for role, version in zip(ROLES, versions) for span, ytd in (("ytd", True), ("ytg", False))]
+    wide = small.select(*keys, "plan_version", "to_date", F.inline(lines)).groupBy(*keys, "line").agg(*halves)
+
+    def amounts(span: str) -> Column:
         parts = ["ytd", "ytg"] if span == "fy" else [span]
-        values = [sum(F.col(f"{line}_{part}_{role}") for part in parts) for role in ROLES]
+        values = [sum(F.col(f"{role}_{part}") for part in parts) for role in ROLES]
         variances = [(values[0] - v).alias(f"var{k}") for k, v in enumerate(values[1:], start=1)]
-        return F.struct(F.lit(line).alias("line"), F.lit(span).alias("span"), *[v.alias(r) for r, v in zip(ROLES, values)], *variances)
+        return F.struct(F.lit(span).alias("span"), *[v.alias(r) for r, v in zip(ROLES, values)], *variances)
 
-    return wide.select("condition_customer", "profit_center", F.inline(F.array(*[amounts(n, s) for n in REPORT_LINES for s in SPANS])))
+    return wide.select(*keys, "line", F.inline(F.array(*[amounts(s) for s in SPANS])))
 
 
 def net_sales_bridge(facts: DataFrame, sku_master: DataFrame, country: str, plan: str, reference: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roastbook.operators import deals
 from roastbook.plans import runs as R
+from roastbook.sources.store import cut_lineage
 from roastbook.sources.tables import Tables
 
 
@@ -43,20 +44,21 @@ def resolve_fallback_sku(spark: SparkSession, data_dir: str) -> DataFrame:
     return deals.resolve_fallback_sku(t.lump_deals, t.deal_marks, t.sku_master)
 
 
-def _unallocated(t: Tables) -> DataFrame:
+def _unallocated(t: Tables, allocated: DataFrame) -> DataFrame:
     fallback = deals.resolve_fallback_sku(t.lump_deals, t.deal_marks, t.sku_master)
-    return deals.post_unallocated(_months(t), _allocated(t), fallback)
+    return deals.post_unallocated(_months(t), allocated, fallback)
 
 
 def post_unallocated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Instalment parts the sales base did not absorb, on the fallback SKU."""
-    return _unallocated(Tables(spark, data_dir)).drop("deal_key")
+    t = Tables(spark, data_dir)
+    return _unallocated(t, _allocated(t)).drop("deal_key")
 
 
 def lump_sum_postings(t: Tables) -> DataFrame:
     """All deal postings (allocations and residuals) as sparse forecast fact rows."""
-    postings = _allocated(t).unionByName(_unallocated(t))
-    return deals.postings_to_facts(postings, R.version_countries(t))
+    allocated = cut_lineage(_allocated(t))  # the sales base is read once, for allocations and residuals
+    return deals.postings_to_facts(allocated.unionByName(_unallocated(t, allocated)), R.version_countries(t))
 
 
 def lump_sum_allocation(spark: SparkSession, data_dir: str) -> DataFrame:

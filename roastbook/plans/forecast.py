@@ -136,7 +136,8 @@ def forecast_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def costing_runs(t: Tables) -> DataFrame:
-    return R.unlocked_versions(t).select("plan_version").join(R.version_countries(t), "plan_version")
+    """Unlocked versions and their countries, read back from storage: a small frame that Spark broadcasts by its true size."""
+    return cut_lineage(R.unlocked_versions(t).select("plan_version").join(R.version_countries(t), "plan_version"))
 
 
 def forecast_costing(spark: SparkSession, data_dir: str) -> DataFrame:

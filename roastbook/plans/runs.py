@@ -102,7 +102,7 @@ def report_parameters(t: Tables) -> dict:
 
 def display_slices(t: Tables) -> DataFrame:
     """Closed months (version, country, period) in which displays were sold."""
-    return (
+    return cut_lineage(
         t.plan_facts.filter((F.col("forecast") == F.lit(False)) & (F.coalesce(F.col("displays"), F.lit(0.0)) != 0))
         .select("plan_version", "country", "period")
         .distinct()
