@@ -17,6 +17,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
@@ -25,9 +26,11 @@ CAPACITY = 2048
 SHORT = 64
 #: Id put after each document.
 END_ID = 1
-#: Characters of text tokenised in one go.
-CHUNK_CHARS = 4_000_000
+#: Bytes of text tokenised in one go.
+CHUNK_BYTES = 4_000_000
 
+#: New words encoded as one text.
+WORDS_AT_ONCE = 2000
 #: Words whose ids a task remembers.
 MOST_WORDS = 1_000_000
 
@@ -86,26 +89,46 @@ class _Words:
 
     def __init__(self, tokenizer):
         self.tokenizer = tokenizer
+        # A mark with an id of its own lets many words be encoded as one text, which is quicker than one by one.
+        marks = ((c, self._encode([c])[0]) for c in "|~^*#")
+        self.mark, self.mark_id = next(((c, ids[0]) for c, ids in marks if len(ids) == 1), (None, None))
         self._forget()
 
     def _forget(self) -> None:
-        self.number: dict[bytes, int] = {}
+        self.number: dict[str, int] = {}
         self.starts, self.flat = np.zeros(1, np.int64), np.zeros(0, np.uint32)
 
-    def ids(self, texts: list[str]) -> Iterator[np.ndarray]:
-        words = [text.encode().split() for text in texts]  # bytes are split at ASCII white space only
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: list[str]) -> None:
+        """Remembers the ids of new words."""
+        plain = [w for w in words if self.mark not in w] if self.mark else []
+        texts = [f" {self.mark} ".join([*plain[k : k + WORDS_AT_ONCE], ""]) for k in range(0, len(plain), WORDS_AT_ONCE)]
+        flat = np.concatenate([np.zeros(0, np.uint32), *(np.array(ids, np.uint32) for ids in self._encode(texts))])
+        ends = np.flatnonzero(flat == self.mark_id) if self.mark else np.zeros(0, np.int64)
+        lengths, flat = np.diff(ends, prepend=-1) - 1, flat[flat != self.mark_id] if self.mark else flat
+        rest = [w for w in words if self.mark in w] if self.mark else words
+        ids = self._encode(rest)
+        lengths = np.concatenate([lengths, np.fromiter(map(len, ids), np.int64, len(ids))])
+        self.number.update(zip(chain(plain, rest), range(len(self.number), len(self.number) + len(words))))
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
+        self.flat = np.concatenate([self.flat, flat, np.fromiter(chain.from_iterable(ids), np.uint32)])
+
+    def ids(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        lists = pc.ascii_split_whitespace(texts.cast(pa.large_string()))
+        words = lists.flatten().dictionary_encode()
+        known = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.number) > MOST_WORDS:
             self._forget()
-        new = list({w for ws in words for w in ws} - self.number.keys())
-        encoded = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)]
-        self.number.update(zip(new, range(len(self.number), len(self.number) + len(new))))
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
-        self.flat = np.concatenate([self.flat, np.fromiter(chain.from_iterable(encoded), np.uint32, int(lengths.sum()))])
-        for ws in words:
-            at = np.fromiter(map(self.number.__getitem__, ws), np.int64, len(ws))
-            n = self.starts[at + 1] - self.starts[at]
-            yield self.flat[np.arange(int(n.sum())) + np.repeat(self.starts[at] - np.cumsum(n) + n, n)]
+        self._learn([w for w in known if w not in self.number])
+        at = np.fromiter(map(self.number.__getitem__, known), np.int64, len(known))[words.indices.to_numpy()]
+        n = self.starts[at + 1] - self.starts[at]
+        upto = np.concatenate([[0], np.cumsum(n)])
+        ids = self.flat[np.arange(int(upto[-1])) + np.repeat(self.starts[at] - upto[:-1], n)]
+        bounds = upto[lists.offsets.to_numpy() - lists.offsets[0].as_py()].tolist()
+        for start, end in zip(bounds, bounds[1:]):
+            yield ids[start:end]
 
 
 _PIECE = {
@@ -147,13 +170,11 @@ def pack_documents(
         key_type = pa.int64()
         for batch in batches:
             key_type = batch.column(0).type
-            keys, texts = batch.column(0).to_pylist(), [t or "" for t in batch.column(1).to_pylist()]
+            keys, texts = batch.column(0).to_pylist(), batch.column(1).fill_null("")
+            ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64))
             first = 0
             while first < len(texts):
-                last, chars = first, 0
-                while last < len(texts) and (last == first or chars + len(texts[last]) <= CHUNK_CHARS):
-                    chars += len(texts[last])
-                    last += 1
+                last = max(first + 1, int(np.searchsorted(ends, (ends[first - 1] if first else 0) + CHUNK_BYTES, side="right")))
                 for key, ids in zip(keys[first:last], words.ids(texts[first:last])):
                     ids, start = np.append(ids, np.uint32(END_ID)), 0
                     for k, length in cut(len(ids), capacity):
