@@ -8,10 +8,11 @@ tile. There the bit counts of hashed bitmaps bound their overlap from above;
 pairs that may reach the threshold are checked on the sorted shingle arrays.
 
 A family of near copies would fill its tiles with links between all its
-members. So each class is first checked against a few anchors, members of its
-tiles that other classes are checked against too, and tiles then compare only
-classes that are not yet connected. Large tiles are cut into blocks that are compared pair by pair
-in separate tasks.
+members. So each class is first checked against an anchor, a member of its tiles
+that other classes are checked against too. Groups that this leaves apart are
+checked by one pair of each two that share other anchors, and tiles then compare
+only classes that are not yet connected. Large tiles are cut into blocks that are
+compared pair by pair in separate tasks.
 """
 
 from __future__ import annotations
@@ -133,12 +134,20 @@ def _tiles(classes: DataFrame) -> DataFrame:
 
 
 def _anchors(tiles: DataFrame) -> DataFrame:
-    """(a, b): each class with the anchors, one for each order, that it meets in most of its tiles."""
+    """(row, anchor, votes): each class with the anchors, one for each order, that it meets in most of its tiles."""
     anchors = [F.struct(F.lit(k).alias("k"), F.col(f"anchor_{k}").bitwiseXOR(F.lit(order)).alias("anchor")) for k, order in enumerate(ORDERS)]
     met = tiles.select("row", "weight", F.inline(F.array(*anchors))).filter("anchor <> row")
     votes = met.groupBy("row", "k", "anchor").agg(F.sum("weight").alias("votes"))
-    best = votes.groupBy("row", "k").agg(F.max(F.struct("votes", "anchor")).getField("anchor").alias("anchor"))
-    return best.select(F.least("anchor", "row").alias("a"), F.greatest("anchor", "row").alias("b")).distinct()
+    best = votes.groupBy("row", "k").agg(F.max(F.struct("votes", "anchor")).alias("best"))
+    return staged(best.select("row", "best.anchor", "best.votes").distinct(), "anchors")
+
+
+def _bridges(anchors: DataFrame, components: DataFrame) -> DataFrame:
+    """(a, b): of the classes and anchors in different components, one pair for any two components."""
+    sides = anchors.join(components.toDF("row", "c"), "row", "left").join(components.toDF("anchor", "d"), "anchor", "left")
+    sides = sides.withColumns({"c": F.coalesce("c", "row"), "d": F.coalesce("d", "anchor")}).filter("c <> d")
+    best = sides.groupBy(F.least("c", "d").alias("c"), F.greatest("c", "d").alias("d")).agg(F.max(F.struct("votes", "row", "anchor")).alias("best"))
+    return best.select(F.col("best.row").alias("a"), F.col("best.anchor").alias("b"))
 
 
 def _with_room(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
@@ -268,38 +277,37 @@ def _candidates(tiles: DataFrame, classes: DataFrame, components: DataFrame, per
 
 
 def _linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs that reach the threshold, by intersecting their sorted shingle arrays."""
+    """The pairs that reach the threshold, by intersecting their sorted shingle arrays.
+
+    Texts travel to the pairs, not shingles: they take a fraction of the room once compressed, and are quick to cut again.
+    """
     pairs = staged(pairs, "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct()
     wanted = staged(wanted.join(classes.select("row", "id", "digest"), "row"), "wanted")
 
-    def rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [x.tobytes() for x in shingle_sets(batch.column(1), words)]
-            digests = [hashlib.blake2b(x, digest_size=16).digest() for x in sets]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(digests, pa.binary()), pa.array(sets, pa.binary())], ["id", "digest", "shingles"]
-            )
+            digests = [hashlib.blake2b(x.tobytes(), digest_size=16).digest() for x in shingle_sets(batch.column(1), words)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(digests, pa.binary())], ["id", "text", "digest"])
 
     ids = wanted.select("id").distinct()
     if wanted.count() <= BROADCAST_ROWS:  # spares a shuffle of all texts
         ids = F.broadcast(ids)
     texts = docs.join(ids, "id", "left_semi").select("id", "text")
-    sets = texts.mapInArrow(rebuild, "id long, digest binary, shingles binary").join(wanted, ["id", "digest"])
-    # Repeated rows give the same set again; one of them is enough.
-    sets = staged(sets.select("row", "shingles"), "sets")
+    # Repeated rows give the same text again; one of them is enough.
+    texts = texts.mapInArrow(digest, "id long, text string, digest binary").join(wanted, ["id", "digest"]).select("row", "text")
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
-            for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+            for x, y in zip(shingle_sets(batch.column(2), words), shingle_sets(batch.column(3), words)):
                 both = np.sort(np.concatenate([x, y]), kind="stable")
                 common = int((both[1:] == both[:-1]).sum())
                 keep.append((100 + percent) * common >= percent * (len(x) + len(y)))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").select("a", "b", "x", "y")
+    texts = staged(texts, "texts")
+    both = pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b").select("a", "b", "x", "y")
     return both.mapInArrow(check, "a long, b long")
 
 
@@ -327,7 +335,11 @@ def ngram_jaccard_join(
     )
     classes = signed.join(representatives.select(F.col("class").alias("row")), "row", "left_semi").filter("id is not null")
     tiles = _tiles(classes)
-    near = staged(_linked(_with_room(_anchors(tiles), classes, percent), classes, docs, words, percent), "near")
+    anchors = _anchors(tiles)
+    first = anchors.groupBy(F.col("row").alias("a")).agg(F.max(F.struct("votes", "anchor")).getField("anchor").alias("b"))
+    near = staged(_linked(_with_room(first, classes, percent), classes, docs, words, percent), "near")
+    bridges = _with_room(_bridges(anchors, connected_components(near)), classes, percent)
+    near = near.union(staged(_linked(bridges, classes, docs, words, percent), "near"))
     rest = _linked(_candidates(tiles, classes, connected_components(near), percent), classes, docs, words, percent)
     components = connected_components(near.union(rest))
     labelled = (
