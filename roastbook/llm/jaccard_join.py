@@ -70,9 +70,12 @@ def _frequent_shingles(texts: DataFrame, words: int) -> np.ndarray:
 
 
 def _bitmap_words(band: int, percent: int) -> int:
-    """64-bit words of the bitmaps compared in a size band: a power of two with a bit or more for each shingle."""
+    """64-bit words of the bitmaps compared in a size band: a power of two with four bits or more for each shingle.
+
+    With one bit for each, pairs down to a similarity of 0.75 passed for 0.8, most of them in vain.
+    """
     largest = (100 / percent) ** (band + 1)
-    return 1 << max(0, math.ceil(math.log2(max(1.0, largest / 64))))
+    return 1 << max(0, math.ceil(math.log2(max(1.0, largest / 16))))
 
 
 def _signatures(docs: DataFrame, words: int, percent: int, frequent: np.ndarray) -> DataFrame:
@@ -123,23 +126,29 @@ def _tiles(classes: DataFrame) -> DataFrame:
     Shingles that the same classes share make one tile, whose weight is their number. The anchors are members of the
     tile, each the first one in an order of its own that is common to all tiles.
     """
-    # Dealt out once; both the totals and the join read the same exchange.
-    keys = classes.select(F.explode("firsts").alias("tile"), "row", "band").repartition("tile")
+    # Dealt out once: the totals and the join use the same columns, so both read the same exchange.
+    keys = classes.select(F.explode("firsts").alias("tile"), "row", "band").filter("tile is not null and row is not null").repartition("tile")
     anchors = {f"anchor_{k}": F.min(F.col("row").bitwiseXOR(F.lit(order))) for k, order in enumerate(ORDERS)}
     shared = keys.groupBy("tile").agg(
-        F.count("*").alias("members"), F.bit_xor(F.xxhash64("row")).alias("who"), *(a.alias(c) for c, a in anchors.items())
+        F.count("*").alias("members"), F.bit_xor(F.xxhash64("row", "band")).alias("who"), *(a.alias(c) for c, a in anchors.items())
     ).filter("members > 1")
     tiles = shared.groupBy("members", "who", *anchors).agg(F.min("tile").alias("tile"), F.count("*").alias("weight"))
     return staged(keys.join(tiles.drop("members", "who"), "tile"), "tiles")
 
 
-def _anchors(tiles: DataFrame) -> DataFrame:
-    """(row, anchor, votes): each class with the anchors, one for each order, that it meets in most of its tiles."""
+def _anchors(tiles: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """(row, anchor, votes): each class with the anchors, one for each order, that it meets in most of its tiles.
+
+    Anchors whose size rules the threshold out are left away.
+    """
     anchors = [F.struct(F.lit(k).alias("k"), F.col(f"anchor_{k}").bitwiseXOR(F.lit(order)).alias("anchor")) for k, order in enumerate(ORDERS)]
     met = tiles.select("row", "weight", F.inline(F.array(*anchors))).filter("anchor <> row")
     votes = met.groupBy("row", "k", "anchor").agg(F.sum("weight").alias("votes"))
     best = votes.groupBy("row", "k").agg(F.max(F.struct("votes", "anchor")).alias("best"))
-    return staged(best.select("row", "best.anchor", "best.votes").distinct(), "anchors")
+    sizes = classes.select("row", "n_shingles")
+    sized = best.select("row", "best.anchor", "best.votes").distinct().join(sizes.toDF("row", "n"), "row").join(sizes.toDF("anchor", "m"), "anchor")
+    fits = 100 * F.least("n", "m") >= percent * F.greatest("n", "m")
+    return staged(sized.filter(fits).select("row", "anchor", "votes"), "anchors")
 
 
 def _bridges(anchors: DataFrame, components: DataFrame) -> DataFrame:
@@ -335,7 +344,7 @@ def ngram_jaccard_join(
     )
     classes = signed.join(representatives.select(F.col("class").alias("row")), "row", "left_semi").filter("id is not null")
     tiles = _tiles(classes)
-    anchors = _anchors(tiles)
+    anchors = _anchors(tiles, classes, percent)
     first = anchors.groupBy(F.col("row").alias("a")).agg(F.max(F.struct("votes", "anchor")).getField("anchor").alias("b"))
     near = staged(_linked(_with_room(first, classes, percent), classes, docs, words, percent), "near")
     bridges = _with_room(_bridges(anchors, connected_components(near)), classes, percent)
