@@ -69,13 +69,14 @@ def _frequent_shingles(texts: DataFrame, words: int) -> np.ndarray:
     return found["shingle"].to_numpy(np.int64).view(np.uint64)[::-1]
 
 
-def _bitmap_words(band: int, percent: int) -> int:
-    """64-bit words of the bitmaps compared in a size band: a power of two with four bits or more for each shingle.
+def _bitmap_words(band: int, percent: int, bits: int = 1) -> int:
+    """64-bit words of the bitmaps compared in a size band: a power of two with ``bits`` or more for each shingle.
 
-    With one bit for each, pairs down to a similarity of 0.75 passed for 0.8, most of them in vain.
+    One bit for each does for the members of tiles, which are many. It lets pairs down to a similarity of 0.75 pass for 0.8,
+    so the pairs found are compared again with four bits for each.
     """
     largest = (100 / percent) ** (band + 1)
-    return 1 << max(0, math.ceil(math.log2(max(1.0, largest / 16))))
+    return 1 << max(0, math.ceil(math.log2(max(1.0, largest * bits / 64))))
 
 
 def _signatures(docs: DataFrame, words: int, percent: int, frequent: np.ndarray) -> DataFrame:
@@ -87,12 +88,12 @@ def _signatures(docs: DataFrame, words: int, percent: int, frequent: np.ndarray)
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, places = shared.value
         for batch in batches:
-            sizes, bands, digests, firsts, bitmaps = [], [], [], [], []
+            sizes, bands, digests, firsts, bitmaps, sketches = [], [], [], [], [], []
             for found in shingle_sets(batch.column(1), words):
                 n = len(found)
                 sizes.append(n)
                 if not n:
-                    bands.append(None), digests.append(None), firsts.append(None), bitmaps.append(None)
+                    bands.append(None), digests.append(None), firsts.append(None), bitmaps.append(None), sketches.append(None)
                     continue
                 band = int(math.log(n) / step)
                 length = n - -(-percent * n // 100) + 1
@@ -104,19 +105,21 @@ def _signatures(docs: DataFrame, words: int, percent: int, frequent: np.ndarray)
                 if len(first) < length:
                     late = found[last][np.argsort(places[at[last]], kind="stable")]
                     first = np.concatenate([first, late[: length - len(first)]])
-                bits = 64 * _bitmap_words(band + 1, percent)
+                bits, few = 64 * _bitmap_words(band + 1, percent, 4), 64 * _bitmap_words(band + 1, percent)
                 parity = np.bincount((found & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
                 bands.append(band)
                 digests.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest())
                 firsts.append(first.view(np.int64))
                 bitmaps.append(np.packbits(parity.astype(np.uint8), bitorder="little").tobytes())
+                folded = np.bitwise_xor.reduce(parity.astype(np.uint8).reshape(-1, few), axis=0)
+                sketches.append(np.packbits(folded, bitorder="little").tobytes())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(bands, pa.int32()), pa.array(digests, pa.binary()),
-                 pa.array(firsts, pa.list_(pa.int64())), pa.array(bitmaps, pa.binary())],
-                ["id", "n_shingles", "band", "digest", "firsts", "bitmap"],
+                 pa.array(firsts, pa.list_(pa.int64())), pa.array(bitmaps, pa.binary()), pa.array(sketches, pa.binary())],
+                ["id", "n_shingles", "band", "digest", "firsts", "bitmap", "sketch"],
             )
 
-    schema = "id long, n_shingles long, band int, digest binary, firsts array<long>, bitmap binary"
+    schema = "id long, n_shingles long, band int, digest binary, firsts array<long>, bitmap binary, sketch binary"
     return staged(docs.mapInArrow(sign, schema).withColumn("row", F.monotonically_increasing_id()), "signatures")
 
 
@@ -277,7 +280,7 @@ def _candidates(tiles: DataFrame, classes: DataFrame, components: DataFrame, per
     )
     filler = F.array_repeat(F.lit((1 << 63) - 1), NAMED_TILES)
     named = tiles.groupBy("row").agg(F.slice(F.concat(F.sort_array(F.collect_list("tile")), filler), 1, NAMED_TILES).alias("named"))
-    sides = classes.select("row", F.col("n_shingles").alias("n"), "bitmap").join(named, "row")
+    sides = classes.select("row", F.col("n_shingles").alias("n"), F.col("sketch").alias("bitmap")).join(named, "row")
     rows = levels.join(sides, "row").select(
         "tile", "level", "part", "block", "diagonal", "home", "row", "component", "n", "bitmap", "named"
     )
@@ -349,7 +352,8 @@ def ngram_jaccard_join(
     near = staged(_linked(_with_room(first, classes, percent), classes, docs, words, percent), "near")
     bridges = _with_room(_bridges(anchors, connected_components(near)), classes, percent)
     near = near.union(staged(_linked(bridges, classes, docs, words, percent), "near"))
-    rest = _linked(_candidates(tiles, classes, connected_components(near), percent), classes, docs, words, percent)
+    candidates = _candidates(tiles, classes, connected_components(near), percent)
+    rest = _linked(_with_room(candidates, classes, percent), classes, docs, words, percent)
     components = connected_components(near.union(rest))
     labelled = (
         narrow.join(representatives, "digest", "left").join(components.toDF("class", "component"), "class", "left")
