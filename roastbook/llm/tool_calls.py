@@ -11,10 +11,11 @@ JSON: sorted keys, no spaces, unescaped text.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roastbook.llm.staging import staged
@@ -24,8 +25,20 @@ REFERENCE = "$result"
 _KINDS = {"string": str, "number": (int, float), "integer": int, "boolean": bool, "object": dict, "array": list, "null": type(None)}
 
 
+def _encodable(text: str) -> str:
+    """``text`` with halves of surrogate pairs, which UTF-8 cannot hold, as JSON escapes."""
+    return re.sub("[\ud800-\udfff]", lambda m: f"\\u{ord(m[0]):04x}", text)
+
+
 def canonical(value) -> str:
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    """Raises ValueError for numbers that JSON cannot hold."""
+    return _encodable(json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False))
+
+
+def _is_kind(value, kind: str) -> bool:
+    if isinstance(value, bool):
+        return kind == "boolean"
+    return isinstance(value, _KINDS.get(kind, ())) or kind == "integer" and isinstance(value, float) and value.is_integer()
 
 
 def schema_errors(value, schema: dict, at: str = "") -> list[str]:
@@ -35,9 +48,10 @@ def schema_errors(value, schema: dict, at: str = "") -> list[str]:
     """
     if isinstance(value, dict) and set(value) == {REFERENCE}:
         return []
-    kind = schema.get("type")
-    if kind and (not isinstance(value, _KINDS[kind]) or isinstance(value, bool) and kind in ("number", "integer")):
-        return [f"{at or '.'}: not of type {kind}"]
+    kinds = schema.get("type", [])
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(_is_kind(value, kind) for kind in kinds):
+        return [f"{at or '.'}: not of type {' or '.join(kinds)}"]
     errors = [f"{at or '.'}: not an allowed value"] if "enum" in schema and value not in schema["enum"] else []
     if isinstance(value, dict):
         known = schema.get("properties", {})
@@ -108,6 +122,16 @@ def _with_steps(calls: DataFrame) -> DataFrame:
     return calls.join(steps, same, "left").select(*calls.columns, "step").drop("alone")
 
 
+def _quoted(text: Column) -> Column:
+    """``text`` as a JSON string, as :func:`canonical` writes it: escapes of control characters in lower case."""
+    quoted = F.regexp_extract(F.to_json(F.struct(text.alias("v"))), r'(?s)^\{"v":(.*)\}$', 1)
+    lower = quoted
+    for digit in "ABCDEF":
+        # An escape begins at a backslash that is not itself escaped.
+        lower = F.regexp_replace(lower, rf"(?<!\\)((?:\\\\)*+)\\u00([01]){digit}", rf"$1\\u00$2{digit.lower()}")
+    return F.when(quoted.contains("\\u00"), lower).otherwise(quoted)
+
+
 def link_tool_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
     """One row per tool call in ``messages``, with its result.
 
@@ -120,7 +144,8 @@ def link_tool_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
     arguments; empty if they are valid) and ``exchange`` (canonical JSON). A call has the first result of its identifier
     from its own turn on and before a later turn uses the identifier again; calls of one turn that share an identifier
     share the result. References mean the latest use of an identifier up to their turn. Calls without identifier,
-    conversation or turn have no result. Text that is no JSON is no call; arguments that are no JSON are an error.
+    conversation or turn have no result. Text that is no JSON is no call; arguments that are no JSON, or are nested
+    some hundred levels deep, are an error and stand in the exchange as a string.
     """
     parsed = F.from_json("tool_calls", "array<struct<id:string,name:string,arguments:string>>")
     calls = messages.select("conv_id", F.col("turn").alias("call_turn"), F.explode(parsed).alias("c")).select(
@@ -133,12 +158,12 @@ def link_tool_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
             for name, arguments in zip(batch.column("name").to_pylist(), batch.column("arguments").to_pylist()):
                 try:
                     value = json.loads(arguments or "{}")
-                except ValueError:
-                    needs.append([]), errors.append([".: not JSON"]), texts.append(canonical(arguments))
-                    continue
-                needs.append(sorted(set(_references(value))))
-                errors.append(schema_errors(value, schemas[name]) if name in schemas else ["unknown tool"])
-                texts.append(canonical(value))
+                    needed, text = sorted(set(map(_encodable, _references(value)))), canonical(value)
+                    wrong = [*map(_encodable, schema_errors(value, schemas[name]))] if name in schemas else ["unknown tool"]
+                except (ValueError, RecursionError) as error:
+                    needed, text = [], canonical(arguments)
+                    wrong = [".: nested too deeply" if isinstance(error, RecursionError) else ".: not JSON"]
+                needs.append(needed), errors.append(wrong), texts.append(text)
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in ("conv_id", "call_id", "name", "call_turn")),
                  pa.array(needs, pa.list_(pa.string())), pa.array(errors, pa.list_(pa.string())), pa.array(texts, pa.string())],
@@ -154,8 +179,7 @@ def link_tool_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
     results = messages.filter("tool_call_id is not null").groupBy("conv_id", F.col("tool_call_id").alias("call_id"), "turn").agg(F.min("content").alias("content"))
     results = _with_use(results, checked).groupBy("conv_id", "call_id", F.col("use").alias("call_turn")).agg(F.min(F.struct("turn", "content")).alias("r"))
     linked = _with_steps(checked).join(results, ["conv_id", "call_id", "call_turn"], "left")
-    quoted = lambda c: F.coalesce(F.regexp_extract(F.to_json(F.struct(c.alias("v"))), r'(?s)^\{"v":(.*)\}$', 1), F.lit("null"))
-    text = lambda c: F.when(c.isNull(), F.lit("null")).otherwise(quoted(c))
+    text = lambda c: F.when(c.isNull(), F.lit("null")).otherwise(_quoted(c))
     exchange = F.concat(
         F.lit('{"arguments":'), "arguments", F.lit(',"id":'), text(F.col("call_id")), F.lit(',"name":'), text(F.col("name")),
         F.lit(',"result":'), text(F.col("r.content")), F.lit("}"),

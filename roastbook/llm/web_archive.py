@@ -23,11 +23,12 @@ def _uri(url: Column) -> Column:
     return F.replace(F.replace(F.coalesce(url, F.lit("")), F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
 
 
-def _header(kind: Column, page_id: Column, url: Column, refers_to: Column, sha1: Column, length: Column) -> Column:
+def _header(kind: Column, record: Column, date: Column, url: Column, refers_to: Column, sha1: Column, length: Column) -> Column:
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit(_END))
-    urn = lambda c: F.concat(F.lit("<urn:page:"), F.coalesce(c.cast("string"), F.lit("")), F.lit(">"))
+    urn = lambda c: F.concat(F.lit("<urn:page:"), F.coalesce(c["page_id"].cast("string"), F.lit("")), F.lit(":"), c["uuid"], F.lit(">"))
     return F.concat(
-        F.lit("WARC/1.1" + _END), line("WARC-Type", kind), line("WARC-Record-ID", urn(page_id)), line("WARC-Target-URI", _uri(url)),
+        F.lit("WARC/1.1" + _END), line("WARC-Type", kind), line("WARC-Record-ID", urn(record)), line("WARC-Date", date),
+        line("WARC-Target-URI", _uri(url)),
         F.when(
             kind == "revisit",
             F.concat(
@@ -39,24 +40,36 @@ def _header(kind: Column, page_id: Column, url: Column, refers_to: Column, sha1:
     )
 
 
-def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> None:
+def write_archive(
+    pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", fetched: Column | None = None
+) -> None:
     """Writes one record per page to a new archive at ``path``.
 
     Of records with equal payloads of 1000 bytes or more, the one with the largest id is the response and the others
     revisit it. Null pages have an empty payload. Rows that repeat an id and a payload are all responses. A null id
-    counts as the smallest and leaves the record's id empty.
+    counts as the smallest. Each record has an identifier of its own, also where page ids repeat. ``fetched`` is the
+    time at which a page was captured; without it, or where it is null, that is the time of writing.
     """
     payload = F.encode(F.coalesce(F.col(html_col), F.lit("")), "UTF-8")
-    pages = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), payload.alias("payload")).withColumn(
+    time = F.current_timestamp() if fetched is None else F.coalesce(fetched.cast("timestamp"), F.current_timestamp())
+    date = F.date_format(F.to_utc_timestamp(time, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    pages = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), date.alias("date"), payload.alias("payload")).withColumn(
         "digest", F.sha2("payload", 256)
     )
     pages.select("digest", "payload").dropDuplicates(["digest"]).write.parquet(f"{path}/payloads")
-    index = staged(pages.select("page_id", "url", "digest", F.sha1("payload").alias("sha1"), F.octet_length("payload").cast("long").alias("length")), "index")
-    responses = index.filter(F.col("length") >= LEAST_REVISIT).groupBy("digest").agg(F.max("page_id").alias("response"))
+    # Random identifiers stay what they are once the index is written.
+    index = staged(
+        pages.select(
+            F.struct("page_id", F.expr("uuid()").alias("uuid")).alias("record"), "date", "url", "digest", F.sha1("payload").alias("sha1"),
+            F.octet_length("payload").cast("long").alias("length"),
+        ),
+        "index",
+    )
+    responses = index.filter(F.col("length") >= LEAST_REVISIT).groupBy("digest").agg(F.max("record").alias("response"))
     records = index.join(responses, "digest", "left")
-    revisits = F.col("response").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("response"))
+    revisits = F.col("response").isNotNull() & ~F.col("record.page_id").eqNullSafe(F.col("response.page_id"))
     kind = F.when(revisits, "revisit").otherwise("response")
-    header = _header(kind, F.col("page_id"), F.col("url"), F.col("response"), F.col("sha1"), F.col("length"))
+    header = _header(kind, F.col("record"), F.col("date"), F.col("url"), F.col("response"), F.col("sha1"), F.col("length"))
     records.select("digest", header.alias("header")).write.parquet(f"{path}/records")
 
 
@@ -73,7 +86,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     )
     payloads = payloads.select("digest", "payload", checked.alias("payload_bytes"), F.sha1("payload").alias("payload_digest"))
     field = lambda name: F.regexp_extract("header", rf"\r\n{name}: ([^\r\n]*)\r\n", 1)
-    number = lambda name: F.regexp_extract("header", rf"\r\n{name}: <urn:page:(-?\d+)>", 1).try_cast("long")
+    number = lambda name: F.regexp_extract("header", rf"\r\n{name}: <urn:page:(-?\d+):", 1).try_cast("long")
     records = spark.read.parquet(f"{path}/records").select(
         "digest", "header", number("WARC-Record-ID").alias("page_id"), field("WARC-Target-URI").alias("url"),
         field("WARC-Type").alias("record_type"), number("WARC-Refers-To").alias("refers_to"),

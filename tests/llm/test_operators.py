@@ -1,9 +1,11 @@
 """Operators on training text against small brute-force versions. All rows are made up for the tests."""
 
+import json
 import os
 import random
 import re
 import textwrap
+import time
 from collections import Counter
 
 import numpy as np
@@ -18,7 +20,7 @@ from roastbook.llm.packing import cut, pack_documents
 from roastbook.llm.page_text import extract_text
 from roastbook.llm.private_data import find_private_data, mask
 from roastbook.llm.quality_rules import quality_rules
-from roastbook.llm.secret_scan import scan_secrets, trigram_query
+from roastbook.llm.secret_scan import RULES, scan_secrets, trigram_query
 from roastbook.llm.tool_calls import link_tool_calls
 from roastbook.llm.vector_join import similar_vectors
 from roastbook.llm.web_archive import read_archive, record_bytes, write_archive
@@ -270,3 +272,38 @@ def test_tool_calls_numbered_anew_each_turn(spark):
     assert sorted((r.call_id, r.call_turn, r.result_turn or 0, r.step) for r in got) == [
         ("call_0", 0, 1, 0), ("call_0", 2, 0, 0), ("call_0", 4, 5, 0), ("call_0", 4, 5, 0), ("call_1", 0, 0, 1), ("call_1", 2, 0, 1), ("call_1", 4, 0, 1),
     ]
+
+
+def test_odd_arguments_of_tool_calls(spark):
+    # Made up for the test: half a surrogate pair, several types, deep nesting, a number beyond doubles, control characters.
+    deep = "[" * 5000 + "]" * 5000
+    arguments = [r'{"x":"\ud800"}', '{"x":null}', '{"x":1}', deep, '{"x":1e999}', r'{"x":"\u001F\u000b"}']
+    rows = [(1, k, None, json.dumps([{"id": f"c{k}", "name": "f", "arguments": a}]), None) for k, a in enumerate(arguments)]
+    rows.append((1, 9, "\x1f\x0b \\u001F é", None, "c5"))
+    messages = spark.createDataFrame(rows, "conv_id long, turn int, content string, tool_calls string, tool_call_id string")
+    schema = {"f": {"type": "object", "properties": {"x": {"type": ["string", "null"]}}}}
+    got = {r.call_id: r for r in link_tool_calls(messages, schema).collect()}
+    assert [got[f"c{k}"].errors for k in range(6)] == [[], [], [".x: not of type string or null"], [".: nested too deeply"], [".: not JSON"], []]
+    assert json.loads(got["c0"].exchange)["arguments"] == {"x": "\ud800"} and json.loads(got["c3"].exchange)["arguments"] == deep
+    whole = {"arguments": {"x": "\x1f\x0b"}, "id": "c5", "name": "f", "result": rows[-1][2]}
+    assert got["c5"].exchange == json.dumps(whole, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+
+
+def test_archive_records_have_a_date_and_an_identifier_of_their_own(spark, tmp_path):
+    body = "y" * 1000
+    pages = spark.createDataFrame([(1, "u", body, "2024-05-06 07:08:09"), (2, "u", body, None), (2, "u", body, None), (3, "v", "z", None), (3, "v", "z", None)], "page_id long, url string, html string, at string")
+    write_archive(pages, str(tmp_path / "archive"), fetched=F.col("at"))
+    got = read_archive(spark, str(tmp_path / "archive")).collect()
+    field = lambda r, name: re.search(rf"\r\n{name}: ([^\r]*)\r\n", r.header)[1]
+    ids = [field(r, "WARC-Record-ID") for r in got]
+    assert len(set(ids)) == 5 and all(re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", field(r, "WARC-Date")) for r in got)
+    (revisit,) = [r for r in got if r.record_type == "revisit"]
+    assert field(revisit, "WARC-Date") == "2024-05-06T07:08:09Z" and field(revisit, "WARC-Refers-To") in ids and revisit.refers_to == 2
+
+
+def test_signed_tokens_take_linear_time():
+    (rule,) = [r for r in RULES if r.kind == "signed_token"]
+    token = "eyJ" + "a" * 20 + ".eyJ" + "b" * 20 + "." + "c" * 20  # made up for the test
+    start = time.process_time()
+    assert rule.spans("eyJ" * 300_000 + " " + token) == [(900_001, 900_001 + len(token))]
+    assert time.process_time() - start < 5
