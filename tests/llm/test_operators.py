@@ -307,3 +307,30 @@ def test_signed_tokens_take_linear_time():
     start = time.process_time()
     assert rule.spans("eyJ" * 300_000 + " " + token) == [(900_001, 900_001 + len(token))]
     assert time.process_time() - start < 5
+
+
+def test_budgets_are_filled_beside_a_text_that_is_a_large_part_of_its_source(spark):
+    rows = [(0, "word " * 6000, "a", 1)] + [(k, "word " * (20 + k % 60), "a", 2) for k in range(1, 280)] + [(k, "word " * 50, "b", 3) for k in range(300, 2000)]
+    rows += [(2000, "word " * 700, "c", k) for k in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _id int")
+    for seed in range(4):
+        plan = mixing_plan(docs, seed=seed).collect()
+        assert sum(r.rows for r in plan) == len(rows)
+        for source in "abc":
+            own = [r for r in plan if r.source == source]
+            left = own[0].target - sum(r.copies * r.size * r.rows for r in own)
+            least = min(r.copies for r in own)
+            assert 0 <= left + 1e-6 and left < min((r.size for r in own if r.copies == least), default=1)
+    mixed = Counter((r.doc_id, r._id) for r in mix_documents(docs, seed=3).collect())
+    want = Counter()
+    for r in plan:
+        want[r.id] += r.copies * r.rows
+    got = Counter()
+    for (key, _), n in mixed.items():
+        got[key] += n
+    assert got == +want and max(mixed.values()) <= 3 and len({n for (key, _), n in mixed.items() if key == 2000}) <= 2
+
+
+def test_mixing_nothing(docs):
+    assert mixing_plan(docs.filter("doc_id < 0")).count() == mix_documents(docs.filter("doc_id < 0")).count() == 0
+    assert mixing_plan(docs.filter("text is null")).count() == 1
