@@ -17,7 +17,7 @@ from roastbook.llm.components import connected_components
 from roastbook.llm.jaccard_join import ngram_jaccard_join
 from roastbook.llm.mixing import mix_documents, mixing_plan
 from roastbook.llm.packing import cut, pack_documents
-from roastbook.llm.page_text import extract_text
+from roastbook.llm.page_text import align, extract_text, parse
 from roastbook.llm.private_data import find_private_data, mask
 from roastbook.llm.quality_rules import quality_rules
 from roastbook.llm.secret_scan import RULES, scan_secrets, trigram_query
@@ -334,3 +334,64 @@ def test_budgets_are_filled_beside_a_text_that_is_a_large_part_of_its_source(spa
 def test_mixing_nothing(docs):
     assert mixing_plan(docs.filter("doc_id < 0")).count() == mix_documents(docs.filter("doc_id < 0")).count() == 0
     assert mixing_plan(docs.filter("text is null")).count() == 1
+
+
+def _page_texts(spark, pages: list[str], host: str = "http://a.example/") -> list[str]:
+    rows = [(k, host, page) for k, page in enumerate(pages)]
+    return [r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
+
+
+def test_each_layout_of_a_host_has_its_template(spark):
+    one = "<body><div>Open every day</div><div class=text><p>{}</p></div>"
+    two = "<body><section><p>{}</p></section><section><div>Written by our team</div></section>"
+    assert _page_texts(spark, [(one if k % 5 < 3 else two).format(f"Text {k}.") for k in range(20)]) == [f"Text {k}." for k in range(20)]
+    # Copies of one page are no evidence.
+    assert _page_texts(spark, [one.format("Same.")] * 12) == ["Open every day\nSame."] * 12
+
+
+def test_names_hide_only_what_they_name(spark):
+    page = (
+        "<div class='widget-content'><p>One</p></div><section id='related-work'><p>Two</p></section><div class='post sidebar'><h1>Three</h1></div>"
+        "<div class='site-sidebar-left'>x</div><div id=comment-list>y</div><div class='has-sidebar'>Four</div>"
+    )
+    assert _page_texts(spark, [page]) == ["One\nTwo\nThree\nFour"]
+
+
+def test_deep_and_wide_pages(spark):
+    thread = "<div id=comments>" + "<div>" * 3000 + "reply" + "</div>" * 3000 + "<p>last reply</p></div>"
+    wide = "".join(f"<p>{k}</p><ul><li>x{k}</li></ul>" for k in range(1500))
+    pages = [f"<body><div>Notice to all</div><p>Text {k}</p>{thread}{'<p>more</p><pre>z</pre>' * (k % 2)}{wide if k < 2 else ''}<p>End {k}</p>" for k in range(4)]
+    texts = _page_texts(spark, pages)
+    assert all("reply" not in t and "Notice" not in t and t.startswith(f"Text {k}\n") and t.endswith(f"End {k}") for k, t in enumerate(texts))
+    assert "\n1499\nx1499\n" in texts[0] and "\nmore\nz\n" in texts[1]
+
+
+def test_unclosed_tags_take_linear_time():
+    start = time.process_time()
+    for piece in ("<a ", '<a ">" ', "<a x='", "<!", "<title>", "</p", "<div>", "<p></div>"):
+        parse(piece * 50_000)
+    assert time.process_time() - start < 20
+
+
+def _largest_match(a, b) -> int:
+    """Simple tree matching as defined."""
+    if (a.tag, a.hidden) != (b.tag, b.hidden):
+        return 0
+    rows = [[0] * (len(b.children) + 1) for _ in range(len(a.children) + 1)]
+    for i, x in enumerate(a.children):
+        for j, y in enumerate(b.children):
+            rows[i + 1][j + 1] = max(rows[i][j + 1], rows[i + 1][j], rows[i][j] + _largest_match(x, y))
+    return 1 + rows[-1][-1]
+
+
+def test_alignment_is_the_largest_match():
+    r = random.Random(4)
+
+    def tree(level: int) -> str:
+        tag = r.choice(["div", "section", "ul"])
+        return f"<{tag}>{''.join(tree(level - 1) for _ in range(r.randint(0, 4))) if level else 'x'}</{tag}>"
+
+    for _ in range(150):
+        a, b = parse(tree(3)), parse(tree(3))
+        pairs = align(a, b)
+        assert len(pairs) == _largest_match(a, b) and all((x.tag, x.hidden) == (y.tag, y.hidden) for x, y in pairs)
