@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import html
+import json
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -145,7 +146,7 @@ def _in_order(root: Node) -> list[Node]:
 
 
 def _finish(root: Node) -> None:
-    """Settles what is hidden, and merges neighbours of one kind without children, as a wrapper has them any number of times."""
+    """Settles what is hidden and empties it, and merges neighbours of one kind without children, as a wrapper has them any number of times."""
     nodes, titled = _in_order(root), set()
     for node in reversed(nodes):
         # A part that holds the main element or the title is no sidebar, whatever its name.
@@ -156,20 +157,18 @@ def _finish(root: Node) -> None:
         for child in node.children:
             child.hidden = child.hidden or node.hidden
     for node in reversed(nodes):
+        if node.hidden:
+            node.texts, node.children = [], []
         children: list[Node] = []
         for child in node.children:
             last = children[-1] if children else None
-            if last and not child.children and not last.children and _kind(last) == _kind(child):
+            if last and not child.children and not last.children and (last.tag, last.hidden) == (child.tag, child.hidden):
                 last.texts += child.texts
             else:
                 children.append(child)
         node.children = children
 
 
-def _kind(node: Node) -> tuple[str, bool]:
-    return node.tag, node.hidden or node.named
-
-
 def layout(root: Node) -> str:
     """The visible containers near the root with their names, in order; repeated neighbours and numbers in names don't count."""
     parts, waiting = [], [(root, 0)]
@@ -185,9 +184,30 @@ def layout(root: Node) -> str:
     return "\n".join(parts)
 
 
+def packed(root: Node) -> str:
+    """The tree as JSON: its nodes in order, each with its number of children."""
+    return json.dumps([(n.tag, n.hidden, len(n.children), n.texts) for n in _in_order(root)], ensure_ascii=False, separators=(",", ":"))
+
+
+def unpacked(tree: str) -> Node:
+    """The tree that was packed, without names."""
+    top = Node("")
+    waiting = [(top, 1)]
+    for tag, hidden, children, texts in json.loads(tree):
+        node = Node(tag, hidden=hidden)
+        node.texts = texts
+        parent, left = waiting.pop()
+        parent.children.append(node)
+        if left > 1:
+            waiting.append((parent, left - 1))
+        if children:
+            waiting.append((node, children))
+    return top.children[0]
+
+
 @lru_cache(maxsize=256)
-def _reference(page: str) -> Node:
-    root = parse(page)
+def _reference(tree: str) -> Node:
+    root = unpacked(tree)
     for number, node in enumerate(_in_order(root)):
         node.number = number
     return root
@@ -279,24 +299,30 @@ def align(page: Node, reference: Node) -> list[tuple[Node, Node]]:
     return pairs
 
 
-def _layouts(pages: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _trees(pages: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches with the layout and the packed tree of each page in place of its HTML; both are null for empty pages."""
     for batch in pages:
-        keys = [hashlib.md5(layout(parse(page)).encode("utf-8", "replace")).hexdigest() if page else "" for page in batch.column("html").to_pylist()]
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(keys, pa.string())], [*batch.schema.names, "layout"])
+        roots = [parse(page) if page else None for page in batch.column("html").to_pylist()]
+        layouts = [root and hashlib.md5(layout(root).encode()).hexdigest() for root in roots]
+        rest = [c for c in batch.schema.names if c != "html"]
+        yield pa.RecordBatch.from_arrays(
+            [*map(batch.column, rest), pa.array(layouts, pa.string()), pa.array([root and packed(root) for root in roots], pa.string())],
+            [*rest, "layout", "tree"],
+        )
 
 
 def _constant(pages: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(wrapper, node, text, pages): texts that pages share with their layout's reference at the same node."""
     for batch in pages:
         found: Counter = Counter()
-        for wrapper, page, reference in zip(*(batch.column(k).to_pylist() for k in range(3))):
-            for a, b in align(parse(page), _reference(reference)):
-                if not a.hidden:
-                    found.update((wrapper, b.number, text) for text in {t for _, t in a.texts} & {t for _, t in b.texts})
+        for wrapper, tree, reference, part in zip(*(batch.column(c).to_pylist() for c in ("wrapper", "tree", "reference", "part"))):
+            for a, b in align(unpacked(tree), _reference(reference)):
+                for text in {t for _, t in a.texts} & {t for _, t in b.texts}:
+                    found[wrapper, b.number, text] += part
         rows = list(found)
         yield pa.RecordBatch.from_arrays(
             [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int64()), pa.array([r[2] for r in rows], pa.string()),
-             pa.array([found[r] for r in rows], pa.int64())],
+             pa.array([found[r] for r in rows], pa.float64())],
             ["wrapper", "node", "text", "pages"],
         )
 
@@ -304,18 +330,12 @@ def _constant(pages: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _content(pages: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in pages:
         texts = []
-        for page, reference, template in zip(*(batch.column(k).to_pylist() for k in (2, 3, 4))):
-            tree, constant = parse(page or ""), {}
+        for packed_tree, reference, template in zip(*(batch.column(c).to_pylist() for c in ("tree", "reference", "template"))):
+            tree, constant, known = unpacked(packed_tree) if packed_tree else Node(""), {}, set()
             if template:
                 known = {(t["node"], t["text"]) for t in template}
                 constant = {id(a): b.number for a, b in align(tree, _reference(reference))}
-            blocks, waiting = [], [tree]
-            while waiting:
-                node = waiting.pop()
-                waiting += node.children
-                if not node.hidden:
-                    at = constant.get(id(node))
-                    blocks += [(k, t) for k, t in node.texts if at is None or (at, t) not in known]
+            blocks = [(k, t) for node in _in_order(tree) for k, t in node.texts if (constant.get(id(node)), t) not in known]
             texts.append("\n".join(t for _, t in sorted(blocks)))
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
@@ -329,30 +349,29 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     """
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1))
     id_type = pages.schema[id_col].dataType.simpleString()
-    rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"), host.alias("host"))
-    rows = staged(
-        rows.mapInArrow(_layouts, f"page_id {id_type}, url string, html string, host string, layout string")
-        .withColumns({"wrapper": F.when((F.col("host") != "") & (F.col("layout") != ""), F.xxhash64("host", "layout")), "page": F.xxhash64("html")})
-        .drop("host", "layout"),
-        "layouts",
-    )
-    # One row of each page, by hashes alone.
-    distinct = rows.filter("wrapper is not null").groupBy("wrapper", "page").agg(F.count("*").alias("copies"))
-    chosen = distinct.groupBy("wrapper").agg(F.min("page").alias("page"), F.count("*").alias("of")).filter(F.col("of") >= LEAST_PAGES)
-    references = staged(rows.join(chosen, ["wrapper", "page"]).groupBy("wrapper", "of").agg(F.min("html").alias("reference")), "references")
-    shared = rows.join(references, "wrapper").select("wrapper", "html", "reference", "page")
-    copies = distinct.filter("copies > 1").select("wrapper", "page")
-    once = shared.join(copies, ["wrapper", "page"], "left_anti").unionByName(
-        shared.join(copies, ["wrapper", "page"], "left_semi").dropDuplicates(["wrapper", "page"])
+    rows = pages.select(
+        F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"), host.alias("host"), F.xxhash64(html_col).alias("page")
+    ).mapInArrow(_trees, f"page_id {id_type}, url string, host string, page long, layout string, tree string")
+    wrapper = F.when((F.col("host") != "") & F.col("layout").isNotNull(), F.xxhash64("host", "layout"))
+    rows = staged(rows.withColumn("wrapper", wrapper).drop("host", "layout"), "trees")
+
+    # Small tables are staged: their size is then known, and they are sent to the pages, not the pages to them.
+    distinct = staged(rows.filter("wrapper is not null").groupBy("wrapper", "page").agg(F.count("*").alias("copies")), "distinct-pages")
+    chosen = staged(distinct.groupBy("wrapper").agg(F.min("page").alias("page"), F.count("*").alias("of")).filter(F.col("of") >= LEAST_PAGES), "chosen")
+    references = staged(rows.join(chosen, ["wrapper", "page"]).groupBy("wrapper", "of").agg(F.min("tree").alias("reference")), "references")
+    copied = staged(distinct.filter("copies > 1"), "copied-pages")
+    constant = (
+        rows.join(references, "wrapper").join(copied, ["wrapper", "page"], "left")
+        .select("wrapper", "tree", "reference", (1 / F.coalesce("copies", F.lit(1))).alias("part"))
+        .mapInArrow(_constant, "wrapper long, node long, text string, pages double")
     )
-    constant = once.select("wrapper", "html", "reference").mapInArrow(_constant, "wrapper long, node long, text string, pages long")
     template = (
         constant.groupBy("wrapper", "node", "text").agg(F.sum("pages").alias("pages")).join(references.select("wrapper", "of"), "wrapper")
-        .filter(F.col("pages") >= TEMPLATE_SHARE * F.col("of"))
+        .filter(F.col("pages") >= TEMPLATE_SHARE * F.col("of") - 1e-6)
         .groupBy("wrapper").agg(F.collect_list(F.struct("node", "text")).alias("template"))  # at most the texts of one page
     )
     wrappers = staged(template.join(references, "wrapper").select("wrapper", "reference", "template"), "wrappers")
-    return rows.join(wrappers, "wrapper", "left").select("page_id", "url", "html", "reference", "template").mapInArrow(
+    return rows.join(wrappers, "wrapper", "left").select("page_id", "url", "tree", "reference", "template").mapInArrow(
         _content, f"page_id {id_type}, url string, text string"
     )
 
