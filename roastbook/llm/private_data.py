@@ -33,29 +33,50 @@ _BYTE = r"0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 #: Characters before and after an entity in which terms are looked for.
 NEAR = 80
 TERM = r"\p{L}[\p{L}\p{N}'-]{2,}+"
-#: An entity and a term must meet in so many different texts.
-LEAST_TOGETHER = 5
+#: An entity and a term must meet in so many different surroundings: every rare word stands beside some entity once.
+LEAST_TOGETHER = 2
+#: Matches whose places are summed up one by one; longer lists are put together from such pieces.
+PIECE = 256
 #: Share of an entity's information that a term may reveal.
 MOST_REVEALED = 0.9
 
 
+def _with(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is computed once however often the body names it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def _matches(text: Column, pattern: str, wanted: Callable[[Column], Column] = lambda value: F.lit(True)) -> Column:
-    """(start, end, value) of every wanted match, in code points: the lengths of matches and of what lies between them add up."""
+    """(start, end, value) of every wanted match, in code points: the lengths of matches and of what lies between them add up.
+
+    Each step of an aggregation copies what it has gathered, so long lists of matches are gathered in pieces.
+    """
     parts = F.arrays_zip(F.split(text, pattern).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), 0).alias("value"))
-    span = "struct<start:long,end:long,value:string>"
-    found = F.aggregate(
-        F.filter(parts, lambda p: p["value"].isNotNull()),
-        F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(f"array<{span}>").alias("spans")),
-        lambda seen, p: F.struct(
+    none = F.array().cast("array<struct<start:long,end:long,value:string>>")
+
+    def placed(start: Column, end: Column, value: Column) -> Column:
+        return F.struct(start.cast("long").alias("start"), end.cast("long").alias("end"), value.alias("value"))
+
+    def gather(piece: Column) -> Column:
+        return F.aggregate(piece, F.struct(F.lit(0).cast("long").alias("at"), none.alias("spans")), lambda seen, p: F.struct(
             (seen["at"] + F.length(p["gap"]) + F.length(p["value"])).alias("at"),
-            F.when(wanted(p["value"]), F.concat(seen["spans"], F.array(F.struct(
-                (seen["at"] + F.length(p["gap"])).alias("start"), (seen["at"] + F.length(p["gap"]) + F.length(p["value"])).alias("end"),
-                p["value"].alias("value"),
+            F.when(wanted(p["value"]), F.concat(seen["spans"], F.array(placed(
+                seen["at"] + F.length(p["gap"]), seen["at"] + F.length(p["gap"]) + F.length(p["value"]), p["value"]
             )))).otherwise(seen["spans"]).alias("spans"),
-        ),
-        lambda seen: seen["spans"],
-    )
-    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(f"array<{span}>"))
+        ))
+
+    def gather_all(parts: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(parts), F.lit(1)), F.lit(PIECE))
+        return F.transform(firsts, lambda first: gather(F.slice(parts, first, F.lit(PIECE))))
+
+    def shifted(pieces: Column) -> Column:
+        before = lambda k: F.aggregate(F.slice(pieces, F.lit(1), k), F.lit(0).cast("long"), lambda total, piece: total + piece["at"])
+        return F.flatten(F.transform(pieces, lambda piece, k: _with(
+            before(k), lambda at: F.transform(piece["spans"], lambda s: placed(s["start"] + at, s["end"] + at, s["value"]))
+        )))
+
+    found = _with(_with(F.filter(parts, lambda p: p["value"].isNotNull()), gather_all), shifted)
+    return F.when(text.rlike(pattern), found).otherwise(none)
 
 
 def _valid(kind: str, value: Column) -> Column:
@@ -99,8 +120,9 @@ def _revealing(near: DataFrame, docs: DataFrame, texts: int) -> DataFrame:
     """The terms that reveal more of some entity than allowed."""
     # Copies of one text are one observation, however many there are, in each of the counts.
     entities = near.groupBy("entity").agg(F.count_distinct("text_key").alias("with_entity"))
-    pairs = near.groupBy("entity", "term").agg(F.count_distinct("text_key").alias("together"))
-    pairs = staged(pairs.filter(F.col("together") >= LEAST_TOGETHER), "pairs")
+    # Near copies differ in a few words, but hardly in what surrounds the entity.
+    pairs = near.groupBy("entity", "term").agg(F.count_distinct("text_key").alias("together"), F.count_distinct("surroundings").alias("surroundings"))
+    pairs = staged(pairs.filter(F.least("together", "surroundings") >= LEAST_TOGETHER).drop("surroundings"), "pairs")
     if pairs.isEmpty():
         return pairs.select("term")
     counts = docs.select("text_key", F.explode(_terms(F.col("text"))).alias("term")).join(
@@ -125,15 +147,15 @@ def find_private_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         lambda s: F.struct(F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value")),
     )
     found = found.withColumn("base", F.concat(*map(labelled, PATTERNS)))
-    near = F.flatten(F.transform("base", lambda s: F.transform(
-        _terms_near(F.col("text"), s), lambda t: F.struct(F.lower(s["value"]).alias("entity"), t.alias("term"))
-    )))
+    near = F.transform("base", lambda s: F.struct(F.lower(s["value"]).alias("entity"), _terms_near(F.col("text"), s).alias("terms")))
     found = staged(
         found.select("id", "text", "base", F.when(F.size("base") > 0, near).alias("near"), _text_key(F.col("text")).alias("text_key"))
         .withColumn("row", F.monotonically_increasing_id()),
         "private-data",
     )
-    near = found.filter("near is not null").select("text_key", F.inline("near"))
+    near = found.filter("near is not null").select("text_key", F.inline("near")).select(
+        "text_key", "entity", F.xxhash64("terms").alias("surroundings"), F.explode("terms").alias("term")
+    )
     # Staged tables have a known size, so small ones are broadcast and the texts are not shuffled.
     revealing = staged(_revealing(near, found, found.select("text_key").distinct().count()), "revealing")
     terms = found.select("row", F.explode(_terms(F.col("text"))).alias("term")).join(revealing, "term", "left_semi")

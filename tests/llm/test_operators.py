@@ -395,3 +395,14 @@ def test_alignment_is_the_largest_match():
         a, b = parse(tree(3)), parse(tree(3))
         pairs = align(a, b)
         assert len(pairs) == _largest_match(a, b) and all((x.tag, x.hidden) == (y.tag, y.hidden) for x, y in pairs)
+
+
+def test_two_texts_are_enough_to_reveal_an_address(spark):
+    # Names and addresses are made up for the test.
+    near = [f"{prose(k, 30)} Write to Brunhilde at b.k@mail.example.org today. {prose(50 + k, 30)}" for k in range(2)]
+    copy = f"{prose(7, 60)} Ask Kunigunde at k.g@mail.example.org about it. {prose(8, 60)}"
+    rows = [*enumerate(near), (10, copy), (11, copy.replace(copy.split()[3], "changed", 1)), (12, copy.replace(copy.split()[9], "changed", 1))]
+    rows += [(k, f"{prose(k, 30)} Write to us at any time today.") for k in range(100, 300)]
+    for r in find_private_data(spark.createDataFrame(rows, "doc_id int, text string")).collect():
+        found = {dict(rows)[r.doc_id][s.start : s.end] for s in r.spans if s.kind == "term"}
+        assert found == ({"Brunhilde"} if r.doc_id < 2 else set())
