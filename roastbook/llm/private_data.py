@@ -32,6 +32,8 @@ PATTERNS = {
 _BYTE = r"0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 #: Characters before and after an entity in which terms are looked for.
 NEAR = 80
+#: Characters of a block of text.
+BLOCK = 2000
 TERM = r"\p{L}[\p{L}\p{N}'-]{2,}+"
 #: An entity and a term must meet in so many different surroundings: every rare word stands beside some entity once.
 LEAST_TOGETHER = 2
@@ -89,10 +91,20 @@ def _valid(kind: str, value: Column) -> Column:
     }[kind]
 
 
-def _terms_near(text: Column, span: Column) -> Column:
+def _blocks(text: Column) -> Column:
+    """``text`` in blocks, so that what stands near a span is read from few characters, not from the start of a long text."""
+    firsts = F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1)), F.lit(BLOCK))
+    return F.transform(firsts, lambda first: F.substring(text, first, F.lit(BLOCK)))
+
+
+def _terms_near(blocks: Column, span: Column) -> Column:
     """The words close to a span, in lower case; a word cut by the edge of the surroundings is left out."""
     first = F.greatest(span["start"] - NEAR, F.lit(0))
-    before, after = F.substring(text, (first + 1).cast("int"), (span["start"] - first).cast("int")), F.substring(text, (span["end"] + 1).cast("int"), F.lit(NEAR))
+    block = F.floor(first / BLOCK).cast("int")
+    last = F.floor((span["end"] + NEAR) / BLOCK).cast("int")
+    text, skipped = F.array_join(F.slice(blocks, block + 1, last - block + 1), ""), block * BLOCK
+    before = F.substring(text, (first - skipped + 1).cast("int"), (span["start"] - first).cast("int"))
+    after = F.substring(text, (span["end"] - skipped + 1).cast("int"), F.lit(NEAR))
     whole = F.concat(
         F.filter(_matches(before, TERM), lambda s: (s["start"] > 0) | (first == 0)), F.filter(_matches(after, TERM), lambda s: s["end"] < NEAR)
     )
@@ -147,7 +159,9 @@ def find_private_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         lambda s: F.struct(F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value")),
     )
     found = found.withColumn("base", F.concat(*map(labelled, PATTERNS)))
-    near = F.transform("base", lambda s: F.struct(F.lower(s["value"]).alias("entity"), _terms_near(F.col("text"), s).alias("terms")))
+    near = _with(_blocks(F.col("text")), lambda blocks: F.transform(
+        "base", lambda s: F.struct(F.lower(s["value"]).alias("entity"), _terms_near(blocks, s).alias("terms"))
+    ))
     found = staged(
         found.select("id", "text", "base", F.when(F.size("base") > 0, near).alias("near"), _text_key(F.col("text")).alias("text_key"))
         .withColumn("row", F.monotonically_increasing_id()),

@@ -406,3 +406,11 @@ def test_two_texts_are_enough_to_reveal_an_address(spark):
     for r in find_private_data(spark.createDataFrame(rows, "doc_id int, text string")).collect():
         found = {dict(rows)[r.doc_id][s.start : s.end] for s in r.spans if s.kind == "term"}
         assert found == ({"Brunhilde"} if r.doc_id < 2 else set())
+
+
+def test_many_addresses_in_one_text(spark):
+    text = " ".join(f"é{k} a{k}@mail.example.org," for k in range(5_000))  # made up for the test
+    start = time.time()
+    (row,) = find_private_data(spark.createDataFrame([(1, text)], "doc_id int, text string")).collect()
+    assert [(s.start, s.end) for s in row.spans] == [m.span() for m in re.finditer(r"a\d+@mail\.example\.org", text)]
+    assert time.time() - start < 60
