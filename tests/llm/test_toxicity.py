@@ -47,6 +47,31 @@ def test_unseen_documents_are_judged_well_and_reruns_agree(spark, folder):
     assert sorted(map(repr, rows)) == sorted(map(repr, again))
 
 
+def test_every_part_and_long_texts_are_learned_from(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(toxicity, "PART_DOCUMENTS", 900)
+    r = random.Random(8)
+    docs = [(k, text(r, k % 3 == 0) + " plain words" * (1800 if k % 3 == 0 else 1), "en") for k in range(2400)]
+    spark.createDataFrame(docs, "doc_id long, text string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.range(2400).selectExpr("id as doc_id", "int(id % 3 = 0) as toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    judged = document_toxicity(spark, str(tmp_path)).filter("held_out").collect()
+    assert sum(r.predicted == (r.doc_id % 3 == 0) for r in judged) / len(judged) > 0.95
+
+
+def test_thresholds_balance_precision_and_recall_over_all_judged_documents(spark):
+    r = random.Random(4)
+    rows = [(k, ["en", None][k % 2], r.randint(0, 99) / 100) for k in range(400)]
+    toxic = [int(score + r.uniform(-0.3, 0.3) > 0.6) for _, _, score in rows]
+    got = toxicity._thresholds(spark.createDataFrame([(*row, t) for row, t in zip(rows, toxic)], "id long, lang string, score double, toxic int"))
+    assert set(got) == {"", "en"}
+
+    def both(cut: float, own: list[int]) -> float:
+        found = [k for k in own if rows[k][2] >= cut]
+        return 2 * sum(toxic[k] for k in found) / max(1, len(found) + sum(toxic[k] for k in own))
+
+    for lang, own in {"": range(400), "en": range(0, 400, 2)}.items():
+        assert both(got[lang], own) == pytest.approx(max(both(cut / 100, own) for cut in range(101)))
+
+
 def test_filters_equal_a_loop_over_words(monkeypatch):
     monkeypatch.setattr(toxicity, "CHUNK_WORDS", 7)
     r = random.Random(5)
