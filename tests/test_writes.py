@@ -12,6 +12,7 @@ from roastbook.plans import runs as R
 from roastbook.schema import TABLES
 from roastbook.sources.store import VersionedStore
 from roastbook.sources.tables import Tables
+from tests.builders import facts, table
 
 
 @pytest.fixture(scope="module")
@@ -60,3 +61,20 @@ def test_stored_deals_can_be_allocated(spark, sf):
 def test_month_close_does_not_shuffle_the_ledger(spark, sf):
     plan = month_end.close_period(spark, sf)._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"BroadcastHashJoin \[plan_version[^\n]*LeftAnti", plan)
+
+
+def test_the_ledger_is_not_shuffled_to_find_the_rows_of_planned_versions(spark, tmp_path):
+    """Shuffled by version, all rows of one version would meet in one task."""
+    made_up = {
+        "submissions": [{"workbook": "w", "job": "sales_volume", "plan_version": "FC", "country": "NL", "from_period": 201801, "to_period": 201812}],
+        "plan_versions": [{"plan_version": "FC", "from_period": 201801, "to_period": 201812}],
+        "sheet_cells": [{"workbook": "w", "sheet": "Sales", "row": 2, "col": 8, "value": "201801"}],
+    }
+    for name, rows in made_up.items():
+        table(spark, name, rows).write.parquet(f"{tmp_path}/{name}.parquet")
+    facts(spark, [{"plan_version": v, "country": "NL", "period": 201712} for v in ("FC", "OLD")]).write.parquet(f"{tmp_path}/plan_facts.parquet")
+    t = Tables(spark, str(tmp_path))
+    versions = R.volume_planning_runs(t).select("plan_version").distinct()
+    assert [r.plan_version for r in versions.collect()] == ["FC"]
+    plan = t.plan_facts.join(versions, "plan_version", "left_semi")._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
