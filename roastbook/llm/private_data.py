@@ -128,7 +128,7 @@ def _text_key(text: Column) -> Column:
     return F.xxhash64(words(F.lower(text)))
 
 
-def _revealing(near: DataFrame, docs: DataFrame, texts: int) -> DataFrame:
+def _revealing(near: DataFrame, docs: DataFrame) -> DataFrame:
     """The terms that reveal more of some entity than allowed."""
     # Copies of one text are one observation, however many there are, in each of the counts.
     entities = near.groupBy("entity").agg(F.count_distinct("text_key").alias("with_entity"))
@@ -137,11 +137,15 @@ def _revealing(near: DataFrame, docs: DataFrame, texts: int) -> DataFrame:
     pairs = staged(pairs.filter(F.least("together", "surroundings") >= LEAST_TOGETHER).drop("surroundings"), "pairs")
     if pairs.isEmpty():
         return pairs.select("term")
-    counts = docs.select("text_key", F.explode(_terms(F.col("text"))).alias("term")).join(
-        pairs.select("term").distinct(), "term", "left_semi"
-    ).groupBy("term").agg(F.count_distinct("text_key").alias("with_term"))
-    content = F.log(F.lit(float(texts)) / F.col("with_entity"))
-    information = F.log(F.lit(float(texts)) * F.col("together") / (F.col("with_entity") * F.col("with_term")))
+    firsts = staged(docs.groupBy("text_key").agg(F.min("row").alias("first"), F.count("*").alias("copies")), "texts")
+    copies = docs.select("row", "text_key").join(firsts.filter("copies > 1"), "text_key").filter("row <> first").select("row")
+    # With one row for each text, rows can be counted where they lie: a task passes on each of its terms once, not once for each text.
+    counts = docs.select("row", _terms(F.col("text")).alias("terms")).join(staged(copies, "copies"), "row", "left_anti").select(
+        F.explode("terms").alias("term")
+    ).groupBy("term").agg(F.count("*").alias("with_term"))
+    texts = float(firsts.count())
+    content = F.log(F.lit(texts) / F.col("with_entity"))
+    information = F.log(F.lit(texts) * F.col("together") / (F.col("with_entity") * F.col("with_term")))
     return pairs.join(entities, "entity").join(counts, "term").filter((content > 0) & (information >= MOST_REVEALED * content)).select("term").distinct()
 
 
@@ -171,7 +175,7 @@ def find_private_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         "text_key", "entity", F.xxhash64("terms").alias("surroundings"), F.explode("terms").alias("term")
     )
     # Staged tables have a known size, so small ones are broadcast and the texts are not shuffled.
-    revealing = staged(_revealing(near, found, found.select("text_key").distinct().count()), "revealing")
+    revealing = staged(_revealing(near, found), "revealing")
     terms = found.select("row", F.explode(_terms(F.col("text"))).alias("term")).join(revealing, "term", "left_semi")
     terms = staged(terms.groupBy("row").agg(F.collect_list("term").alias("terms")), "terms")
     none = F.array().cast("array<struct<kind:string,start:long,end:long>>")

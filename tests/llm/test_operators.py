@@ -18,7 +18,7 @@ from roastbook.llm.jaccard_join import ngram_jaccard_join
 from roastbook.llm.mixing import mix_documents, mixing_plan
 from roastbook.llm.packing import cut, pack_documents
 from roastbook.llm.page_text import align, extract_text, parse
-from roastbook.llm.private_data import find_private_data, mask
+from roastbook.llm.private_data import _revealing, find_private_data, mask
 from roastbook.llm.quality_rules import quality_rules
 from roastbook.llm.secret_scan import RULES, scan_secrets, trigram_query
 from roastbook.llm.tool_calls import link_tool_calls
@@ -414,3 +414,12 @@ def test_many_addresses_in_one_text(spark):
     (row,) = find_private_data(spark.createDataFrame([(1, text)], "doc_id int, text string")).collect()
     assert [(s.start, s.end) for s in row.spans] == [m.span() for m in re.finditer(r"a\d+@mail\.example\.org", text)]
     assert time.time() - start < 60
+
+
+def test_terms_are_counted_before_they_are_exchanged(spark):
+    rows = [(k, k % 50, f"{prose(k % 50, 20)} Brunhilde") for k in range(60)]
+    docs = spark.createDataFrame(rows, "row long, text_key long, text string")
+    near = docs.select("text_key", F.lit("b.k@mail.example.org").alias("entity"), F.col("row").alias("surroundings"), F.lit("brunhilde").alias("term"))
+    terms = _revealing(near.filter("text_key < 5"), docs)
+    assert not re.search(r"hashpartitioning\(term#\d+, text_key", terms._jdf.queryExecution().executedPlan().toString())
+    assert terms.count() == 0  # all 50 texts hold the name, 5 the address
