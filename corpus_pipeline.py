@@ -32,7 +32,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     order = rows.select("_row", F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), "_row").alias("order"))
     groups = ngram_jaccard_join(rows, "_row").join(order, "_row")
     first = groups.groupBy("component_id").agg(F.min("order").getField("_row").alias("_row"))
-    return rows.join(first, "_row", "left_semi").select(*docs.columns)
+    # A staged table has a known size: a small one is broadcast and the texts are not shuffled.
+    return rows.join(staged(first.select("_row"), "first"), "_row", "left_semi").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -291,23 +291,25 @@ def _candidates(tiles: DataFrame, classes: DataFrame, components: DataFrame, per
 def _linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs that reach the threshold, by intersecting their sorted shingle arrays.
 
-    Texts travel to the pairs, not shingles: they take a fraction of the room once compressed, and are quick to cut again.
+    Texts travel to the pairs, not shingles: they take a fraction of the room once compressed, and are quick to cut again. Those of
+    ``a`` are read together with their pairs and go straight to ``b``, which many pairs share.
     """
     pairs = staged(pairs, "pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct()
-    wanted = staged(wanted.join(classes.select("row", "id", "digest"), "row"), "wanted")
+    keys = classes.select("row", "id", "digest")
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             digests = [hashlib.blake2b(x.tobytes(), digest_size=16).digest() for x in shingle_sets(batch.column(1), words)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(digests, pa.binary())], ["id", "text", "digest"])
 
-    ids = wanted.select("id").distinct()
-    if wanted.count() <= BROADCAST_ROWS:  # spares a shuffle of all texts
-        ids = F.broadcast(ids)
-    texts = docs.join(ids, "id", "left_semi").select("id", "text")
-    # Repeated rows give the same text again; one of them is enough.
-    texts = texts.mapInArrow(digest, "id long, text string, digest binary").join(wanted, ["id", "digest"]).select("row", "text")
+    def with_text(wanted: DataFrame) -> DataFrame:
+        wanted = staged(wanted, "wanted")
+        ids = staged(wanted.select("id").distinct(), "ids")
+        if ids.count() <= BROADCAST_ROWS:  # spares a shuffle of all texts
+            ids = F.broadcast(ids)
+        texts = docs.join(ids, "id", "left_semi").select("id", "text")
+        # Repeated rows give the same text again; one of them is enough.
+        return texts.mapInArrow(digest, "id long, text string, digest binary").join(wanted, ["id", "digest"]).drop("id", "digest")
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -318,8 +320,9 @@ def _linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int, p
                 keep.append((100 + percent) * common >= percent * (len(x) + len(y)))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    texts = staged(texts, "texts")
-    both = pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b").select("a", "b", "x", "y")
+    left = with_text(pairs.join(keys.withColumnRenamed("row", "a"), "a")).withColumnRenamed("text", "x")
+    right = with_text(pairs.select("b").distinct().join(keys.withColumnRenamed("row", "b"), "b")).withColumnRenamed("text", "y")
+    both = left.join(right, "b").select("a", "b", "x", "y")
     return both.mapInArrow(check, "a long, b long")
 
 
@@ -342,10 +345,12 @@ def ngram_jaccard_join(
     signed = _signatures(docs, words, percent, _frequent_shingles(docs.select("text"), words))
     narrow = signed.select("row", "id", "n_shingles", "digest")
     # A row with an id stands for its class, as links are checked on the text found by that id.
-    representatives = narrow.filter("digest is not null").groupBy("digest").agg(
-        F.coalesce(F.min(F.when(F.col("id").isNotNull(), F.col("row"))), F.min("row")).alias("class")
-    )
-    classes = signed.join(representatives.select(F.col("class").alias("row")), "row", "left_semi").filter("id is not null")
+    representatives = staged(narrow.filter("digest is not null").groupBy("digest").agg(
+        F.coalesce(F.min(F.when(F.col("id").isNotNull(), F.col("row"))), F.min("row")).alias("class"), F.count("*").alias("members")
+    ), "representatives")
+    # Copies are fewer than classes; while their list is small enough to be broadcast, signatures are not shuffled to tell them apart.
+    copies = narrow.join(representatives.filter("members > 1"), "digest").filter("row <> class").select("row")
+    classes = signed.join(staged(copies, "copies"), "row", "left_anti").filter("id is not null and digest is not null")
     tiles = _tiles(classes)
     anchors = _anchors(tiles, classes, percent)
     first = anchors.groupBy(F.col("row").alias("a")).agg(F.max(F.struct("votes", "anchor")).getField("anchor").alias("b"))
@@ -356,7 +361,7 @@ def ngram_jaccard_join(
     rest = _linked(_with_room(candidates, classes, percent), classes, docs, words, percent)
     components = connected_components(near.union(rest))
     labelled = (
-        narrow.join(representatives, "digest", "left").join(components.toDF("class", "component"), "class", "left")
+        narrow.join(representatives.drop("members"), "digest", "left").join(components.toDF("class", "component"), "class", "left")
         .withColumn("component", F.coalesce("component", "class", "row"))
     )
     smallest = labelled.groupBy("component").agg(F.min("id").alias("component_id"))

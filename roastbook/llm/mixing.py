@@ -59,17 +59,22 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHTS,
     return sources.select("source", number.alias("number"), "documents", "source_size", target.alias("target"))
 
 
-def _keyed(sizes: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
-    """``sizes`` with what their source gets, their sampling key and its bucket.
-
-    Buckets follow the distribution that the source's weights give its keys, so they hold about equally many documents.
-    """
+def _with_levels(sizes: DataFrame, targets: DataFrame) -> DataFrame:
+    """``targets`` with ``levels``: how many documents of the source have a weight near each power of ``WEIGHT_STEP``."""
     step = F.round(F.log(F.col("weight")) / F.log(F.lit(WEIGHT_STEP))).cast("int")
     levels = (
         sizes.groupBy("source", step.alias("step")).agg(F.count("*").alias("n"))
         .groupBy(F.col("source").alias("of")).agg(F.array_sort(F.collect_list(F.struct("step", "n"))).alias("levels"))
     )
-    sources = targets.join(levels, F.col("source").eqNullSafe(F.col("of"))).drop("of").withColumnRenamed("source", "of")
+    return targets.join(levels, F.col("source").eqNullSafe(F.col("of"))).drop("of")
+
+
+def _keyed(sizes: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
+    """``sizes`` with what their source gets, their sampling key and its bucket.
+
+    Buckets follow the distribution that the source's weights give its keys, so they hold about equally many documents.
+    """
+    sources = sources.withColumnRenamed("source", "of")
     draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "id", "text_hash"), 11) + 1) / F.lit(float(1 << 53))
     below = F.aggregate(
         "levels", F.lit(0.0), lambda total, at: total + at["n"] * (1 - F.exp(-F.col("key") * F.pow(F.lit(WEIGHT_STEP), at["step"])))
@@ -82,7 +87,7 @@ def _selected(keyed: DataFrame, budgets: DataFrame) -> tuple[DataFrame, DataFram
     """The documents that fill the budgets (``number``, ``left``), in two parts.
 
     (number, runs): in buckets between ``after`` and ``upto``, all documents of at most ``size`` words are taken. (number,
-    id, text_hash, more): so many of these rows are taken in the buckets where a budget ran out.
+    id, text_hash, rows, more): so many of these rows are taken in the buckets where a budget ran out.
     """
     state = staged(budgets.select("number", F.lit(-1).cast("long").alias("after"), "left"), "budgets")
     runs = filled = None
@@ -101,11 +106,11 @@ def _selected(keyed: DataFrame, budgets: DataFrame) -> tuple[DataFrame, DataFram
             ends.select("number", F.col("upto").alias("bucket"), "left"), ["number", "bucket"]
         ).groupBy("number", "bucket", "left").agg(order.alias("rows"))
         kind = keyed.schema["id"].dataType.simpleString()
-        none = F.array().cast(f"array<struct<id:{kind},text_hash:bigint,more:bigint>>")
+        none = F.array().cast(f"array<struct<id:{kind},text_hash:bigint,rows:bigint,more:bigint>>")
 
         def take(state: Column, row: Column) -> Column:
             more = F.least(row["rows"], F.floor(state["left"] / row["size"])).cast("long")
-            one = F.array(F.struct(row["id"].alias("id"), row["text_hash"].alias("text_hash"), more.alias("more")))
+            one = F.array(F.struct(row["id"].alias("id"), row["text_hash"].alias("text_hash"), row["rows"].alias("rows"), more.alias("more")))
             return F.struct((state["left"] - more * row["size"]).alias("left"), F.when(more > 0, F.concat(state["taken"], one)).otherwise(state["taken"]).alias("taken"))
 
         last = staged(rows.select("number", "bucket", F.aggregate("rows", F.struct("left", none.alias("taken")), take).alias("end")), "filled")
@@ -113,31 +118,42 @@ def _selected(keyed: DataFrame, budgets: DataFrame) -> tuple[DataFrame, DataFram
         filled = taken if filled is None else filled.union(taken)
         state = last.select("number", F.col("bucket").alias("after"), F.col("end.left").alias("left")).filter("left >= 1")
     if runs is None:
-        runs, filled = state.selectExpr("number", "after", "after as upto", "left as size"), keyed.selectExpr("number", "id", "text_hash", "rows as more").limit(0)
+        runs, filled = state.selectExpr("number", "after", "after as upto", "left as size"), keyed.selectExpr("number", "id", "text_hash", "rows", "rows as more").limit(0)
     return runs.groupBy("number").agg(F.collect_list(F.struct("after", "upto", "size")).alias("runs")), filled
 
 
-def _entries(docs: DataFrame, id_col: str, text_col: str, source_col: str, seed: int, quality: Column | None) -> DataFrame:
-    """One row for all rows that are alike in id, source and text: each is taken ``epochs`` times, and ``more`` of them once more."""
+def _measured(docs: DataFrame, id_col: str, text_col: str, source_col: str, quality: Column | None, *more: Column) -> DataFrame:
     text = F.col(text_col)
-    sizes = staged(docs.select(
+    return docs.select(
         F.col(id_col).alias("id"), F.col(source_col).alias("source"), F.xxhash64(text).alias("text_hash"), n_words(text).alias("size"),
-        (quality_weight(text) if quality is None else quality).cast("double").alias("weight"),
-    ).groupBy("id", "source", "text_hash").agg(F.count("*").alias("rows"), F.max("size").alias("size"), F.max("weight").alias("weight")), "sizes")
+        (quality_weight(text) if quality is None else quality).cast("double").alias("weight"), *more,
+    )
+
+
+def _mix(measured: DataFrame, seed: int) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """What the mix takes: the keyed entries, one for all rows that are alike; the sources; and the two parts of ``_selected``."""
+    sizes = staged(measured.groupBy("id", "source", "text_hash").agg(
+        F.count("*").alias("rows"), F.max("size").alias("size"), F.max("weight").alias("weight")
+    ), "sizes")
     targets = staged(source_targets(sizes), "targets")
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0).cast("int")
-    targets = targets.withColumn("epochs", epochs)
-    keyed = staged(_keyed(sizes, targets, seed), "keys")
+    sources = staged(_with_levels(sizes, targets.withColumn("epochs", epochs)), "sources")
+    keyed = staged(_keyed(sizes, sources, seed), "keys")
     left = F.col("target") - F.col("epochs") * F.col("source_size")
-    runs, filled = _selected(keyed, targets.select("number", left.alias("left")).filter("left >= 1"))
-    filled = filled.select(F.col("number").alias("in_source"), F.col("id").alias("of"), F.col("text_hash").alias("of_text"), "more")
+    return keyed, sources, *_selected(keyed, sources.select("number", left.alias("left")).filter("left >= 1"))
+
+
+def _taken(keyed: DataFrame, runs: DataFrame, filled: DataFrame) -> DataFrame:
+    """``keyed`` with ``epochs``, ``in_run`` (all rows alike are taken once more) and else ``more`` of ``of_rows`` (so many of them are)."""
+    filled = filled.select(
+        F.col("number").alias("in_source"), F.col("id").alias("of"), F.col("text_hash").alias("of_text"), F.col("rows").alias("of_rows"), "more"
+    )
     same = (F.col("number") == F.col("in_source")) & F.col("id").eqNullSafe(F.col("of")) & F.col("text_hash").eqNullSafe(F.col("of_text"))
     in_run = F.exists("runs", lambda r: (F.col("bucket") > r["after"]) & (F.col("bucket") < F.coalesce(r["upto"], F.lit((1 << 63) - 1))) & (F.col("size") <= r["size"]))
-    more = F.when(F.col("size") == 0, 0).when(in_run, F.col("rows")).otherwise(F.coalesce("more", F.lit(0)))
-    return keyed.join(runs, "number", "left").join(filled, same, "left").select(
-        "id", "source", "text_hash", "rows", "size", "source_size", "target", F.when(F.col("size") > 0, F.col("epochs")).otherwise(0).alias("epochs"),
-        more.cast("long").alias("more"),
-    )
+    return keyed.join(runs, "number", "left").join(filled, same, "left").withColumns({
+        "epochs": F.when(F.col("size") > 0, F.col("epochs")).otherwise(0), "in_run": (F.col("size") > 0) & F.coalesce(in_run, F.lit(False)),
+        "more": F.coalesce("more", F.lit(0)), "of_rows": F.coalesce("of_rows", F.lit(0)),
+    }).drop("in_source", "of", "of_text", "runs")
 
 
 def mixing_plan(
@@ -154,25 +170,28 @@ def mixing_plan(
     parts = F.array(
         F.struct(F.col("more").alias("rows"), (F.col("epochs") + 1).alias("copies")), F.struct((F.col("rows") - F.col("more")).alias("rows"), F.col("epochs").alias("copies"))
     )
-    entries = _entries(docs, id_col, text_col, source_col, seed, quality).withColumn("part", F.explode(parts)).filter("part.rows > 0")
+    keyed, _, runs, filled = _mix(_measured(docs, id_col, text_col, source_col, quality), seed)
+    entries = _taken(keyed, runs, filled).withColumn("more", F.when(F.col("in_run"), F.col("rows")).otherwise(F.col("more")))
+    entries = entries.withColumn("part", F.explode(parts)).filter("part.rows > 0")
     return entries.select("id", "source", "text_hash", "part.rows", "size", "source_size", "target", "part.copies")
 
 
 def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", seed: int = 17) -> DataFrame:
-    """The documents that the mix takes, each as often as it takes them, with the columns of ``docs``, whatever their names."""
-    plan = staged(_entries(docs, id_col, text_col, source_col, seed, None).filter("epochs + more > 0"), "mix").select(
-        "id", "source", "text_hash", "rows", "epochs", "more"
-    )
-    keys = docs.select(
-        F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), F.col(id_col).alias("of"), F.col(source_col).alias("of_source"), F.xxhash64(text_col).alias("of_text")
-    )
-    same = F.col("of").eqNullSafe(F.col("id")) & F.col("of_source").eqNullSafe(F.col("source")) & (F.col("of_text") == F.col("text_hash"))
-    some = (F.col("more") > 0) & (F.col("more") < F.col("rows"))
-    taken = keys.join(plan.filter(~some), same).select("doc", (F.col("epochs") + (F.col("more") > 0).cast("int")).alias("copies"))
-    if not plan.filter(some).isEmpty():
+    """The documents that the mix takes, each as often as it takes them, with the columns of ``docs``, whatever their names.
+
+    What is taken follows from a document and its source's row, so texts stay where they are and are not joined with a plan of their size.
+    """
+    measured = lambda *more: _measured(docs, id_col, text_col, source_col, None, *more)
+    _, sources, runs, filled = _mix(measured(), seed)
+    doc = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc")
+    chosen = _taken(_keyed(measured(doc), sources, seed), runs, filled)
+    some = "not in_run and more > 0 and more < of_rows"
+    once_more = (F.col("in_run") | (F.col("more") > 0)).cast("int")
+    taken = chosen.filter(f"not ({some})").select("doc", (F.col("epochs") + once_more).alias("copies")).filter("copies > 0")
+    if not filled.filter("more > 0 and more < rows").isEmpty():
         # Rows alike are numbered in runs of limited length, as there may be any number of them.
         entry = ["id", "source", "text_hash"]
-        rows = keys.join(plan.filter(some), same).withColumn("row", F.monotonically_increasing_id())
+        rows = chosen.filter(some).withColumn("row", F.monotonically_increasing_id())
         rows = staged(rows.withColumn("run", F.shiftright("row", 13)), "rows")
         before = Window.partitionBy(*entry).orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
         runs = rows.groupBy(*entry, "run").agg(F.count("*").alias("n")).select("run", F.xxhash64(*entry).alias("entry"), F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))

@@ -423,3 +423,17 @@ def test_terms_are_counted_before_they_are_exchanged(spark):
     terms = _revealing(near.filter("text_key < 5"), docs)
     assert not re.search(r"hashpartitioning\(term#\d+, text_key", terms._jdf.queryExecution().executedPlan().toString())
     assert terms.count() == 0  # all 50 texts hold the name, 5 the address
+
+
+def test_mixing_leaves_texts_where_they_are(spark):
+    docs = spark.range(40_000).select(
+        F.col("id").alias("doc_id"), F.concat(F.lit("some words "), F.repeat("id", F.lit(3))).alias("text"), F.when(F.col("id") % 3 == 0, "a").otherwise("b").alias("source")
+    )
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "50k")
+    try:
+        mixed = mix_documents(docs)
+        assert "SortMergeJoin" not in mixed._jdf.queryExecution().executedPlan().toString()
+        assert mixed.count() == sum(r.copies * r.rows for r in mixing_plan(docs).collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
