@@ -28,7 +28,7 @@ from roastbook.plans.month_end import close_into
 from roastbook.plans.runs import month_close_runs
 from roastbook.schema import TABLES, struct_of
 from roastbook.sources import loaders
-from roastbook.sources.store import FactStore, path_exists
+from roastbook.sources.store import FactStore, cut_lineage, path_exists
 from roastbook.sources.tables import Tables
 
 STREAM_COLUMNS = [
@@ -41,11 +41,11 @@ STREAM_SCHEMA = struct_of(
 )
 
 
-def _close_months(spark: SparkSession, landed: DataFrame, submissions: DataFrame, touched: list[str], tables_dir: str,
-                  store: FactStore) -> None:
+def _close_months(spark: SparkSession, landed: DataFrame, lines: DataFrame, submissions: DataFrame, touched: list[str],
+                  tables_dir: str, store: FactStore) -> None:
     """Close the months of the touched workbooks into the ledger at ``store``, each from its newest accepted workbook."""
     t = Tables(spark, tables_dir, sheet_cells=landed, submissions=submissions)
-    close_into(t, month_close_runs(t).filter(F.col("workbook").isin(touched)), store)
+    close_into(t, month_close_runs(t).filter(F.col("workbook").isin(touched)), store, lines)
 
 
 def _poster(spark: SparkSession, submissions_path: str, landing_path: str, output_path: str,
@@ -72,8 +72,11 @@ def _poster(spark: SparkSession, submissions_path: str, landing_path: str, outpu
         if not names:
             return
         cells = landed.filter(F.col("workbook").isin(names))
+        lines = loaders.load_actuals_lines(cells, submissions)
+        if store is not None:  # the month close reads them again
+            lines = cut_lineage(lines)
         (
-            loaders.load_actuals_lines(cells, submissions).select(*STREAM_COLUMNS)
+            lines.select(*STREAM_COLUMNS)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("workbook")
@@ -81,7 +84,7 @@ def _poster(spark: SparkSession, submissions_path: str, landing_path: str, outpu
         )
         if store is not None:
             arrived = submissions.join(landed.select("workbook").distinct(), "workbook", "left_semi")
-            _close_months(spark, cells, arrived, names, tables_dir, store)
+            _close_months(spark, cells, lines, arrived, names, tables_dir, store)
         spark.createDataFrame([(n,) for n in names], "workbook string").coalesce(1).write.mode("append").parquet(posted_path)
 
     return post

@@ -48,6 +48,23 @@ def test_month_sent_twice_is_closed_once(spark, tmp_path):
         assert {(r.period, r.volume, r.pieces) for r in store.read().collect()} == {(201804, 1.0, None), (201805, 20.0, 40.0)}
 
 
+def test_month_closes_from_posted_lines_without_reading_their_cells_again(spark, tmp_path):
+    """Workbook b replaces a for May, so the lines of a are left out."""
+    lines = [{"workbook": w, "plan_version": "FC", "period": 201805, "sku": "S1", "customer": "C1", "volume": 20.0} for w in "ab"]
+    grid = cells(spark, "a", "Extract", {(5, 3): "x", (5, 4): "S1", (5, 6): "On Invoice", (5, 11): "C1", (5, 14): "10"})
+    subs = [{"workbook": w, "job": "actuals", "plan_version": "FC", "country": "NL", "from_period": 201805, "to_period": 201805} for w in "ab"]
+    old = {"plan_version": "FC", "country": "NL", "source_type": "ActualsGP", "forecast": False, "sku": "S1", "volume": 1.0}
+    t = Tables(
+        spark, str(tmp_path), sheet_cells=grid, submissions=table(spark, "submissions", subs),
+        plan_versions=table(spark, "plan_versions", [{"plan_version": "FC", "from_period": 201807, "to_period": 201812}]),
+        sku_master=table(spark, "sku_master", [{"sku": "S1", "weight_kg": 0.5}]), display_bom=table(spark, "display_bom", []),
+    )
+    store = trial_ledger(spark, facts(spark, [{**old, "period": p} for p in (201804, 201805)]))
+    posted = month_end.run_lines(t, t.submissions).limit(0).unionByName(spark.createDataFrame(lines), allowMissingColumns=True)
+    month_end.close_into(t, month_end.R.month_close_runs(t).filter("workbook = 'b'"), store, posted)
+    assert sorted((r.period, r.volume, r.pieces) for r in store.read().collect()) == [(201804, 1.0, None), (201805, 20.0, 40.0)]
+
+
 def test_repricing_changes_planned_volume_only(spark, tmp_path):
     """10 pieces at 3.00 less a bonus of 10%, and 5 kg that cost 2.00 each; the annual plan and the locked version stay."""
     row = {"country": "NL", "period": 201801, "forecast": True, "sku": "S1", "customer": "C1", "pieces": 10.0, "volume": 5.0, "fap1": 7.0}
