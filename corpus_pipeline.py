@@ -32,8 +32,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     order = rows.select("_row", F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), "_row").alias("order"))
     groups = ngram_jaccard_join(rows, "_row").join(order, "_row")
     first = groups.groupBy("component_id").agg(F.min("order").getField("_row").alias("_row"))
-    # A staged table has a known size: a small one is broadcast and the texts are not shuffled.
-    return rows.join(staged(first.select("_row"), "first"), "_row", "left_semi").select(*docs.columns)
+    # One bit tells whether a row stays, and 64 rows share a number. So short a table is broadcast, and the texts are not shuffled.
+    bit = (F.col("_row") % 64).cast("int")
+    block = F.shiftright("_row", 6)
+    stay = first.groupBy(block.alias("_block")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_stay"))
+    return rows.join(staged(stay, "stay"), block == F.col("_block")).filter(F.getbit("_stay", bit) == 1).select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

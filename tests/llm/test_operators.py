@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from corpus_pipeline import drop_near_copies
 from roastbook.llm.components import connected_components
 from roastbook.llm.jaccard_join import ngram_jaccard_join
@@ -437,3 +438,18 @@ def test_mixing_leaves_texts_where_they_are(spark):
         assert mixed.count() == sum(r.copies * r.rows for r in mixing_plan(docs).collect())
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_texts_stay_where_they_are_when_near_copies_are_dropped(spark, monkeypatch):
+    """Rows 2k and 2k + 1 are taken for copies; the list of rows that stay is too long to be broadcast as ids."""
+    groups = lambda rows, key: rows.select(key, (F.col("doc_id") - F.col("doc_id") % 2).alias("component_id"))
+    monkeypatch.setattr(corpus_pipeline, "ngram_jaccard_join", groups)
+    docs = spark.range(0, 100_000, 1, 3).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("text"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    try:
+        kept = drop_near_copies(spark, docs, "")
+        assert "SortMergeJoin" not in kept._jdf.queryExecution().executedPlan().toString()
+        assert kept.agg(F.count("*"), F.sum("doc_id"), F.max(F.col("doc_id") % 2)).first() == (50_000, 2_499_950_000, 0)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
