ledger_close_write: ledger files are written without sorting their rows first

Symptom: Writing the ledger spills: on 2.3 million rows with 600 MB of heap for each task, 638 MB in memory and 91 MB on disk.
Evidence: Spark sorts the rows of a task by partition before it writes them. A fact row has 91 columns, mostly empty, so 64 MB of shuffled data need up to 450 MB in the sort.
Fix: A task keeps up to 16 partition files open and puts each row straight into its file. Rows are sorted only if a task meets more partitions than that.
Effect: at 1 GB of input CPU 1142 -> 1168 s, shuffle 2.24 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 1.78 -> 1.78 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 705 -> 236 MB; at 6 GB of input CPU 3664 -> 3425 s, shuffle 11.73 -> 11.73 GB, spill 0.68 -> 0.00 GB, read 9.74 -> 9.74 GB, longest task 67 -> 71 s, peak JVM execution memory of a task 1074 -> 237 MB; with hot keys, at 1 GB of input CPU 1279 -> 1173 s, shuffle 2.24 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 1.76 -> 1.76 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 638 -> 236 MB.

@@ -11,7 +11,8 @@ Writes assume one writer per slice at a time, as version locks already do.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -70,6 +71,27 @@ def _fs_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+#: Partitions whose files one task keeps open. If it meets more of them, Spark sorts the rows that are left.
+OPEN_FILES = 16
+
+
+@contextmanager
+def _unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Partitioned writes put each row straight into the open file of its partition.
+
+    By default Spark first sorts all rows of a task by partition. Most of a fact row's columns are empty: in a file they take
+    next to no room, but in a sort each takes its full width. A session that has a limit of its own keeps it.
+    """
+    limit = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(limit)
+    if before == "0":
+        spark.conf.set(limit, str(OPEN_FILES))
+    try:
+        yield
+    finally:
+        spark.conf.set(limit, before)
+
+
 class VersionedStore:
     """A table at ``path`` with a fixed schema, partitioned by ``plan_version``."""
 
@@ -111,7 +133,8 @@ class VersionedStore:
 
     def create(self, rows: DataFrame) -> None:
         """Write an initial table."""
-        self._evenly(self._laid_out(rows)).write.mode("errorifexists").partitionBy(*self.layout).parquet(self.path)
+        with _unsorted_writes(rows.sparkSession):
+            self._evenly(self._laid_out(rows)).write.mode("errorifexists").partitionBy(*self.layout).parquet(self.path)
 
     def _evenly(self, rows: DataFrame) -> DataFrame:
         """Each partition's rows in few tasks, so that it gets few files; adaptive execution splits large partitions."""
@@ -139,10 +162,11 @@ class VersionedStore:
         before = {k: f for k, f in self.files().items() if k[: len(slices[0])] in set(slices)}
         counted = Observation("written rows")
         new = self._laid_out(rows).filter(self._within(slices)).observe(counted, F.count(F.lit(1)).alias("rows"))
-        (
-            self._evenly(new).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*self.layout).parquet(self.path)
-        )
+        with _unsorted_writes(rows.sparkSession):
+            (
+                self._evenly(new).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                .partitionBy(*self.layout).parquet(self.path)
+            )
         after = self.files()
         content = StructType([f for f in self.schema.fields if f.name not in self.layout])
         for values, files in before.items():

@@ -100,3 +100,27 @@ def test_version_filters_and_run_joins_prune_ledger_partitions(spark, data_root)
     dynamic = facts.join(runs.select("plan_version").distinct(), "plan_version", "left_semi").groupBy("period").count()
     dynamic.collect()
     assert "dynamicpruning" in dynamic._jdf.queryExecution().executedPlan().toString().lower()
+
+
+def test_ledger_writes_do_not_sort_rows_by_partition(spark, monkeypatch):
+    from pyspark.sql import DataFrameWriter
+
+    from roastbook.sources import store as S
+
+    limit = "spark.sql.maxConcurrentOutputFileWriters"
+    before, seen, write = spark.conf.get(limit), [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *a, **k: (seen.append(spark.conf.get(limit)), write(self, *a, **k))[1])
+    monkeypatch.setattr(S, "OPEN_FILES", 3)  # fewer than the partitions of one task, so that some rows are sorted after all
+    rows = spark.range(400).select(
+        F.when(F.col("id") % 7 > 0, F.concat(F.lit("V"), F.col("id") % 7)).alias("plan_version"),
+        F.when(F.col("id") % 5 > 0, F.concat(F.lit("S"), F.col("id") % 5)).alias("source_type"),
+        F.when(F.col("id") % 3 > 0, F.col("id").cast("string")).alias("sku"), (F.col("id") % 50).cast("double").alias("volume"),
+    )
+    rows = rows.union(rows.limit(20))
+    read = lambda frame: sorted(map(tuple, frame.select(*rows.columns).collect()), key=repr)
+    ledger = FactStore(spark, os.path.join(tempfile.mkdtemp(prefix="run-"), "ledger"))
+    ledger.create(rows)
+    assert read(ledger.read()) == read(rows)
+    assert ledger.replace_versions(rows.filter("plan_version = 'V1' and volume < 9"), ["V1"]) > 0
+    assert read(ledger.read()) == read(rows.filter("plan_version is null or plan_version <> 'V1' or volume < 9"))
+    assert seen[:2] == ["3", "3"] and spark.conf.get(limit) == before
