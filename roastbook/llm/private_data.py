op3_private_data: quick tests rule out texts without addresses or numbers

Symptom: Finding personal data takes 995 JVM CPU seconds a GB on 0.51 GB, nearly half of them (222 seconds) in the first pass over the texts.
Evidence: Each of four patterns looks at every character of every text together with what stands before it, though 3% of the documents or fewer hold a match of any one kind.
Fix: A pattern only runs on texts that have what all its matches need: an at sign, a plus sign, four numbers joined by dots, or thirteen digits in a row.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 834 -> 643 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 2.48 -> 2.48 GB, longest task 33 -> 20 s, peak JVM execution memory of a task 77 -> 77 MB; at 6 GB of input CPU 6638 -> 4385 s, shuffle 1.64 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 24.75 -> 24.75 GB, longest task 72 -> 42 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 0.6 GB of input CPU 406 -> 384 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -29,6 +29,13 @@ PATTERNS = {
     "card": r"(?:\G|(?<![0-9]))[0-9](?:[\x20-]?[0-9]){12,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+#: Tests that every text with a match passes. They need no look at what stands before, so they rule out most texts quickly.
+SIGNS = {
+    "email": lambda text: text.contains("@"),
+    "ip": lambda text: text.rlike(r"[0-9]\.[0-9]++\.[0-9]++\.[0-9]"),
+    "card": lambda text: text.rlike(r"[0-9](?:[\x20-]?[0-9]){12}"),
+    "phone": lambda text: text.contains("+"),
+}
 _BYTE = r"0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 #: Characters before and after an entity in which terms are looked for.
 NEAR = 80
@@ -157,7 +164,10 @@ def find_private_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     columns are ignored.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    found = docs.withColumns({kind: _matches(F.col("text"), pattern) for kind, pattern in PATTERNS.items()})
+    none = F.array().cast("array<struct<start:long,end:long,value:string>>")
+    found = docs.withColumns({
+        kind: F.when(SIGNS[kind](F.col("text")), _matches(F.col("text"), pattern)).otherwise(none) for kind, pattern in PATTERNS.items()
+    })
     labelled = lambda kind: F.transform(
         F.filter(kind, lambda s: _valid(kind, s["value"])),
         lambda s: F.struct(F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value")),

@@ -19,7 +19,7 @@ from roastbook.llm.jaccard_join import ngram_jaccard_join
 from roastbook.llm.mixing import mix_documents, mixing_plan
 from roastbook.llm.packing import cut, pack_documents
 from roastbook.llm.page_text import align, extract_text, parse
-from roastbook.llm.private_data import _revealing, find_private_data, mask
+from roastbook.llm.private_data import PATTERNS, SIGNS, _revealing, find_private_data, mask
 from roastbook.llm.quality_rules import quality_rules
 from roastbook.llm.secret_scan import RULES, scan_secrets, trigram_query
 from roastbook.llm.tool_calls import link_tool_calls
@@ -158,6 +158,21 @@ def test_a_revealing_name_is_protected_wherever_it_stands(spark):
         assert found == (["Brunhilde", "Brunhilde", "BRUNHILDE"] if r.doc_id < 50 else ["Brunhilde"] if r.doc_id == 50 else [])
 
 
+def test_quick_signs_miss_no_text_with_personal_data(spark):
+    draw = random.Random(5)
+    # Made up for the test: random strings of the characters that addresses and numbers consist of.
+    texts = ["".join(draw.choices("a1190.@+- \n", [3, 9, 9, 9, 9, 4, 2, 2, 1, 2, 1], k=60)) for _ in range(3000)]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    plain = spark.createDataFrame([("In 2019, 3.5 million people read 12 books.",), ("",)], "text string")
+    for kind, pattern in PATTERNS.items():
+        held, sign = F.col("text").rlike(pattern), SIGNS[kind](F.col("text"))
+        found, missed = rows.select(F.count_if(held), F.count_if(held & ~sign)).first()
+        assert found > 30 and missed == 0, kind
+        assert plain.filter(sign).isEmpty(), kind
+    empty = spark.createDataFrame([(1, None), (None, "")], "doc_id int, text string")
+    assert [r.spans for r in find_private_data(empty).collect()] == [[], []]
+
+
 def test_copies_and_common_words_hide_no_revealing_term(spark):
     common = prose(9, 60)
     entity = lambda name, mail: f"Write to {name} at {mail} today."
